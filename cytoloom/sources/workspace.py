@@ -1,0 +1,67 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import atexit
+import shutil
+import tempfile
+from collections.abc import Sequence
+from uuid import uuid4
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then gets a temporary folder that lasts as long as the
+    process.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="cytoloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and cut their lineage, for a result that is read more than once."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Write out an aggregate that is about to be joined back to rows with a hot key.
+
+    Spark then knows its true size and broadcasts it only if it is small. Otherwise it gets a shuffle
+    of its own, and adaptive execution can split the hot key, which it cannot do while a join reuses
+    the partitioning of the aggregation.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "lookup")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows held in memory, such as a model's parameters, as a DataFrame of one partition."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+    return spark.createDataFrame(table).coalesce(1)
+
+
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks that the session is set up to spread a shuffle over."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
