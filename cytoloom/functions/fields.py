@@ -4,6 +4,8 @@ Trimming by a set of characters and matching a pattern cost several times as muc
 Nearly all fields need neither, which their first and last character show, so those are looked at first.
 """
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,28 +13,26 @@ from pyspark.sql import functions as F
 _PADDING = "".join(f"\\u{point:04x}" for point in range(0x3001) if chr(point).isspace())
 
 
-def _ends_within(name: str, low: str, high: str) -> str:
-    return f"{name} >= '{low}' AND {name} < '{chr(ord(high) + 1)}' AND substr({name}, -1) BETWEEN '{low}' AND '{high}'"
-
-
 def clean_text(name: str) -> Column:
     """The field without padding at either end; null if nothing is left."""
-    return F.expr(
-        f"""CASE WHEN {_ends_within(name, "!", "z")} THEN {name}
-                 WHEN btrim({name}, '{_PADDING}') != '' THEN btrim({name}, '{_PADDING}') END"""
-    )
+    is_plain = f"{name} >= '!' AND {name} < '~' AND contains('{digits}{ascii_letters}', substr({name}, -1))"
+    return F.expr(f"CASE WHEN {is_plain} THEN {name} WHEN {_trimmed(name)} != '' THEN {_trimmed(name)} END")
 
 
 def is_blank(name: str) -> Column:
     """Whether the field is null, empty or nothing but padding."""
-    return F.expr(f"{name} IS NULL OR btrim({name}, '{_PADDING}') = ''")
+    return F.expr(f"{name} IS NULL OR {_trimmed(name)} = ''")
 
 
 def parse_integer(name: str) -> Column:
-    """The field as a bigint if, once trimmed, it is a sign and ASCII digits within 64 bits; else null."""
-    return F.expr(
-        f"""try_cast(
-                CASE WHEN {_ends_within(name, "0", "9")} THEN {name}
-                     WHEN btrim({name}, '{_PADDING}') RLIKE '^[+-]?[0-9]+$' THEN btrim({name}, '{_PADDING}')
-                END AS BIGINT)"""
-    )
+    """The field as a bigint if, once trimmed, it is a sign and ASCII digits within 64 bits; else null.
+
+    The cast checks the inside of the text and the range, but would skip control characters at the ends.
+    """
+    is_plain = f"{name} >= '0' AND {name} < ':' AND contains('{digits}', substr({name}, -1))"
+    is_padded = f"{name} RLIKE '^[{_PADDING}]*+[+-]?[0-9]++[{_PADDING}]*+$'"
+    return F.expr(f"try_cast(CASE WHEN {is_plain} THEN {name} WHEN {is_padded} THEN {_trimmed(name)} END AS BIGINT)")
+
+
+def _trimmed(name: str) -> str:
+    return f"btrim({name}, '{_PADDING}')"

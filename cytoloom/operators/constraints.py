@@ -9,9 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def repeated_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that stand on more than one row, with that number as ``n_rows``."""
-    return _rows_per_key(table, key).where("n_rows > 1")
+def repeated_keys(table: DataFrame, key: Sequence[str], usual: Sequence[str] = ()) -> DataFrame:
+    """The keys that stand on more than one row, with that number as ``n_rows``.
+
+    ``usual`` may list the common values of the key's last column. Those are counted side by side, so rows
+    that differ only in them cross the shuffle as one. It does not change the result.
+    """
+    if not usual:
+        return _rows_per_key(table, key).where("n_rows > 1")
+    *leading, last = key
+    other = F.when(F.col(last).isin(*usual), None).otherwise(F.col(last)).alias("_other")
+    counts = [F.count_if(F.col(last) == value).alias(f"_n{index}") for index, value in enumerate(usual)]
+    tallies = table.groupBy(*leading, other).agg(F.count("*").alias("_n"), *counts)
+    names = tallies.columns[-len(usual) :]
+    pairs = [item for value, name in zip(usual, names) for item in (F.lit(value), name)]
+    lines = F.stack(F.lit(len(usual) + 1), *pairs, "_other", F.expr(" - ".join(["_n", *names])))
+    return tallies.select(*leading, lines.alias(last, "n_rows")).where("n_rows > 1")
 
 
 def orphaned_keys(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -29,7 +29,8 @@ EXACT_ARM_SIZE = 8
 
 def rank_arms(rows: DataFrame, keys: Sequence[str], value: str, in_first: Column) -> DataFrame:
     """The keys, the value and ``in_first``, with rank counts for the subsets ``first`` and ``second``."""
-    observations = rows.select(*keys, value, in_first.alias("in_first")).where("in_first IS NOT NULL")
+    slicing = [name for name in (SLICE, LANE) if name in rows.columns]
+    observations = rows.select(*keys, value, *slicing, in_first.alias("in_first")).where("in_first IS NOT NULL")
     return rank_counts(observations, keys, value, {"first": F.col("in_first"), "second": ~F.col("in_first")})
 
 

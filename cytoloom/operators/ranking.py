@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytoloom.sources.workspace import checkpoint, parallelism
+from cytoloom.sources.workspace import checkpoint, lookup_table, parallelism
 
 SLICE = "_slice"
 LANE = "_lane"
@@ -27,8 +27,11 @@ _SLICES_PER_TASK = 4
 def slice_values(rows: DataFrame, value: str) -> DataFrame:
     """Checkpoint the rows and add ``SLICE``, which never falls as ``value`` rises, and ``LANE``.
 
-    ``value`` is a numeric column without NaN. Nulls get slice -1.
+    ``value`` is a numeric column without NaN. Nulls get slice -1. Rows that are sliced already are
+    returned as they are, so that several operators on the same value can share the work.
     """
+    if SLICE in rows.columns:
+        return rows
     rows = checkpoint(rows)
     n_slices = _SLICES_PER_TASK * parallelism(rows.sparkSession)
     # Adding zero turns -0.0 into 0.0, so that the two share a slice.
@@ -56,12 +59,10 @@ def rank_counts(
 
     ``subsets`` names the kinds of row to count, each by a condition; the default, ``all``, is every
     row. For each name the result has ``<name>_below``, ``<name>_tied`` (the row itself included) and
-    ``<name>_total``. Rows with a null value are kept but never counted. The output of
-    :func:`slice_values` is used as it is.
+    ``<name>_total``. Rows with a null value are kept but never counted.
     """
     subsets = subsets or {"all": F.lit(True)}
-    if SLICE not in rows.columns:
-        rows = slice_values(rows, value)
+    rows = slice_values(rows, value)
     kept = [name for name in rows.columns if name not in (SLICE, LANE)]
     lane = [*keys, SLICE, LANE]
     present = F.isnotnull(value)
@@ -128,3 +129,36 @@ def quantile(value: str, level: float, subset: str = "all") -> Column:
     weight = f"max({position} - floor({position}))"
     gap = f"({high} - {low})"
     return F.expr(f"if({weight} < 0.5D, {low} + {gap} * {weight}, {high} - {gap} * (1 - {weight}))")
+
+
+def quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
+    """Per group, the exact :func:`quantile` for each named level, and ``has_null``. Nulls are skipped.
+
+    The slices' sizes tell which few of them hold the wanted positions, and only those are shuffled and sorted.
+    """
+    rows = slice_values(rows, value)
+    group, whole = F.struct(*keys).alias("_group"), Window.partitionBy(*keys)
+    slices = (
+        rows.groupBy(*keys, SLICE)
+        .agg(F.count(value).alias("size"))
+        .select(
+            group,
+            SLICE,
+            "size",
+            (F.sum("size").over(whole.orderBy(SLICE)) - F.col("size")).alias("before"),
+            F.sum("size").over(whole).alias("all_total"),
+        )
+    )
+    near = [f"abs((all_total - 1) * {level}D - before - (size - 1) / 2) < (size + 1) / 2" for level in levels.values()]
+    wanted = lookup_table(slices.where(" OR ".join([*near, "size = 0"])))
+    so_far = F.sum("all_tied").over(Window.partitionBy("_group", SLICE).orderBy(value))
+    return (
+        rows.select(group, SLICE, value)
+        .join(wanted, ["_group", SLICE])
+        .groupBy("_group", SLICE, "before", "all_total", value)
+        .agg(F.count(value).alias("all_tied"))
+        .withColumn("all_below", F.col("before") + so_far - F.col("all_tied"))
+        .groupBy("_group")
+        .agg(F.expr(f"any({value} IS NULL) AS has_null"), *[quantile(value, at).alias(name) for name, at in levels.items()])
+        .select("_group.*", "has_null", *levels)
+    )

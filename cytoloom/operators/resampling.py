@@ -12,19 +12,24 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from cytoloom.functions.arrays import from_matrix, to_matrix
 from cytoloom.operators.ranking import centred_rank, quantile, rank_counts
-from cytoloom.sources.workspace import checkpoint, parallelism
+from cytoloom.sources.workspace import checkpoint, lookup_table, parallelism
 
 UNITS_PER_BLOCK = 10_000
 
 # Values this close to the median in rank keep a bin each. Further out, a bin is 1/32 of its distance wide.
 _EXACT_RANKS = 16
 
+# The histograms of this many resamples travel as one vector.
+_BUNDLE = 100
+
 # NumPy draws hypergeometric values only from urns smaller than this.
 _LARGEST_URN = 10**9
 
@@ -52,7 +57,7 @@ def permutation_test(
 
     def shuffle(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         scores = block.sort_values(unit)["score"].to_numpy()
-        random, sizes = _block_draws(block, key, seed, np.full(resamples, block["n_drawn"].iat[0]), _without_return)
+        random, sizes = _block_draws(block, key, seed, resamples, split_without_return)
         sums = [scores[random.choice(len(scores), size, replace=False, shuffle=False)].sum() for size in sizes]
         return pd.DataFrame({**dict(zip(keys, key)), "resample": range(resamples), "score": sums})
 
@@ -99,47 +104,48 @@ def bootstrap_median_difference(
     bin_number = F.signum(offset) * F.ceil(2 * _EXACT_RANKS * F.log1p(F.abs(offset) / _EXACT_RANKS))
     ranked = checkpoint(ranked.withColumn("bin", bin_number.cast("int")))
     reach = ranked.agg(F.max(F.abs("bin"))).first()[0] or 0
+    n_bins, n_bundles = 2 * reach + 1, math.ceil(resamples / _BUNDLE)
 
     per_bin = ranked.groupBy(*arm, unit, "bin").count()
-    units = per_bin.groupBy(*arm, unit).agg(F.collect_list(F.struct("bin", "count")).alias("cells"))
+    units = per_bin.groupBy(unit, *arm).agg(F.collect_list(F.struct("bin", "count")).alias("cells"))
     units = checkpoint(units.selectExpr(*arm, unit, "cells.bin AS bins", "cells.count AS counts"))
 
     def resample(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(unit)
         owners = np.repeat(np.arange(len(block)), block["bins"].map(len))
         bins, counts = np.concatenate(block["bins"].to_list()) + reach, np.concatenate(block["counts"].to_list())
-        random, sizes = _block_draws(block, key, seed, np.full(resamples, block["n_drawn"].iat[0]), _with_return)
+        random, sizes = _block_draws(block, key, seed, n_bundles * _BUNDLE, split_with_return)
         copies = (np.bincount(random.integers(len(block), size=size), minlength=len(block)) for size in sizes)
-        histograms = [np.bincount(bins, drawn[owners] * counts, 2 * reach + 1) for drawn in copies]
-        return pd.DataFrame({**dict(zip(arm, key)), "resample": range(resamples), "histogram": histograms})
+        bundles = np.reshape([np.bincount(bins, drawn[owners] * counts, n_bins) for drawn in copies], (n_bundles, -1))
+        return pd.DataFrame({**dict(zip(arm, key)), "bundle": range(n_bundles), "histograms": list(bundles)})
 
-    @F.pandas_udf("array<int>")
-    def middle_bins(histograms: pd.Series) -> pd.Series:
-        reached = np.stack(histograms.to_list()).cumsum(axis=1)
+    @F.arrow_udf("array<bigint>")
+    def middle_bins(bundles: pa.Array) -> pa.Array:
+        """For each histogram in turn, the bins of its two middle values."""
+        reached = to_matrix(bundles, n_bins).cumsum(axis=1)
         half = reached[:, -1:] / 2
-        return pd.Series(list(np.column_stack([(reached < half).sum(axis=1), (reached <= half).sum(axis=1)]) - reach))
+        middles = np.column_stack([(reached < half).sum(axis=1), (reached <= half).sum(axis=1)]) - reach
+        return from_matrix(middles.reshape(len(bundles), 2 * _BUNDLE))
 
-    signed = "if(in_first, median, -median)"
-    bin_values = ranked.groupBy(*arm, "bin").agg(F.expr(f"(min({value}) + max({value})) / 2 AS centre"))
+    bin_values = ranked.groupBy(*arm, "bin").agg(F.expr(f"(min({value}) + max({value})) / 2 AS middle"))
     intervals = (
         _blocks(units, arm, unit, F.lit(True), units_per_block)
-        .applyInPandas(resample, f"{units.select(arm).schema.toDDL()}, resample int, histogram array<double>")
-        .groupBy(*arm, "resample")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("histogram")))).alias("histogram"))
-        .select(*arm, "resample", F.explode(middle_bins("histogram")).alias("bin"))
+        .applyInPandas(resample, f"{units.select(arm).schema.toDDL()}, bundle int, histograms array<double>")
+        .groupBy(*arm, "bundle")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("histograms")))).alias("histograms"))
+        .select(*arm, "bundle", F.posexplode_outer(middle_bins("histograms")).alias("place", "bin"))
         .join(bin_values, [*arm, "bin"])
-        .groupBy(*arm, "resample")
-        .agg(F.avg("centre").alias("median"))
-        .groupBy(*keys, "resample")
-        .agg(F.expr(f"sum({signed}) AS difference"))
+        .groupBy(*keys, "bundle", F.expr("place div 2"))
+        .agg(F.expr("avg(middle) FILTER (WHERE in_first) - avg(middle) FILTER (WHERE NOT in_first) AS difference"))
         .groupBy(*keys)
         .agg(F.percentile("difference", 0.025).alias("ci_low"), F.percentile("difference", 0.975).alias("ci_high"))
     )
+    difference = F.expr("max(median) FILTER (WHERE in_first) - max(median) FILTER (WHERE NOT in_first)")
     observed = (
         ranked.groupBy(arm)
         .agg(quantile(value, 0.5).alias("median"), F.count_distinct(unit).alias("n_units"))
         .groupBy(*keys)
-        .agg(F.sum("n_units").alias("n_units"), F.expr(f"if(count(*) = 2, sum({signed}), null) AS difference"))
+        .agg(F.sum("n_units").alias("n_units"), difference.alias("difference"))
     )
     return observed.where("difference IS NOT NULL").join(intervals, list(keys))
 
@@ -163,20 +169,21 @@ def _blocks(units: DataFrame, keys: Sequence[str], unit: str, is_drawn: Column,
         )
     )
     # Blocks are small but slow, so their partitions must not be merged by size.
-    return dealt.repartition(parallelism(units.sparkSession), *block).join(places, block).groupBy(block)
+    return dealt.join(lookup_table(places), block).repartition(parallelism(units.sparkSession), *block).groupBy(block)
 
 
 def _block_draws(
-    block: pd.DataFrame, key: tuple, seed: int, draws: np.ndarray, split: Split
+    block: pd.DataFrame, key: tuple, seed: int, resamples: int, split: Split
 ) -> tuple[np.random.Generator, np.ndarray]:
-    """The block's own random generator, and how many of each resample's ``draws`` fall on its units."""
+    """The block's own random generator, and how many of each resample's draws fall on its units."""
     group_seed = [seed, zlib.crc32("\0".join(map(str, key[:-1])).encode())]
     start, n_units = int(block["n_before"].iat[0]), int(block["n_units"].iat[0])
-    before, through = (_draws_before(end, n_units, draws, group_seed, split) for end in (start, start + len(block)))
+    draws = np.full(resamples, block["n_drawn"].iat[0])
+    before, through = (draws_before(end, n_units, draws, group_seed, split) for end in (start, start + len(block)))
     return np.random.default_rng([*group_seed, start]), through - before
 
 
-def _draws_before(position: int, n_units: int, draws: np.ndarray, seed: list[int], split: Split) -> np.ndarray:
+def draws_before(position: int, n_units: int, draws: np.ndarray, seed: list[int], split: Split) -> np.ndarray:
     """How many of the draws fall on the units before ``position``.
 
     The range of units is halved again and again, and the draws are split at random between the halves.
@@ -193,11 +200,11 @@ def _draws_before(position: int, n_units: int, draws: np.ndarray, seed: list[int
     return before + draws if position == high else before
 
 
-def _with_return(random: np.random.Generator, draws: np.ndarray, left: int, right: int) -> np.ndarray:
+def split_with_return(random: np.random.Generator, draws: np.ndarray, left: int, right: int) -> np.ndarray:
     return random.binomial(draws, left / (left + right))
 
 
-def _without_return(random: np.random.Generator, draws: np.ndarray, left: int, right: int) -> np.ndarray:
+def split_without_return(random: np.random.Generator, draws: np.ndarray, left: int, right: int) -> np.ndarray:
     if right < _LARGEST_URN:
         return random.hypergeometric(left, right, draws)
     # With billions of units, the distribution cannot be told from a normal one.

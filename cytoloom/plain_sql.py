@@ -18,3 +18,8 @@ def statement(name: str) -> str:
 
 def expand(sql: str) -> str:
     return re.sub(r"\$([a-z_]+)", lambda included: statement(included[1]), sql).strip()
+
+
+def stated_jobs() -> list[str]:
+    """The jobs that have a statement. The others estimate or fit something, which SQL cannot say."""
+    return sorted(path.stem for path in _PACKAGE.glob("*/sql/*.sql"))

@@ -71,7 +71,7 @@ def sample_type_classifier(samples: DataFrame, cell_counts: DataFrame, store: St
     shape = {"n_features": len(TYPE_FEATURES) + 1, "n_classes": len(SAMPLE_TYPES)}
     models = logistic.cross_fit(tubes, folds=folds, **shape)
     # An unlabelled tube's subject may have labelled ones, so it too goes to the model that held its fold out.
-    scored = logistic.predict(tubes, models, F.col("part"), **shape).withColumn("confidence", F.array_min("chances"))
+    scored = logistic.predict(tubes, models, F.col("part"), **shape).withColumn("confidence", F.array_max("chances"))
     likeliest = F.get(F.lit(list(SAMPLE_TYPES)), F.expr("int(array_position(chances, confidence)) - 1"))
     scores = scored.select("sample", "sample_type", likeliest.alias("predicted_type"), "confidence")
     scores = store.publish(sample_type_model=models, sample_type_scores=scores)["sample_type_scores"]

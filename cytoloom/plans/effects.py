@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytoloom.cohort import STUDY_COHORT, Cohort, in_an_arm, responded
+from cytoloom.cohort import STUDY_COHORT, Cohort, responded
 from cytoloom.functions.numeric import Z_95
 from cytoloom.operators import resampling
 from cytoloom.operators.rank_tests import best_cutoff, delong_auc
@@ -69,9 +69,9 @@ def subject_permutation_test(study: Study, cohort: Cohort = STUDY_COHORT, seed:
 
 def population_correlations(study: Study, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """Spearman's correlation of every two sheet populations within each arm, on samples that have all five."""
-    members = study.measured_samples().where(cohort.matches() & in_an_arm()).where("total_count > 0")
-    shares = unpivot_shares(members.dropna(subset=list(POPULATIONS)))
-    ranked = rank_counts(shares.select("response", "population", "sample", "percentage"), ["response", "population"], "percentage")
+    keys = ["response", "population"]
+    shares = unpivot_shares(study.arm_samples(cohort).dropna(subset=list(POPULATIONS)))
+    ranked = rank_counts(shares.select(*keys, "sample", "percentage"), keys, "percentage")
     ranks = [F.expr(f"max(if(population = '{name}', rank, null)) AS {name}") for name in POPULATIONS]
     wide = ranked.withColumn("rank", centred_rank()).groupBy("response", "sample").agg(*ranks)
     pairs = ", ".join(

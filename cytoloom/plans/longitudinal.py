@@ -1,14 +1,14 @@
 """Comparisons within a subject: over time, and between sample types."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytoloom.cohort import BLOOD, STUDY_COHORT, Cohort
 from cytoloom.functions.numeric import Z_95, rounded_p, without_noise
 from cytoloom.operators.rank_tests import signed_rank
-from cytoloom.schema import TIME
+from cytoloom.schema import POPULATIONS, TIME
 from cytoloom.sources.workspace import checkpoint, lookup_table
-from cytoloom.study import Study, pool_shares
+from cytoloom.study import Study, pool_panels, pool_shares, unpivot
 
 SERIES = ["subject", "sample_type", "population"]
 
@@ -17,6 +17,16 @@ def _course_shares(study: Study) -> DataFrame:
     return study.all_shares().where(f"{TIME} >= 0 AND sample_type IS NOT NULL")
 
 
+def _differences(pooled: DataFrame, within: list[str], is_standard: Column) -> DataFrame:
+    """Each pooled percentage minus that of the standard row of its group, as ``difference``.
+
+    The window holds one row per day or sample type, however many samples were pooled into it.
+    """
+    group = Window.partitionBy(within)
+    against = {name: F.col(name) - F.max(F.when(is_standard, F.col(name))).over(group) for name in POPULATIONS}
+    return unpivot(pooled.withColumns(against).where(~is_standard), "difference")
+
+
 def change_from_baseline(study: Study) -> DataFrame:
     """Each later percentage against the pooled day 0 samples of the same subject and sample type."""
     shares = checkpoint(_course_shares(study).select(*SERIES, "sample", TIME, "count", "total_count", "percentage"))
@@ -38,13 +48,10 @@ def change_from_baseline(study: Study) -> DataFrame:
 
 def paired_change_test(study: Study, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """Wilcoxon's signed-rank test of the subjects' changes from baseline, per population, arm and day."""
-    shares = study.arm_shares(cohort).where(F.col(TIME) >= cohort.baseline_time)
-    # Pooling leaves one row per day in the window, however many samples a subject has.
-    visits = pool_shares(shares, ["subject", "response", TIME])
-    baseline = F.max(F.when(cohort.at_baseline(), F.col("percentage"))).over(Window.partitionBy("subject", "population"))
-    changes = visits.withColumn("change", F.col("percentage") - baseline)
+    visits = pool_panels(study.arm_samples(cohort).where(F.col(TIME) >= cohort.baseline_time), ["subject", "response", TIME])
+    changes = _differences(visits, ["subject"], cohort.at_baseline())
     keys = ["population", "response", TIME]
-    return signed_rank(changes, keys, "change").select(
+    return signed_rank(changes, keys, "difference").select(
         *keys, F.col("n").alias("n_pairs"), F.col("median").alias("median_change"), "w_plus", rounded_p()
     )
 
@@ -67,14 +74,10 @@ def subject_trends(study: Study) -> DataFrame:
 
 def sample_type_agreement(study: Study, standard: str = BLOOD) -> DataFrame:
     """Bland-Altman bias and limits of each other sample type against the ``standard`` of the same visit."""
-    shares = study.sheet_shares().where(f"{TIME} IS NOT NULL AND sample_type IS NOT NULL")
-    is_standard = F.col("sample_type") == standard
-    # Pooling leaves one row per sample type in the window.
-    visit = Window.partitionBy("subject", TIME, "population")
-    difference = F.col("percentage") - F.max(F.when(is_standard, F.col("percentage"))).over(visit)
-    pairs = pool_shares(shares, ["subject", TIME, "sample_type"]).withColumn("difference", difference)
+    samples = study.sound_samples().where(f"{TIME} IS NOT NULL AND sample_type IS NOT NULL")
+    pooled = pool_panels(samples, ["subject", TIME, "sample_type"])
     agreement = (
-        pairs.where(~is_standard & F.isnotnull("difference"))
+        _differences(pooled, ["subject", TIME], F.col("sample_type") == standard)
         .groupBy("sample_type", "population")
         .agg(F.count("*").alias("n_pairs"), F.avg("difference").alias("bias"), F.stddev("difference").alias("sd"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cytoloom.functions.fields import clean_text, is_blank, parse_integer
 from cytoloom.operators.dedupe import absent_from, first_per_key
 from cytoloom.schema import POPULATIONS, SHEET_KEYS, SHEET_LABELS, SHEET_OPTIONAL_INTEGERS, SUBJECT_ATTRIBUTES, TIME
-from cytoloom.study import unpivot_counts
+from cytoloom.study import unpivot
 
 _INTEGERS = (*SHEET_OPTIONAL_INTEGERS, *POPULATIONS)
 
@@ -18,15 +18,19 @@ def with_validity(records: DataFrame) -> DataFrame:
     return _parsed(records).select(*records.columns, "valid")
 
 
-def clean_records(records: DataFrame) -> DataFrame:
-    """:func:`with_validity`, with numbers parsed and labels trimmed. Keys are left exactly as they came."""
+def parse_numbers(records: DataFrame) -> DataFrame:
+    """:func:`with_validity`, with age, time and the counts as numbers."""
+    columns = [f"_{name} AS {name}" if name in _INTEGERS else name for name in records.columns]
+    return _parsed(records).selectExpr(*columns, "valid")
 
-    def cleaned(name: str):
-        if name in SHEET_LABELS:
-            return clean_text(name).alias(name)
-        return F.col(f"_{name}").alias(name) if name in _INTEGERS else name
 
-    return _parsed(records).select(*map(cleaned, records.columns), "valid")
+def trim_labels(records: DataFrame) -> DataFrame:
+    """Trim the text attributes and turn blanks into nulls. Keys are left exactly as they came.
+
+    Loads do this a stage after :func:`parse_numbers`. Together, the two would generate a method too long for
+    the JVM to compile.
+    """
+    return records.withColumns({name: clean_text(name) for name in SHEET_LABELS if name in records.columns})
 
 
 def _parsed(records: DataFrame) -> DataFrame:
@@ -45,8 +49,8 @@ def loadable_rows(sheet_rows: DataFrame) -> DataFrame:
     since a filter would be pushed to the scan and parse every field a second time.
     """
     place = F.row_number().over(Window.partitionBy("sample").orderBy(F.desc("valid"), "row_id"))
-    ranked = clean_records(sheet_rows).withColumn("place", place)
-    return ranked.where("place = 1 AND valid").drop("place", "valid")
+    ranked = parse_numbers(sheet_rows).withColumn("place", place)
+    return trim_labels(ranked.where("place = 1 AND valid").drop("place", "valid"))
 
 
 def rows_set_aside(sheet_rows: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -69,7 +73,7 @@ def normalize(rows: DataFrame, order: Sequence[str] = ("row_id",), scope: Sequen
     return {
         "subjects": first_subject_rows(rows, order, scope).drop(*order),
         "samples": rows.selectExpr(*scope, "sample AS sample_id", "subject AS subject_id", "sample_type", TIME),
-        "cell_counts": unpivot_counts(rows.selectExpr(*scope, "sample AS sample_id", *POPULATIONS)),
+        "cell_counts": unpivot(rows.selectExpr(*scope, "sample AS sample_id", *POPULATIONS), "count"),
     }
 
 

@@ -15,7 +15,7 @@ from cytoloom.models.random_intercept import fit_random_intercept
 from cytoloom.models.two_way import fit_batch_offsets
 from cytoloom.schema import POPULATIONS
 from cytoloom.sources.workspace import checkpoint, small_table
-from cytoloom.study import Study, pool_shares
+from cytoloom.study import Study, pool_panels, unpivot
 
 
 def response_odds_ratios(study: Study, cohort: Cohort = STUDY_COHORT) -> DataFrame:
@@ -24,8 +24,8 @@ def response_odds_ratios(study: Study, cohort: Cohort = STUDY_COHORT) -> DataFra
     Adults of known sex count, once each. ``std_error`` is that of the ratio's logarithm. Both are null if the
     data does not determine the model, for instance when the arms can be separated perfectly.
     """
-    baseline = study.arm_shares(cohort).where(cohort.at_baseline()).where("sex IN ('F', 'M') AND age BETWEEN 18 AND 120")
-    subjects = pool_shares(baseline, ["subject", "response", "age", "sex"]).select(
+    baseline = study.arm_samples(cohort).where(cohort.at_baseline()).where("sex IN ('F', 'M') AND age BETWEEN 18 AND 120")
+    subjects = unpivot(pool_panels(baseline, ["subject", "response", "age", "sex"]), "percentage").select(
         position_in("population", POPULATIONS).alias("part"),
         responded().cast("int").alias("label"),
         F.expr("array(percentage, 1D, age - 50D, double(sex = 'M')) AS features"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cytoloom.operators.dedupe import first_per_key
 from cytoloom.plans.loading import is_complete, refuse_if_any
-from cytoloom.plans.records import clean_records, normalize
+from cytoloom.plans.records import normalize, parse_numbers, trim_labels
 from cytoloom.schema import SHEET_COLUMNS
 from cytoloom.sources.sheets import fingerprint, parse_sheets, read_sheets, spool_sheets
 from cytoloom.sources.store import Change, Store
@@ -21,7 +21,7 @@ FILE = ("file_id", "file_name")
 def file_statuses(records: DataFrame) -> DataFrame:
     """Each file's ``n_records`` and ``status``: missing_column, bad_value, repeated_sample or loaded.
 
-    ``records`` are cleaned and still include the headers. The first status that applies is given.
+    ``records`` have the flag ``valid`` and still include the headers. The first status that applies is given.
     """
     per_sample = records.groupBy(*FILE, "header_complete", "sample").agg(
         F.expr("count_if(record_no > 0) AS n"), F.expr("count_if(record_no > 0 AND NOT valid) AS n_invalid")
@@ -35,9 +35,9 @@ def file_statuses(records: DataFrame) -> DataFrame:
 
 def accept_files(change: Change, raw_records: DataFrame, key: Sequence[str] = ("file_name",)) -> DataFrame:
     """Add every file's status to the table ``files``, and return the cleaned records of the sound ones."""
-    records = checkpoint(clean_records(raw_records))
+    records = checkpoint(parse_numbers(raw_records))
     files = change.write({"files": file_statuses(records)}, "append")["files"]
-    return records.where("record_no > 0").join(files.where("status = 'loaded'"), list(key), "left_semi")
+    return trim_labels(records.where("record_no > 0").join(files.where("status = 'loaded'"), list(key), "left_semi"))
 
 
 def rejected_files(files: DataFrame) -> DataFrame:

@@ -22,6 +22,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files of the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -37,6 +41,9 @@ class SharedPath:
         finally:
             stream.close()
 
-    def rename(self, target: "SharedPath") -> bool:
-        """Give the file a new name unless that name is taken, and tell whether that worked."""
-        return not target.exists() and self._system.rename(self._path, target._path)
+    def rename(self, target: "SharedPath") -> None:
+        """Give the file or folder a new name, which must not be taken."""
+        if target.exists():
+            raise FileExistsError(f"{target._text} exists already.")
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not rename {self._text} to {target._text}.")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cytoloom.schema import SHEET_COLUMNS
 from cytoloom.sources.filesystem import SharedPath
-from cytoloom.sources.workspace import checkpoint, lookup_table, new_folder
+from cytoloom.sources.workspace import checkpoint, lookup_table, new_folder, parallelism
 
 # Larger files are split between tasks, at the price of a shuffle.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
@@ -43,10 +43,10 @@ def read_sheets(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FI
 
     ``file_id`` is the number in a name like ``17.csv``, and null for other names.
     """
-    _require(spark, path)
+    tasks = _tasks_for(spark, path)
     name, is_large = F.col("_metadata.file_name"), F.col("_metadata.file_size") > whole_file_bytes
     small = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv").where(~is_large)
-    records = parse_sheets(small.select(name, F.col("value").alias("content")))
+    records = parse_sheets(small.select(name, F.col("value").alias("content")).coalesce(tasks))
 
     large = spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv").where(is_large)
     if not large.isEmpty():
@@ -62,8 +62,8 @@ def read_sheets(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FI
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and dates of the sheets at ``path``. No file is opened."""
-    _require(spark, path)
-    files = spark.read.load(path, format="binaryFile", pathGlobFilter="*.csv")
+    tasks = _tasks_for(spark, path)
+    files = spark.read.load(path, format="binaryFile", pathGlobFilter="*.csv").drop("content").coalesce(tasks)
     return files.selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
@@ -93,9 +93,12 @@ def spool_sheets(files: DataFrame) -> str:
     return folder
 
 
-def _require(spark: SparkSession, path: str) -> None:
-    if not SharedPath(spark, path).exists():
+def _tasks_for(spark: SparkSession, path: str) -> int:
+    """A task count that fits the sheets' true size. Left to itself, Spark takes every file for 4 MB or more."""
+    sheets = SharedPath(spark, path)
+    if not sheets.exists():
         raise FileNotFoundError(f"There is no CSV sheet or folder of sheets at {path}.")
+    return max(parallelism(spark), sheets.size() // WHOLE_FILE_BYTES)
 
 
 def _fields(record: Column) -> Column:

@@ -1,26 +1,28 @@
 """A folder of tables that change together or not at all.
 
-Spark writes every change into new folders, ``<table>/<version>-<id>``. The change takes effect when
+Spark writes every change into new folders, ``<table>/<version>-<step>-<id>``. The change takes effect when
 a small JSON file, ``_commits/<version>.json``, lists the folders that now make up each table. A job
 that stops earlier leaves nothing that a reader sees. Nothing is overwritten or deleted, so a DataFrame
 keeps showing the version at which it was opened.
 """
 
 import json
+import logging
 from collections.abc import Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import Any, Literal
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cytoloom.operators.dedupe import last_per_key
 from cytoloom.sources.filesystem import SharedPath
-from cytoloom.sources.workspace import new_folder
+from cytoloom.sources.workspace import concurrently, new_folder
+
+log = logging.getLogger(__name__)
 
 Mode = Literal["replace", "append", "upsert"]
 
@@ -50,13 +52,18 @@ class Store:
         yield change
         draft = SharedPath(self.spark, f"{self.path}/_commits/draft-{uuid4().hex}")
         draft.write_text(json.dumps({"tables": change.tables, "notes": change.notes}, indent=1))
-        if not draft.rename(self._commit_file(change.version)):
-            raise RuntimeError(f"Another job changed {self.path} in the meantime; nothing was committed.")
+        try:
+            draft.rename(self._commit_file(change.version))
+        except FileExistsError as error:
+            raise RuntimeError(f"Another job changed {self.path} in the meantime; nothing was committed.") from error
 
     def publish(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Replace the named tables in one commit, and return them as read back."""
         with self.change() as change:
-            return change.write(tables, "replace")
+            written = change.write(tables, "replace")
+        for name in tables:
+            log.info("Published %s", *change.folders(name))
+        return written
 
     def compact(self, *names: str) -> None:
         """Rewrite each table as one folder, which makes it cheap to read after many appends or upserts."""
@@ -108,7 +115,7 @@ class Snapshot:
         rows = self.store.load(parts, schema)
         if not upserts:
             return rows
-        # Folder names start with the version, so the greatest path holds a key's newest row.
+        # Folder names sort in the order of writing, so the greatest path holds a key's newest row.
         newest = last_per_key(self.store.load(upserts, schema), key, ["_metadata.file_path"])
         return rows.join(newest, key, "left_anti").unionByName(newest).select(*schema.names)
 
@@ -116,6 +123,8 @@ class Snapshot:
 class Change(Snapshot):
     """The next version of a store while it is being written. It reads its own writes."""
 
+    _writes = 0
+
     def clear(self) -> None:
         """Start from an empty store. The old version's files stay where they are."""
         self.tables, self.notes = {}, {}
@@ -131,15 +140,10 @@ class Change(Snapshot):
             raise ValueError("An upsert needs a key.")
         if mode == "append" and any(self.has(name) and self.tables[name]["upserts"] for name in tables):
             raise ValueError("Compact a table that has been upserted before appending to it.")
-        store, folder = self.store, f"{self.version:09d}-{uuid4().hex[:8]}"
+        self._writes += 1
+        store, folder = self.store, f"{self.version:09d}-{self._writes:04d}-{uuid4().hex[:8]}"
         targets = {name: f"{store.path}/{name}/{folder}" for name in tables}
-        with ThreadPoolExecutor() as pool:
-            jobs = [
-                pool.submit(inheritable_thread_target(store.spark)(store.save), rows, targets[name])
-                for name, rows in tables.items()
-            ]
-        for job in jobs:
-            job.result()
+        concurrently(store.spark, *[partial(store.save, rows, targets[name]) for name, rows in tables.items()])
 
         for name, rows in tables.items():
             if mode == "replace" or not self.has(name):

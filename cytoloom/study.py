@@ -50,13 +50,21 @@ class Study:
         """:meth:`master` without the failed runs, whose total is not positive."""
         return self.master().where("total_count > 0")
 
+    def sound_samples(self) -> DataFrame:
+        """:meth:`measured_samples` without the failed runs."""
+        return self.measured_samples().where("total_count > 0")
+
     def sheet_shares(self) -> DataFrame:
         """The sheet populations' rows of :meth:`all_shares`, for a fifth of its shuffle."""
-        return unpivot_shares(self.measured_samples().where("total_count > 0"))
+        return unpivot_shares(self.sound_samples())
+
+    def arm_samples(self, cohort: Cohort) -> DataFrame:
+        """:meth:`sound_samples` of the cohort's responders and non-responders."""
+        return self.sound_samples().where(cohort.matches() & in_an_arm())
 
     def arm_shares(self, cohort: Cohort) -> DataFrame:
-        """:meth:`sheet_shares` of the cohort's responders and non-responders."""
-        return self.sheet_shares().where(cohort.matches() & in_an_arm())
+        """The sheet populations' percentages in :meth:`arm_samples`."""
+        return unpivot_shares(self.arm_samples(cohort))
 
 
 def panels(cell_counts: DataFrame) -> DataFrame:
@@ -80,20 +88,26 @@ def with_percentages(cell_counts: DataFrame) -> DataFrame:
     return totalled.withColumn("percentage", percentage("count", "total_count"))
 
 
-def unpivot_counts(wide: DataFrame) -> DataFrame:
-    """Turn the sheet populations' columns into rows of ``population`` and ``count``."""
+def unpivot(wide: DataFrame, value: str) -> DataFrame:
+    """Turn the sheet populations' columns into rows of ``population`` and ``value``. A null gives no row."""
     others = [name for name in wide.columns if name not in POPULATIONS]
     pairs = ", ".join(f"'{name}', {name}" for name in POPULATIONS)
-    return wide.selectExpr(*others, f"stack({len(POPULATIONS)}, {pairs}) AS (population, count)")
+    stacked = wide.selectExpr(*others, f"stack({len(POPULATIONS)}, {pairs}) AS (population, {value})")
+    return stacked.where(f"{value} IS NOT NULL")
 
 
 def unpivot_shares(measured: DataFrame) -> DataFrame:
     """One row per counted sheet population of rows with :func:`panels` columns, with its percentage."""
-    counts = unpivot_counts(measured).where("count IS NOT NULL")
-    return counts.withColumn("percentage", percentage("count", "total_count"))
+    return unpivot(measured, "count").withColumn("percentage", percentage("count", "total_count"))
 
 
 def pool_shares(shares: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One percentage per ``keys`` and population: the samples' summed count over their summed total."""
     pooled = percentage(F.sum("count"), F.sum("total_count"))
     return shares.groupBy(*keys, "population").agg(pooled.alias("percentage"))
+
+
+def pool_panels(measured: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`pool_shares` for rows with :func:`panels` columns: one row per ``keys``, a percentage per column."""
+    pooled = [percentage(F.sum(name), F.expr(f"sum(nvl2({name}, total_count, null))")).alias(name) for name in POPULATIONS]
+    return measured.groupBy(*keys).agg(*pooled)

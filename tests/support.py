@@ -4,10 +4,14 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from cytoloom.plain_sql import expand
 from cytoloom.schema import POPULATIONS, SHEET_COLUMNS, STORE_TABLES, TABLE_SCHEMAS, TIME
+from cytoloom.sources.store import Store
 from cytoloom.study import Study
 
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
@@ -80,3 +84,46 @@ def _close(got, wanted) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-10)
     return got == wanted
+
+
+def select(data_dir: str, sql: str) -> pd.DataFrame:
+    """Rows from the plain SQL views of the store, as input to a brute-force calculation."""
+    return run_sql(data_dir, expand(f"WITH $master {sql}")).to_pandas()
+
+
+def complete_samples(data_dir: str) -> pd.DataFrame:
+    """The stored samples whose five counts form a composition, indexed by id, with any stored subject."""
+    counts = ", ".join(f"max(count) FILTER (population = '{name}') AS {name}" for name in POPULATIONS)
+    sql = f"""SELECT samples.*, subjects.* EXCLUDE (subject_id), subjects.subject_id IS NOT NULL AS has_subject, {counts}
+              FROM samples JOIN cell_counts USING (sample_id) LEFT JOIN subjects USING (subject_id) GROUP BY ALL"""
+    samples = run_sql(data_dir, sql).to_pandas().set_index("sample_id").sort_index()
+    five = samples[list(POPULATIONS)]
+    return samples[(five >= 0).all(axis=1) & (five.sum(axis=1) > 0)]
+
+
+def profiles_of(samples: pd.DataFrame) -> np.ndarray:
+    counts = samples[list(POPULATIONS)].to_numpy(float)
+    return counts / counts.sum(axis=1, keepdims=True) * 100
+
+
+def share_of_pairs_won(first, second) -> float:
+    """The AUC, by comparing every pair."""
+    return (np.sign(np.subtract.outer(np.asarray(first), np.asarray(second))).mean() + 1) / 2
+
+
+def to_pandas(rows, index=None) -> pd.DataFrame:
+    table = rows.toArrow().to_pandas()
+    return table.set_index(index, verify_integrity=True).sort_index() if index else table
+
+
+class StoppingStore(Store):
+    """A store whose job is stopped just as it is about to write the table ``at``."""
+
+    def __init__(self, spark, path: str, at: str):
+        super().__init__(spark, path)
+        self.at = at
+
+    def save(self, rows, folder: str) -> None:
+        if folder.startswith(f"{self.path}/{self.at}/"):
+            raise InterruptedError(f"stopped before {self.at}")
+        super().save(rows, folder)
