@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -54,8 +54,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     job, cohort = jobs()[options.name], _cohort(options)
-    given = {"output": options.output, "populations": options.populations, "cohort": cohort != STUDY_COHORT and cohort}
-    given = {name: value for name, value in {**given, "strict": options.strict}.items() if value}
+    given = {name: getattr(options, name) for name in ("output", "populations", "strict") if getattr(options, name)}
+    if cohort != STUDY_COHORT:
+        given["cohort"] = cohort
     if unused := given.keys() - inspect.signature(job).parameters:
         raise argparse.ArgumentError(None, f"{options.name} takes no {' or '.join(sorted(unused))}.")
     result = job(spark, options.data, **given)
@@ -86,8 +87,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cytoloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(action, description: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(action.__name__.lstrip("_"), help=description, description=description, parents=parents)
+    def command(action: Callable, description: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name = action.__name__.lstrip("_")
+        added = commands.add_parser(name, help=description, description=description, parents=parents)
         added.set_defaults(command=action)
         return added
 

@@ -5,6 +5,7 @@ own. A unit enters only through the scatter of its terms and outcomes about thei
 number of observations at any times.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations_with_replacement, product
 
@@ -23,6 +24,9 @@ _MAX_PASSES = 300
 # Keeps the estimates finite for a class without members, or outcomes without noise.
 _FLOOR = 1e-6
 
+# The columns of the sums that the expectation step returns for each class.
+_UNITS, _FREEDOM, _LIKELIHOOD, _SCATTER = range(4)
+
 
 @dataclass(frozen=True)
 class CourseMixture:
@@ -58,16 +62,17 @@ class CourseMixture:
         scatters, freedom = to_matrix(units["scatter"], self.width**2), units["n"].to_numpy() - 1
         chances, likelihoods = self.memberships(scatters)
         likelihoods = likelihoods - freedom * np.linalg.slogdet(self.noise).logabsdet / 2
-        return np.hstack([chances.T @ np.column_stack([np.ones(len(units)), freedom, likelihoods]), chances.T @ scatters])
+        return chances.T @ np.column_stack([np.ones(len(units)), freedom, likelihoods, scatters])
 
     def refitted(self, sums: np.ndarray) -> "CourseMixture":
         """The mixture that best explains :meth:`expected_sums`, with classes in order of falling share."""
-        sums = sums[np.argsort(-sums[:, 0], kind="stable")]
-        n_terms, scatters = self.slopes.shape[1], sums[:, 3:].reshape(-1, self.width, self.width)
-        slopes = np.linalg.solve(scatters[:, :n_terms, :n_terms] + _FLOOR * np.eye(n_terms), scatters[:, :n_terms, n_terms:])
+        sums = sums[np.argsort(-sums[:, _UNITS], kind="stable")]
+        n_terms, scatters = self.slopes.shape[1], sums[:, _SCATTER:].reshape(-1, self.width, self.width)
+        of_terms, with_outcomes = scatters[:, :n_terms, :n_terms], scatters[:, :n_terms, n_terms:]
+        slopes = np.linalg.solve(of_terms + _FLOOR * np.eye(n_terms), with_outcomes)
         contrasts = _contrasts(slopes)
-        noise = (contrasts.mT @ scatters @ contrasts).sum(axis=0) / max(sums[:, 1].sum(), 1)
-        sizes = sums[:, 0] + _FLOOR
+        noise = (contrasts.mT @ scatters @ contrasts).sum(axis=0) / max(sums[:, _FREEDOM].sum(), 1)
+        sizes = sums[:, _UNITS] + _FLOOR
         return CourseMixture(sizes / sizes.sum(), slopes, noise + _FLOOR * np.eye(len(noise)))
 
 
@@ -101,12 +106,15 @@ def fit_course_mixture(units: DataFrame, unit: str, n_terms: int, n_outcomes: in
     return _iterate(best, lambda mixture: sum_over_batches(rows, mixture.expected_sums, shape), 1e-3)[1]
 
 
-def _iterate(mixture: CourseMixture, expect, tolerance: float) -> tuple[float, CourseMixture]:
+def _iterate(
+    mixture: CourseMixture, expect: Callable[[CourseMixture], np.ndarray], tolerance: float
+) -> tuple[float, CourseMixture]:
     """Alternate the two steps until the log-likelihood per unit gains less than ``tolerance``."""
     likelihood = -np.inf
     for _ in range(_MAX_PASSES):
         sums = expect(mixture)
-        previous, likelihood, mixture = likelihood, sums[:, 2].sum() / max(sums[:, 0].sum(), 1), mixture.refitted(sums)
+        previous, likelihood = likelihood, sums[:, _LIKELIHOOD].sum() / max(sums[:, _UNITS].sum(), 1)
+        mixture = mixture.refitted(sums)
         if likelihood - previous < tolerance:
             break
     return likelihood, mixture

@@ -5,6 +5,7 @@ reduces the rows to that histogram once, and the passes of the fit read nothing
 """
 
 from collections.abc import Hashable, Mapping, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -35,27 +36,10 @@ def fit_dirichlet_multinomial(rows: DataFrame, group: str, counts: Sequence[str]
         F.expr(f"any(greatest({', '.join(counts)}) < {total}) AS mixed"),
     )
     # The totals are tallied as one more category, the last.
-    tallied = rows.selectExpr(group, f"posexplode(array({', '.join(counts)}, {total})) AS (category, value)")
+    values = ", ".join([*counts, total])
+    tallied = rows.selectExpr(f"{group} AS name", f"posexplode(array({values})) AS (category, value)")
     histogram = checkpoint(tallied.where("value > 0").groupBy(tallied.columns).count())
 
-    def evaluate_many(alphas: Mapping[Hashable, np.ndarray]) -> dict[Hashable, list[Fit]]:
-        arguments = np.array([np.column_stack([tried, tried.sum(axis=1)]) for tried in alphas.values()])
-
-        def statistic(batch: pa.RecordBatch) -> np.ndarray:
-            sums = np.zeros((*arguments.shape, 3))
-            for number, name in enumerate(alphas):
-                for category in range(len(counts) + 1):
-                    cells = batch.filter(pc.and_(pc.equal(batch[group], name), pc.equal(batch["category"], category)))
-                    values, weights = (cells[column].to_numpy().astype(float) for column in ("value", "count"))
-                    sums[number, :, category] = [_log_rising(a, values) @ weights for a in arguments[number, :, category]]
-            return sums
-
-        sums = sum_over_batches(histogram, statistic, (*arguments.shape, 3))
-        return {name: list(map(_fit_at, tried, found)) for (name, tried), found in zip(alphas.items(), sums)}
-
-    def evaluate(trials: Trials) -> dict[Hashable, Fit]:
-        return {name: fit for name, (fit,) in evaluate_many({name: np.exp([at]) for name, at in trials.items()}).items()}
-
     results, grids, limits = {}, {}, {}
     for name, sums, mean_shares, mixed in summaries.collect():
         results[name] = None
@@ -66,13 +50,40 @@ def fit_dirichlet_multinomial(rows: DataFrame, group: str, counts: Sequence[str]
     if not grids:
         return results
 
-    # Infinite parameters give the plain multinomial. A finite maximum has to beat that limit.
-    best = {name: max(fits, key=lambda fit: fit.log_likelihood) for name, fits in evaluate_many(grids).items()}
-    starts = {name: fit.parameters for name, fit in best.items() if fit.log_likelihood > limits[name] * (1 - 1e-13)}
+    starts = {}
+    for name, tried in _evaluate(histogram, grids).items():
+        best = max(tried, key=lambda fit: fit.log_likelihood)
+        # Infinite parameters give the plain multinomial. A finite maximum has to beat that limit.
+        if best.log_likelihood - limits[name] > 1e-13 * abs(limits[name]):
+            starts[name] = best.parameters
+
+    def evaluate(trials: Trials) -> dict[Hashable, Fit]:
+        fits = _evaluate(histogram, {name: np.exp([logs]) for name, logs in trials.items()})
+        return {name: fit for name, (fit,) in fits.items()}
+
     fits = maximize(evaluate, starts, tolerance=1e-9, longest_step=1.0)
     return results | {name: np.exp(fit.parameters) for name, fit in fits.items() if fit}
 
 
+def _evaluate(histogram: DataFrame, alphas: Mapping[Hashable, np.ndarray]) -> dict[Hashable, list[Fit]]:
+    """In one pass, each group's likelihood at every row of its matrix of ``alphas``."""
+    # By group, candidate and category. The totals' category takes the sum of the alphas.
+    arguments = np.array([np.column_stack([tried, tried.sum(axis=1)]) for tried in alphas.values()])
+    shape = (*arguments.shape, 3)
+
+    def statistic(batch: pa.RecordBatch) -> np.ndarray:
+        sums = np.zeros(shape)
+        for (number, name), category in product(enumerate(alphas), range(shape[2])):
+            cells = batch.filter(pc.and_(pc.equal(batch["name"], name), pc.equal(batch["category"], category)))
+            values, weights = (cells[column].to_numpy().astype(float) for column in ("value", "count"))
+            for candidate, alpha in enumerate(arguments[number, :, category]):
+                sums[number, candidate, category] = _log_rising(alpha, values) @ weights
+        return sums
+
+    sums = sum_over_batches(histogram, statistic, shape)
+    return {name: list(map(_fit_at, tried, found)) for (name, tried), found in zip(alphas.items(), sums)}
+
+
 def _fit_at(alphas: np.ndarray, sums: np.ndarray) -> Fit:
     """The likelihood in terms of ``log(alphas)``, from :func:`_log_rising` summed per category."""
     (values, slopes, bends), (value, slope, bend) = sums[:-1].T, sums[-1]

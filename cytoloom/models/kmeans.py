@@ -94,7 +94,9 @@ def _starting_centres(rows: DataFrame, vector: str, size: int, k: int) -> np.nda
     return min(attempts, key=lambda attempt: attempt[0])[1]
 
 
-def _cluster_sample(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _cluster_sample(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """The cost and the centres of one run of weighted k-means++."""
 
     def distances(centres: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ features, Newton's method needs well under ten passes, and all models share each
 
 import math
 from collections.abc import Collection, Hashable, Mapping, Sequence
-from itertools import product
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ def fit_logistic(
     constant. The parameters are the weights of classes 1 and up against class 0, flattened.
     """
     size = (n_classes - 1) * n_features
-    rows = rows.select("part", "label", "features")
+    rows, stiffness = rows.select("part", "label", "features"), ridge * np.eye(size)
 
     def evaluate(trials: Trials) -> dict[Hashable, Fit | None]:
         def statistic(batch: pa.RecordBatch) -> np.ndarray:
@@ -48,9 +48,12 @@ def fit_logistic(
         for (name, weights), (value, *rest) in zip(trials.items(), sums):
             gradient, information = np.array(rest[:size]), np.reshape(rest[size:], (size, size))
             # A likelihood above one half means that no row is misclassified, so the weights can grow forever.
-            separated = not ridge and value > -math.log(2)
-            penalized = (value - ridge * weights @ weights / 2, gradient - ridge * weights, information + ridge * np.eye(size))
-            fits[name] = None if separated or not value else Fit(weights, *penalized)
+            is_separated, has_no_rows = not ridge and value > -math.log(2), value == 0
+            if is_separated or has_no_rows:
+                fits[name] = None
+            else:
+                pull = ridge * weights
+                fits[name] = Fit(weights, value - pull @ weights / 2, gradient - pull, information + stiffness)
         return fits
 
     return maximize(evaluate, {name: np.zeros(size) for name in training_parts}, tolerance)
@@ -66,7 +69,10 @@ def _derivatives(features: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     classes = range(1, len(logits))
     value = (logits[labels, np.arange(len(labels))] - np.log(totals)).sum()
     gradient = [((labels == a) - chances[a]) @ features for a in classes]
-    blocks = {(a, b): features.T * (chances[a] * ((a == b) - chances[b])) @ features for a, b in product(classes, classes) if a <= b}
+    blocks = {
+        (a, b): features.T * (chances[a] * ((a == b) - chances[b])) @ features
+        for a, b in combinations_with_replacement(classes, 2)
+    }
     information = np.block([[blocks[min(a, b), max(a, b)] for b in classes] for a in classes])
     return np.concatenate([[value], *gradient, information.ravel()])
 

@@ -33,7 +33,9 @@ def fit_batch_offsets(rows: DataFrame, penalty: float, max_cells_per_task: int =
 
     explained = cells.join(_solve_on_spark(cells, penalty), _LEVEL)
     offset = F.expr("sum(total - n * solution)") / (F.sum("n") + penalty)
-    return explained.groupBy(_BATCH).agg(F.sum("n").alias("n"), F.expr("sum(total) / sum(n) AS mean"), offset.alias("offset"))
+    return explained.groupBy(_BATCH).agg(
+        F.sum("n").alias("n"), F.expr("sum(total) / sum(n) AS mean"), offset.alias("offset")
+    )
 
 
 def _solve_in_task(cells: pd.DataFrame, penalty: float) -> pd.DataFrame:
@@ -69,10 +71,9 @@ def _solve_on_spark(cells: DataFrame, penalty: float) -> DataFrame:
 
     def unexplained(sums: DataFrame) -> DataFrame:
         batches = sums.groupBy(_BATCH).agg(F.sum("total").alias("batch_total"), (F.sum("n") + penalty).alias("weight"))
-        return (
-            sums.join(lookup_table(batches), _BATCH)
-            .groupBy(_LEVEL)
-            .agg(F.expr("sum(total - n * batch_total / weight) AS image"), F.expr("sum(n * (1 - n / weight)) AS diagonal"))
+        by_level = sums.join(lookup_table(batches), _BATCH).groupBy(_LEVEL)
+        return by_level.agg(
+            F.expr("sum(total - n * batch_total / weight) AS image"), F.expr("sum(n * (1 - n / weight)) AS diagonal")
         )
 
     def per_model(numbers: dict) -> Column:

@@ -1,4 +1,4 @@
-"""Key, reference and not-null checks, which Parquet tables do not enforce by themselves.
+"""Primary-key, foreign-key and not-null checks, which Parquet tables do not enforce by themselves.
 
 Each returns the violations, so a sound table gives no rows.
 """

@@ -72,7 +72,9 @@ class PointIndex:
         self.ranges = self.tree.owner_ranges(points, owners)
         self.members = _grouped(np.arange(len(points)), self.tree.leaf_of(points))
 
-    def nearest(self, probes: np.ndarray, owners: np.ndarray, reach: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(
+        self, probes: np.ndarray, owners: np.ndarray, reach: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Distances and indices of each probe's ``k`` nearest points within ``reach``, ties by index.
 
         Places that stay empty have an infinite distance.

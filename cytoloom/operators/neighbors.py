@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cytoloom.functions.arrays import to_matrix
 from cytoloom.operators.dedupe import first_per_key
 from cytoloom.operators.kdtree import KdTree, PointIndex
-from cytoloom.sources.workspace import checkpoint, parallelism
+from cytoloom.sources.workspace import checkpoint, small_table, tasks_for
 
 # These bound everything that is collected or broadcast. Beyond them, cells grow instead.
 _MAX_CELLS = 2**16
@@ -82,11 +82,12 @@ def _search_cells(probes: DataFrame, candidates: DataFrame, dimensions: int, k:
         found = pa.ListArray.from_arrays(np.append(0, filled.sum(axis=1).cumsum()).astype(np.int32), entries)
         return searching.select(_PROBE).append_column("reach", [squared[:, -1]]).append_column("found", found)
 
-    # There is at most one row per cell to broadcast.
-    lanes = F.broadcast(probes.groupBy("cell").agg(F.ceil(F.count("*") / probes_per_task).alias("lanes")))
+    # There is at most one row per cell to collect and broadcast.
+    needed = probes.groupBy("cell").agg(F.ceil(F.count("*") / probes_per_task)).collect()
+    lanes = F.broadcast(small_table(probes.sparkSession, needed, "cell bigint, lanes bigint"))
     dealt = probes.join(lanes, "cell").withColumn("lane", F.expr("pmod(xxhash64(id), lanes)"))
     copied = candidates.join(lanes, "cell").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
-    tasks = parallelism(probes.sparkSession)
+    tasks = tasks_for(probes.sparkSession, sum(count for _, count in needed))
     # The two sides share columns with each other, so each gets its own by renaming.
     left, right = (
         side.toDF(*side.columns).repartition(tasks, "cell", "lane").groupBy("cell", "lane") for side in (dealt, copied)

@@ -22,6 +22,7 @@ from cytoloom.operators.ranking import (
     rank_counts,
     slice_values,
 )
+from cytoloom.sources.workspace import checkpoint, lookup_table
 
 # The Mann-Whitney p-value is exact if an arm has at most this many values and nothing is tied.
 EXACT_ARM_SIZE = 8
@@ -106,6 +107,38 @@ def delong_auc(rows: DataFrame, keys: Sequence[str], value: str, in_first: Colum
     return estimates.where("n_first > 1 AND n_second > 1")
 
 
+def leave_one_out_auc(rows: DataFrame, keys: Sequence[str], part: str, value: str, in_first: Column) -> DataFrame:
+    """For each value of ``part``: its size ``n``, the whole group's ``auc``, and ``auc_without`` its rows.
+
+    A part takes with it the pairs that hold one of its rows. Those are counted from the ranks in the whole
+    group, and the pairs that hold two from the ranks within the part, so two rankings serve any number of parts.
+    """
+    within = [*keys, part]
+    observations = slice_values(rows.dropna(subset=value).select(*within, value, in_first.alias("in_first")), value)
+    arms = {"first": F.col("in_first"), "second": ~F.col("in_first")}
+    won = F.when(F.col("in_first"), exceeded("second"))
+    lost = F.when(~F.col("in_first"), F.col("first_total") - exceeded("first"))
+    overall = rank_counts(observations, keys, value, arms).select(*within, won.alias("won"), lost.alias("lost"))
+    inside = rank_counts(observations, within, value, arms).select(*within, won.alias("won_inside"))
+    parts = checkpoint(
+        overall.unionByName(inside, allowMissingColumns=True)
+        .groupBy(within)
+        .agg(
+            F.count("won").alias("a"),
+            F.count("lost").alias("b"),
+            F.expr("sum(won) AS won"),
+            F.expr("sum(coalesce(won, lost, -won_inside)) AS involved"),
+        )
+    )
+    totals = parts.groupBy(*keys).agg(F.sum("a").alias("all_a"), F.sum("b").alias("all_b"), F.sum("won").alias("u"))
+    return parts.join(lookup_table(totals.where("all_a > 0 AND all_b > 0")), list(keys)).selectExpr(
+        *within,
+        "a + b AS n",
+        "u / (double(all_a) * all_b) AS auc",
+        "try_divide(u - involved, double(all_a - a) * (all_b - b)) AS auc_without",
+    )
+
+
 def best_cutoff(rows: DataFrame, keys: Sequence[str], value: str, in_first: Column) -> DataFrame:
     """The smallest observed value at which the arms' distributions are furthest apart (Youden, 1950).
 

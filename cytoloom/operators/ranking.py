@@ -149,8 +149,10 @@ def quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[
             F.sum("size").over(whole).alias("all_total"),
         )
     )
-    near = [f"abs((all_total - 1) * {level}D - before - (size - 1) / 2) < (size + 1) / 2" for level in levels.values()]
-    wanted = lookup_table(slices.where(" OR ".join([*near, "size = 0"])))
+    positions = [f"(all_total - 1) * {level}D" for level in levels.values()]
+    holds_one = [f"(before - 1 < {position} AND {position} < before + size)" for position in positions]
+    wanted = lookup_table(slices.where(" OR ".join([*holds_one, f"{SLICE} = -1"])))
+    results = [quantile(value, level).alias(name) for name, level in levels.items()]
     so_far = F.sum("all_tied").over(Window.partitionBy("_group", SLICE).orderBy(value))
     return (
         rows.select(group, SLICE, value)
@@ -159,6 +161,6 @@ def quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[
         .agg(F.count(value).alias("all_tied"))
         .withColumn("all_below", F.col("before") + so_far - F.col("all_tied"))
         .groupBy("_group")
-        .agg(F.expr(f"any({value} IS NULL) AS has_null"), *[quantile(value, at).alias(name) for name, at in levels.items()])
+        .agg(F.expr(f"any({value} IS NULL) AS has_null"), *results)
         .select("_group.*", "has_null", *levels)
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cytoloom.functions.arrays import from_matrix, to_matrix
 from cytoloom.operators.ranking import centred_rank, quantile, rank_counts
-from cytoloom.sources.workspace import checkpoint, lookup_table, parallelism
+from cytoloom.sources.workspace import checkpoint, lookup_table, tasks_for
 
 UNITS_PER_BLOCK = 10_000
 
@@ -155,8 +155,9 @@ def _blocks(units: DataFrame, keys: Sequence[str], unit: str, is_drawn: Column,
 
     ``n_drawn``, the size of a resample, is the number of the group's units for which ``is_drawn`` holds.
     """
-    largest = units.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
-    dealt = units.withColumn("block", F.pmod(F.xxhash64(unit), F.lit(math.ceil(largest / units_per_block))))
+    n_groups, largest = units.groupBy(*keys).count().selectExpr("count(*)", "coalesce(max(count), 1)").first()
+    n_blocks = math.ceil(largest / units_per_block)
+    dealt = units.withColumn("block", F.pmod(F.xxhash64(unit), F.lit(n_blocks)))
     block, group = [*keys, "block"], Window.partitionBy(*keys)
     places = (
         dealt.groupBy(block)
@@ -169,7 +170,8 @@ def _blocks(units: DataFrame, keys: Sequence[str], unit: str, is_drawn: Column,
         )
     )
     # Blocks are small but slow, so their partitions must not be merged by size.
-    return dealt.join(lookup_table(places), block).repartition(parallelism(units.sparkSession), *block).groupBy(block)
+    tasks = tasks_for(units.sparkSession, n_groups * n_blocks)
+    return dealt.join(lookup_table(places), block).repartition(tasks, *block).groupBy(block)
 
 
 def _block_draws(

@@ -130,8 +130,9 @@ def subject_conflicts(sheet_rows: DataFrame) -> DataFrame:
     rows = loadable_rows(sheet_rows).withColumn("n", F.lit(1))
     variants = checkpoint(rows.groupBy("subject", *SUBJECT_ATTRIBUTES).agg(*tally))
     disputed = lookup_table(variants.groupBy("subject").count().where("count > 1").select("subject"))
+    # The checkpoint keeps the steps below from reusing the join's partitioning, which has a hot subject.
     values = (
-        variants.join(disputed, "subject", "left_semi")
+        checkpoint(variants.join(disputed, "subject", "left_semi"))
         .selectExpr("subject", "n", "row_id", f"stack({len(SUBJECT_ATTRIBUTES)}, {pairs}) AS (attribute, value)")
         .groupBy(*key, "value")
         .agg(*tally)
@@ -145,7 +146,12 @@ def subject_conflicts(sheet_rows: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct("value", "n"), "row_id").alias("kept"), F.max("row_id").alias("first_conflict_row_id"))
     )
     return earliest.join(sizes.where("n_values > 1"), key).selectExpr(
-        *key, "kept.value AS kept_value", "n_values", "n_rows", "n_rows - kept.n AS n_overridden", "first_conflict_row_id"
+        *key,
+        "kept.value AS kept_value",
+        "n_values",
+        "n_rows",
+        "n_rows - kept.n AS n_overridden",
+        "first_conflict_row_id",
     )
 
 

@@ -19,9 +19,8 @@ def assign_cohorts(rows: DataFrame, cohorts: DataFrame) -> DataFrame:
     asking = rows
     for name in CRITERIA:
         asking = asking.selectExpr("*", f"explode(if({name} IS NULL, array({name}), array({name}, null))) AS _{name}")
-    definitions = cohorts.selectExpr(
-        "cohort_id", "coalesce(baseline_time, 0) AS baseline_time", *[f"{name} AS _required_{name}" for name in CRITERIA]
-    )
+    required = [f"{name} AS _required_{name}" for name in CRITERIA]
+    definitions = cohorts.selectExpr("cohort_id", "coalesce(baseline_time, 0) AS baseline_time", *required)
     same = F.expr(" AND ".join(f"_{name} <=> _required_{name}" for name in CRITERIA))
     return asking.join(definitions, same).select(*rows.columns, "cohort_id", "baseline_time")
 

@@ -102,8 +102,9 @@ def imputed_mean_shares(courses: DataFrame, n_visits: int, imputations: int, see
             yield _mean_shares("observed", 0, arms, seen)
             for number, means in enumerate(drawn_means):
                 filled = model.complete(seen, means[arms], seeds + number)
+                lost_benefit = has_left * (means[arms] - means[0])
                 yield _mean_shares("missing_at_random", number, arms, filled)
-                yield _mean_shares("dropouts_as_non_responders", number, arms, filled + has_left * (means[0] - means[arms]))
+                yield _mean_shares("dropouts_as_non_responders", number, arms, filled - lost_benefit)
 
     schema = "scenario string, imputation bigint, arm int, " + ", ".join(f"{name} double" for name in POPULATIONS)
     return courses.select("arm", "course", F.xxhash64("subject", F.lit(seed)).alias("seed")).mapInArrow(impute, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cytoloom.cohort import STUDY_COHORT, Cohort, responded
 from cytoloom.functions.numeric import Z_95
 from cytoloom.operators import resampling
-from cytoloom.operators.rank_tests import best_cutoff, delong_auc
+from cytoloom.operators.rank_tests import best_cutoff, delong_auc, leave_one_out_auc
 from cytoloom.operators.ranking import centred_rank, rank_counts
 from cytoloom.operators.shift import hodges_lehmann
 from cytoloom.schema import POPULATIONS
@@ -30,6 +30,15 @@ def responder_effect_size(study: Study, cohort: Cohort = STUDY_COHORT) -> DataFr
     )
 
 
+def leave_one_project_out(study: Study, cohort: Cohort = STUDY_COHORT) -> DataFrame:
+    """Each population's AUC without each project in turn, to show whether a finding hinges on one trial.
+
+    ``auc_without`` is null if the other projects lack an arm. Samples of no known project always stay in.
+    """
+    estimates = leave_one_out_auc(study.arm_shares(cohort), ["population"], "project", "percentage", responded())
+    return estimates.where("project IS NOT NULL").withColumnRenamed("n", "n_samples")
+
+
 def response_cutoffs(study: Study, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """The baseline percentage of each population that best tells later responders from non-responders.
 
@@ -87,6 +96,11 @@ def responder_effect_size_job(spark: SparkSession, data_dir: str, cohort: Cohort
     return responder_effect_size(Study.read(spark, data_dir), cohort)
 
 
+def leave_one_project_out_job(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
+    """Show how far the separation of the arms moves when any one project is left out."""
+    return leave_one_project_out(Study.read(spark, data_dir), cohort)
+
+
 def response_cutoffs_job(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """Find each population's best baseline cutoff for predicting response."""
     return response_cutoffs(Study.read(spark, data_dir), cohort)

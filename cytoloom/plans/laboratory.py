@@ -40,7 +40,8 @@ def control_drift(sheet_rows: DataFrame, history: int = 20, limit_sds: float = 3
     """
     runs = loadable_rows(sheet_rows).withColumn("total", sheet_total()).where("sample_type IS NOT NULL AND total > 0")
     shares = [percentage(name, "total").alias(name) for name in POPULATIONS]
-    prior = {f"{name}_mean": F.avg(name) for name in POPULATIONS} | {f"{name}_sd": F.stddev(name) for name in POPULATIONS}
+    prior = {f"{name}_mean": F.avg(name) for name in POPULATIONS}
+    prior |= {f"{name}_sd": F.stddev(name) for name in POPULATIONS}
     charted = over_previous_rows(
         runs.select("row_id", "sample", "subject", "sample_type", "source_file", *shares),
         keys=["subject", "sample_type"],

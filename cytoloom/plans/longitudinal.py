@@ -1,10 +1,12 @@
-"""Comparisons within a subject: over time, and between sample types."""
+"""Comparisons within a subject: over time, between sample types, and between replicates."""
+
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytoloom.cohort import BLOOD, STUDY_COHORT, Cohort
-from cytoloom.functions.numeric import Z_95, rounded_p, without_noise
+from cytoloom.functions.numeric import Z_95, percentage, rounded_p, without_noise
 from cytoloom.operators.rank_tests import signed_rank
 from cytoloom.schema import POPULATIONS, TIME
 from cytoloom.sources.workspace import checkpoint, lookup_table
@@ -48,7 +50,8 @@ def change_from_baseline(study: Study) -> DataFrame:
 
 def paired_change_test(study: Study, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """Wilcoxon's signed-rank test of the subjects' changes from baseline, per population, arm and day."""
-    visits = pool_panels(study.arm_samples(cohort).where(F.col(TIME) >= cohort.baseline_time), ["subject", "response", TIME])
+    samples = study.arm_samples(cohort).where(F.col(TIME) >= cohort.baseline_time)
+    visits = pool_panels(samples, ["subject", "response", TIME])
     changes = _differences(visits, ["subject"], cohort.at_baseline())
     keys = ["population", "response", TIME]
     return signed_rank(changes, keys, "difference").select(
@@ -85,6 +88,24 @@ def sample_type_agreement(study: Study, standard: str = BLOOD) -> DataFrame:
     return agreement.withColumns({"limit_low": F.col("bias") - reach, "limit_high": F.col("bias") + reach})
 
 
+def replicate_precision(study: Study) -> DataFrame:
+    """How far samples of one subject, day and type disagree, per sample type and population.
+
+    ``within_sd`` is pooled over all visits with replicates. ``repeatability`` is the difference, in points, that
+    two replicates stay within 95% of the time; a subject's change is only credible beyond it.
+    """
+    samples = study.sound_samples().where(f"{TIME} IS NOT NULL AND sample_type IS NOT NULL")
+    shares = samples.withColumns({name: percentage(name, "total_count") for name in POPULATIONS})
+    spreads = [F.expr(f"struct(count({name}) AS n, var_samp({name}) AS variance) AS {name}") for name in POPULATIONS]
+    visits = unpivot(shares.groupBy("subject", TIME, "sample_type").agg(*spreads), "spread").where("spread.n > 1")
+    precision = visits.groupBy("sample_type", "population").agg(
+        F.count("*").alias("n_visits"),
+        F.sum("spread.n").alias("n_samples"),
+        F.expr("sqrt(sum((spread.n - 1) * spread.variance) / sum(spread.n - 1)) AS within_sd"),
+    )
+    return precision.withColumn("repeatability", Z_95 * math.sqrt(2) * F.col("within_sd"))
+
+
 def change_from_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express every sample on treatment as a change from its subject's own baseline."""
     return change_from_baseline(Study.read(spark, data_dir))
@@ -103,3 +124,8 @@ def subject_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_type_agreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how other sample types differ from blood drawn at the same visit."""
     return sample_type_agreement(Study.read(spark, data_dir))
+
+
+def replicate_precision_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the assay's repeatability from replicate samples, as a yardstick for changes over time."""
+    return replicate_precision(Study.read(spark, data_dir))

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytoloom.cohort import BLOOD
+from cytoloom.cohort import BLOOD, Cohort
 from cytoloom.functions.composition import additive_log_ratios, centred_log_ratios, is_complete, profile
 from cytoloom.functions.numeric import linear_form
 from cytoloom.models.gaussian import principal_axes, with_mahalanobis
 from cytoloom.models.kmeans import fit_kmeans, squared_distances, with_nearest
 from cytoloom.operators.neighbors import nearest_neighbors
-from cytoloom.schema import POPULATIONS, TIME
+from cytoloom.schema import POPULATIONS
 from cytoloom.sources.store import Store
 from cytoloom.sources.tables import read_tables
 from cytoloom.sources.workspace import checkpoint, small_table
@@ -30,7 +30,8 @@ def complete_samples(samples: DataFrame, cell_counts: DataFrame) -> DataFrame:
 
 def similar_samples(study: Study, k: int = 5, sample_type: str = BLOOD) -> DataFrame:
     """For each day 0 sample, the ``k`` with the nearest profiles among other subjects', and their response."""
-    baseline = study.measured_samples().where((F.col("sample_type") == sample_type) & (F.col(TIME) == 0) & is_complete())
+    cohort = Cohort(sample_type=sample_type)
+    baseline = study.measured_samples().where(cohort.matches() & cohort.at_baseline() & is_complete())
     points = baseline.withColumn("position", profile()).selectExpr(
         "sample AS id", "subject AS owner", "position", "response AS label"
     )

@@ -24,7 +24,8 @@ def response_odds_ratios(study: Study, cohort: Cohort = STUDY_COHORT) -> DataFra
     Adults of known sex count, once each. ``std_error`` is that of the ratio's logarithm. Both are null if the
     data does not determine the model, for instance when the arms can be separated perfectly.
     """
-    baseline = study.arm_samples(cohort).where(cohort.at_baseline()).where("sex IN ('F', 'M') AND age BETWEEN 18 AND 120")
+    is_known_adult = F.expr("sex IN ('F', 'M') AND age BETWEEN 18 AND 120")
+    baseline = study.arm_samples(cohort).where(cohort.at_baseline() & is_known_adult)
     subjects = unpivot(pool_panels(baseline, ["subject", "response", "age", "sex"]), "percentage").select(
         position_in("population", POPULATIONS).alias("part"),
         responded().cast("int").alias("label"),
@@ -38,7 +39,8 @@ def response_odds_ratios(study: Study, cohort: Cohort = STUDY_COHORT) -> DataFra
     for part, fit in sorted(fits.items()):
         estimates = (fit.parameters[0], math.sqrt(np.linalg.inv(fit.information)[0, 0])) if fit else (None, None)
         rows.append((POPULATIONS[part - 1], sizes[part], *estimates))
-    table = small_table(subjects.sparkSession, rows, "population string, n_subjects bigint, weight double, std_error double")
+    schema = "population string, n_subjects bigint, weight double, std_error double"
+    table = small_table(subjects.sparkSession, rows, schema)
     return table.selectExpr("population", "n_subjects", "exp(weight) AS odds_ratio", "std_error")
 
 

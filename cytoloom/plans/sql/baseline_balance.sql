@@ -11,7 +11,8 @@ levels AS (
 ),
 tests AS (
     SELECT factor, sum(n)::BIGINT AS n_subjects, count(*) - 1 AS df,
-           sum((responders - n * rate) ** 2 / (n * rate) + (n - responders - n * (1 - rate)) ** 2 / (n * (1 - rate))) AS chi2
+           sum((responders - n * rate) ** 2 / (n * rate)
+               + (n - responders - n * (1 - rate)) ** 2 / (n * (1 - rate))) AS chi2
     FROM levels WHERE rate > 0 AND rate < 1 GROUP BY factor HAVING df > 0
 )
 SELECT factor, n_subjects, df + 1 AS n_levels, chi2 AS chi_square, round($upper_tail, 4) AS p_value,

@@ -6,7 +6,8 @@ steps AS (
 passed AS (
     SELECT sample, subject,
            list_position([coalesce(met, false) FOR met IN [condition = 'melanoma', treatment = 'miraclib',
-               sample_type = 'PBMC', response IN ('yes', 'no'), time_from_treatment_start = 0, false]], false) AS last_step
+               sample_type = 'PBMC', response IN ('yes', 'no'), time_from_treatment_start = 0, false]],
+                   false) AS last_step
     FROM measured
 )
 SELECT step_no, step, count(sample) AS n_samples, count(DISTINCT subject) AS n_subjects,

@@ -7,5 +7,6 @@ SELECT sample, population, subject, source_file, percentage, avg(percentage) OVE
        if(stddev(percentage) OVER earlier < 1e-9, 0, stddev(percentage) OVER earlier) AS prior_sd,
        abs(percentage - prior_mean) > 3 * prior_sd + 1e-9 AS out_of_control
 FROM runs
-WINDOW earlier AS (PARTITION BY subject, sample_type, population ORDER BY row_id ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+WINDOW earlier AS (PARTITION BY subject, sample_type, population ORDER BY row_id
+                   ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
 QUALIFY count(*) OVER earlier = 20

@@ -6,7 +6,8 @@ fields AS (
     FROM loaded l JOIN samples s ON sample = sample_id
 )
 SELECT sample, field, row_id,
-       if(field IN ('subject', 'sample_type', 'time_from_treatment_start'), stored_label, count::VARCHAR) AS stored_value,
+       if(field IN ('subject', 'sample_type', 'time_from_treatment_start'), stored_label,
+           count::VARCHAR) AS stored_value,
        sheet_value
 FROM fields LEFT JOIN cell_counts ON sample = sample_id AND field = population
 WHERE stored_value IS DISTINCT FROM sheet_value

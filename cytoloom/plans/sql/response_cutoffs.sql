@@ -2,7 +2,8 @@ WITH $master,
 candidates AS (
     SELECT population, percentage AS cutoff,
            count(*) FILTER (response = 'yes') OVER whole AS a, count(*) FILTER (response = 'no') OVER whole AS b,
-           count(*) FILTER (response = 'yes') OVER above AS a_above, count(*) FILTER (response = 'no') OVER above AS b_above,
+           count(*) FILTER (response = 'yes') OVER above AS a_above,
+           count(*) FILTER (response = 'no') OVER above AS b_above,
            a_above * b - b_above * a AS gap
     FROM arm_shares WHERE time_from_treatment_start = 0
     WINDOW whole AS (PARTITION BY population), above AS (PARTITION BY population ORDER BY percentage DESC)

@@ -1,12 +1,14 @@
 -- The rows of `raw` with labels trimmed, numbers parsed, and the flag `valid`.
 trimmed AS (
     SELECT row_id, source_file, exported_at, subject, sample,
-           nullif(regexp_replace(COLUMNS(* EXCLUDE (row_id, source_file, exported_at, subject, sample)), $padding, '', 'g'), '')
+           nullif(regexp_replace(COLUMNS(* EXCLUDE (row_id, source_file, exported_at, subject, sample)),
+                                 $padding, '', 'g'), '')
     FROM raw
 ),
 parsed AS (
     SELECT *, [CASE WHEN regexp_full_match(field, '[+-]?[0-9]+') THEN try_cast(field AS BIGINT) END
-               FOR field IN [b_cell, cd8_t_cell, cd4_t_cell, nk_cell, monocyte, age, time_from_treatment_start]] AS numbers
+               FOR field IN [b_cell, cd8_t_cell, cd4_t_cell, nk_cell, monocyte,
+                             age, time_from_treatment_start]] AS numbers
     FROM trimmed
 ),
 cleaned AS (

@@ -15,7 +15,8 @@ rank_sums AS (
 orderings AS (
     WITH RECURSIVE factors AS (
         SELECT a, b, 0 AS i, k, (k = 0)::HUGEINT AS ways
-        FROM (SELECT a, b, unnest(range(a * b // 2 + 1)) AS k FROM (SELECT DISTINCT a, b FROM rank_sums WHERE method = 'exact'))
+        FROM (SELECT a, b, unnest(range(a * b // 2 + 1)) AS k
+            FROM (SELECT DISTINCT a, b FROM rank_sums WHERE method = 'exact'))
         UNION ALL
         SELECT a, b, i + 1, k, sum(step) OVER (PARTITION BY a, b, k % (i + 1) ORDER BY k)
         FROM (SELECT *, ways - lag(ways, greatest(a, b) + i + 1, 0) OVER (PARTITION BY a, b ORDER BY k) AS step
@@ -35,6 +36,7 @@ comparison AS (
     SELECT unnest(grp), a AS n_responders, b AS n_non_responders,
            round_even(median_a * 1000, 0) / 1000 AS median_responder_pct,
            round_even(median_b * 1000, 0) / 1000 AS median_non_responder_pct,
-           u AS u_statistic, round_even(p * 10000, 0) / 10000 AS p_value, coalesce(p < 0.05, false) AS significant, method
+           u AS u_statistic, round_even(p * 10000, 0) / 10000 AS p_value, coalesce(p < 0.05, false) AS significant,
+           method
     FROM tests
 )

@@ -1,7 +1,8 @@
 -- The records of the uploaded sheets, bound by header name.
 lines AS (
     SELECT file_id, regexp_replace(unnest(found), '\r$', '') AS line, generate_subscripts(found, 1) AS line_no
-    FROM (SELECT file_id, regexp_extract_all(content || chr(10), '((?:[^"\n]|"[^"]*")*)\n', 1) AS found FROM sheet_files)
+    FROM (SELECT file_id, regexp_extract_all(content || chr(10), '((?:[^"\n]|"[^"]*")*)\n', 1) AS found
+        FROM sheet_files)
 ),
 split AS (
     SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY line_no) - 1 AS record_no,

@@ -1,5 +1,6 @@
 WITH fields AS (
-    SELECT row_id, column_name, source_file, raw_value, coalesce(regexp_replace(raw_value, $padding, '', 'g'), '') AS text
+    SELECT row_id, column_name, source_file, raw_value,
+           coalesce(regexp_replace(raw_value, $padding, '', 'g'), '') AS text
     FROM sheet_rows UNPIVOT INCLUDE NULLS (raw_value FOR column_name IN (
         subject, sample, age, time_from_treatment_start, b_cell, cd8_t_cell, cd4_t_cell, nk_cell, monocyte))
 )

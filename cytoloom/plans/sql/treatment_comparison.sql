@@ -4,10 +4,12 @@ ranked AS (
            rank() OVER (PARTITION BY condition, population ORDER BY percentage) + (tied - 1) / 2 AS midrank,
            count(*) OVER (PARTITION BY condition, population) AS n
     FROM shares
-    WHERE sheet_position > 0 AND sample_type = 'PBMC' AND time_from_treatment_start > 0 AND condition || treatment IS NOT NULL
+    WHERE sheet_position > 0 AND sample_type = 'PBMC' AND time_from_treatment_start > 0
+        AND condition || treatment IS NOT NULL
 ),
 treatments AS (
-    SELECT condition, population, n, count(*) * (avg(midrank) - (n + 1) / 2) ** 2 AS spread, sum(tied * tied - 1) AS ties
+    SELECT condition, population, n, count(*) * (avg(midrank) - (n + 1) / 2) ** 2 AS spread,
+           sum(tied * tied - 1) AS ties
     FROM ranked GROUP BY condition, population, n, treatment
 ),
 tests AS (

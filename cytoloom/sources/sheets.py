@@ -6,11 +6,13 @@ sheet columns, and ``header_complete``. Record 0 is the header itself, which kee
 records in sight.
 """
 
+import re
 from collections.abc import Iterator, Sequence
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ from cytoloom.sources.workspace import checkpoint, lookup_table, new_folder, par
 # Larger files are split between tasks, at the price of a shuffle.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
+# Which files of a folder are sheets, and where their names give a number. The second form of each is the
+# layout that Spark's own writer produces.
+_SHEET_FILES = {"pathGlobFilter": "{*.csv,part-*.txt}", "recursiveFileLookup": True}
+_FILE_NUMBER = "^-?[0-9]+(?=[.]csv$)|(?<=^file_id=)-?[0-9]+(?=/)"
+
 # Possessive quantifiers keep the matching linear, and its stack flat, for fields of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -39,61 +46,63 @@ def parse_sheets(files: DataFrame) -> DataFrame:
 
 
 def read_sheets(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The records of one ``.csv`` file, or of those in a folder, with ``file_name`` and ``file_id``.
+    """The records of one ``.csv`` file, or of all those under a folder, with ``file_name`` and ``file_id``.
 
-    ``file_id`` is the number in a name like ``17.csv``, and null for other names.
+    ``file_name`` is relative to the folder. ``file_id`` is the number in a name like ``17.csv``, or else null.
     """
-    tasks = _tasks_for(spark, path)
-    name, is_large = F.col("_metadata.file_name"), F.col("_metadata.file_size") > whole_file_bytes
-    small = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv").where(~is_large)
-    records = parse_sheets(small.select(name, F.col("value").alias("content")).coalesce(tasks))
-
-    large = spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv").where(is_large)
+    tasks = _reading_tasks(spark, path)
+    depth = len(re.findall("[^/]+", SharedPath(spark, path).uri()))
+    relative = f"regexp_extract(_metadata.file_path, '^(?:[^/]+/+){{{depth}}}(.+)')"
+    name = f"coalesce(nullif({relative}, ''), _metadata.file_name) AS file_name"
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+
+    small = spark.read.text(path, wholetext=True, **_SHEET_FILES).where(~is_large)
+    records = parse_sheets(small.selectExpr(name, "value AS content").coalesce(tasks))
+    large = spark.read.text(path, lineSep="\n", **_SHEET_FILES).where(is_large)
     if not large.isEmpty():
-        lines = large.selectExpr(
-            "_metadata.file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line_id",
-            "value AS line",
-        )
-        records = records.unionByName(_parse_lines(checkpoint(lines)))
-    return records.withColumn("file_id", F.expr("try_cast(regexp_substr(file_name, '^-?[0-9]+(?=[.]csv$)') AS BIGINT)"))
+        position = ["_metadata.file_block_start AS block", "monotonically_increasing_id() AS line_id"]
+        records = records.unionByName(_parse_lines(checkpoint(large.selectExpr(name, *position, "value AS line"))))
+    return records.withColumn("file_id", F.regexp_substr("file_name", F.lit(_FILE_NUMBER)).try_cast("long"))
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and dates of the sheets at ``path``. No file is opened."""
-    tasks = _tasks_for(spark, path)
-    files = spark.read.load(path, format="binaryFile", pathGlobFilter="*.csv").drop("content").coalesce(tasks)
+    tasks = _reading_tasks(spark, path)
+    files = spark.read.load(path, format="binaryFile", **_SHEET_FILES).drop("content").coalesce(tasks)
     return files.selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
-def spool_sheets(files: DataFrame) -> str:
-    """Write each upload to ``<file_id>.csv`` in a new shared folder, and return the folder.
+def spool_sheets(files: DataFrame, folder: str | None = None) -> str:
+    """Write each upload to a file of its own in a new folder, and return the folder.
 
-    A file appears under its name only once it is whole, so a task can safely run twice. Spark does not
-    list files of zero bytes, so an empty upload is written as an empty line.
+    On a mounted file system, tasks write ``<file_id>.csv`` directly. Elsewhere only Spark has the means of
+    access, and its writer makes a subfolder per file, which is about ten times slower to write and to list.
     """
-    folder = new_folder(files.sparkSession, "sheets")
-    path = SharedPath(files.sparkSession, folder)
-    uri = path.uri().replace("s3a://", "s3://", 1)
+    folder = folder or new_folder(files.sparkSession, "sheets")
+    path, uploads = SharedPath(files.sparkSession, folder), files.select("file_id", "content")
+    address = urlsplit(path.uri())
+    if address.scheme != "file":
+        uploads.write.partitionBy("file_id").text(folder)
+        return folder
+
+    root = Path(unquote(address.path))
+    root.mkdir(parents=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
-        system.create_dir(root)
         for batch in batches:
             for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-                draft = f"{root}/.{uuid4().hex}"
-                with system.open_output_stream(draft) as stream:
-                    stream.write(content.as_buffer() or b"\n")
-                system.move(draft, f"{root}/{file_id}.csv")
+                # A file gets its name only once it is whole, so a task can safely run twice. Spark does not
+                # list files of zero bytes, so an empty upload becomes an empty line.
+                draft = root / f".{uuid4().hex}"
+                draft.write_bytes(content.as_buffer() or b"\n")
+                draft.replace(root / f"{file_id}.csv")
             yield batch.select(["file_id"])
 
-    files.select("file_id", "content").mapInArrow(write, "file_id bigint").count()
-    (path / "_SUCCESS").write_text("")
+    uploads.mapInArrow(write, "file_id bigint").count()
     return folder
 
 
-def _tasks_for(spark: SparkSession, path: str) -> int:
+def _reading_tasks(spark: SparkSession, path: str) -> int:
     """A task count that fits the sheets' true size. Left to itself, Spark takes every file for 4 MB or more."""
     sheets = SharedPath(spark, path)
     if not sheets.exists():
@@ -129,8 +138,8 @@ def _parse_lines(lines: DataFrame) -> DataFrame:
     """Records from the lines of files that were read in blocks. Only multi-line records are regrouped."""
     numbered = checkpoint(_number_lines(lines))
     is_whole = F.expr("NOT continues AND quotes % 2 = 0")
-    pieces = numbered.where(~is_whole).groupBy("file_name", "record_no")
-    joined = pieces.agg(F.expr(r"array_join(sort_array(collect_list(struct(block, line_id, line))).line, '\n') AS line"))
+    in_order = F.expr(r"array_join(sort_array(collect_list(struct(block, line_id, line))).line, '\n') AS line")
+    joined = numbered.where(~is_whole).groupBy("file_name", "record_no").agg(in_order)
     records = (
         numbered.where(is_whole)
         .select(joined.columns)

@@ -15,7 +15,6 @@ from typing import Any, Literal
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cytoloom.operators.dedupe import last_per_key

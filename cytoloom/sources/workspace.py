@@ -71,6 +71,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in running]
 
 
+def tasks_for(spark: SparkSession, n_groups: int) -> int:
+    """A partition count for slow work on hashed groups: enough to keep them apart, without many idle tasks."""
+    return min(parallelism(spark), 2 * max(n_groups, 1))
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that the session is set up to spread a shuffle over."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -60,4 +60,5 @@ def stream_upsert_recounts_job(spark: SparkSession, data_dir: str, output: str |
 
 def stream_sample_completion_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Assemble streamed readings into samples, and tell when each was complete or what it lacks."""
-    return backfill(Store(spark, output), data_dir, "count_readings", sample_completion_writer).read("sample_completion")
+    store = backfill(Store(spark, output), data_dir, "count_readings", sample_completion_writer)
+    return store.read("sample_completion")

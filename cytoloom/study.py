@@ -109,5 +109,5 @@ def pool_shares(shares: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def pool_panels(measured: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`pool_shares` for rows with :func:`panels` columns: one row per ``keys``, a percentage per column."""
-    pooled = [percentage(F.sum(name), F.expr(f"sum(nvl2({name}, total_count, null))")).alias(name) for name in POPULATIONS]
-    return measured.groupBy(*keys).agg(*pooled)
+    totals = {name: F.expr(f"sum(nvl2({name}, total_count, null))") for name in POPULATIONS}
+    return measured.groupBy(*keys).agg(*[percentage(F.sum(name), totals[name]).alias(name) for name in POPULATIONS])

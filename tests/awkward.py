@@ -7,9 +7,10 @@ from datetime import UTC, datetime, timedelta
 
 from cytoloom.schema import POPULATIONS, SHEET_COLUMNS, TIME
 
-ODD_IDS = ["", " ", " u1", "U1", "é", 'a,"b"', "#1", "two\nlines", "\\", "NULL", "\U0001f9ea", "￮"]
-ODD_INTEGERS = [" 7 ", "+7", "007", "-1", " 7　", "\x1c7\x1f", "7\t", "-0"]
-NON_INTEGERS = ["1.0", "1e3", "NA", "1_000", "٧", "1 2", "-", "+-7", "\x017", "7\x7f", "​7", "9" * 20, "7L", "7."]
+ODD_IDS = ["", " ", " u1", "U1", "é", 'a,"b"', "#1", "two\nlines", "\\", "NULL", "\U0001f9ea", "\uffee"]
+ODD_INTEGERS = [" 7 ", "+7", "007", "-1", "\u20037\u3000", "\x1c7\x1f", "7\t", "-0"]
+NON_INTEGERS = ["1.0", "1e3", "NA", "1_000", "\u0667", "1 2", "-", "+-7"]
+NON_INTEGERS += ["\x017", "7\x7f", "\u200b7", "9" * 20, "7L", "7."]
 BLANKS = [None, "", " ", "\xa0\t"]
 START = datetime(2024, 1, 30, 22, tzinfo=UTC)
 
@@ -85,7 +86,10 @@ def _record(draw: random.Random, sample: str | None, fault_rate: float) -> dict:
     typed = {**_attributes(draw), **_visit(draw), **{name: draw.randint(low, high) for name in POPULATIONS}}
     if typed["sample_type"] == "tumor":
         typed |= dict.fromkeys(POPULATIONS, 0)
-    record = {name: draw.choice(BLANKS) if value is None else _mostly(draw, "", " ", "\xa0") + str(value) for name, value in typed.items()}
+    record = {
+        name: draw.choice(BLANKS) if value is None else _mostly(draw, "", " ", "\xa0") + str(value)
+        for name, value in typed.items()
+    }
     record |= {"subject": _mostly(draw, f"u{draw.randrange(100, 260)}", *["u7"] * 40, *ODD_IDS), "sample": sample}
     if draw.random() < 0.2:
         record[draw.choice(POPULATIONS)] = draw.choice(ODD_INTEGERS)
@@ -97,7 +101,8 @@ def _record(draw: random.Random, sample: str | None, fault_rate: float) -> dict:
 def _sheet_rows(draw: random.Random) -> list[dict]:
     rows = []
     for row_id in draw.sample(range(-50, 5000), 900):
-        sample = _mostly(draw, f"n{draw.randrange(1500)}", f"s{draw.randrange(700)}", "", "n3", draw.choice([None, *ODD_IDS]))
+        new, stored = f"n{draw.randrange(1500)}", f"s{draw.randrange(700)}"
+        sample = _mostly(draw, new, stored, "", "n3", draw.choice([None, *ODD_IDS]))
         record = draw.choice(rows) if rows and draw.random() < 0.05 else _record(draw, sample, fault_rate=0.2)
         exported_at = _mostly(draw, START + timedelta(hours=draw.randrange(100)), START + timedelta(days=70), None)
         rows.append({**record, "row_id": row_id, "source_file": f"run-{row_id % 7}.csv", "exported_at": exported_at})
@@ -109,8 +114,8 @@ def _sheet_files(draw: random.Random) -> list[dict]:
     for _ in range(30):
         header = draw.sample([*SHEET_COLUMNS, "notes"], 16)[draw.random() < 0.15 :]
         text = io.StringIO()
-        style = {"lineterminator": draw.choice(["\n", "\r\n"]), "quoting": draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])}
-        writer = csv.writer(text, **style)
+        line_end, quoting = draw.choice(["\n", "\r\n"]), draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        writer = csv.writer(text, lineterminator=line_end, quoting=quoting)
         doubled = ["age"] * (draw.random() < 0.2)
         writer.writerow(doubled + header)
         for _ in range(draw.randrange(1, 15)):
@@ -120,7 +125,7 @@ def _sheet_files(draw: random.Random) -> list[dict]:
             text.write(_mostly(draw, "", "\n", "\r\n"))
         contents.append(_mostly(draw, text.getvalue(), text.getvalue().rstrip("\r\n")))
     contents.append(contents[-1])
-    return [{"file_id": 3 * number - 7, "file_name": "upload.csv", "content": text} for number, text in enumerate(contents)]
+    return [{"file_id": 3 * n - 7, "file_name": "upload.csv", "content": text} for n, text in enumerate(contents)]
 
 
 def _readings(draw: random.Random) -> list[dict]:

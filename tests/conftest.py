@@ -1,5 +1,4 @@
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -48,21 +47,3 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each of the two data folders that have rows."""
     return request.getfixturevalue(request.param)
-
-
-@pytest.fixture
-def settings(spark):
-    """A context manager that changes session settings for a while."""
-
-    @contextmanager
-    def changed(values: dict[str, str]):
-        before = {name: spark.conf.get(name) for name in values}
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
-
-    return changed

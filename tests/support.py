@@ -16,9 +16,7 @@ from cytoloom.study import Study
 
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
 
-SOUND_RECORD = dict(
-    zip(SHEET_COLUMNS, ["prj1", "u1", "melanoma", "50", "M", "miraclib", "yes", "s1", "PBMC", "0", "1", "2", "3", "4", "5"])
-)
+SOUND_RECORD = dict(zip(SHEET_COLUMNS, "prj1,u1,melanoma,50,M,miraclib,yes,s1,PBMC,0,1,2,3,4,5".split(",")))
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
@@ -44,7 +42,7 @@ def sheet_row(row_id: int, **fields) -> dict:
 
 
 def store_rows(samples: list[dict]) -> dict[str, list[dict]]:
-    """The three tables for samples given as ``subject``, ``counts`` and any attributes that differ from the cohort's."""
+    """The three tables for samples given as ``subject``, ``counts`` and any unusual attributes."""
     tables = {name: [] for name in STORE_TABLES}
     subjects = {}
     for number, given in enumerate(samples):
@@ -54,7 +52,7 @@ def store_rows(samples: list[dict]) -> dict[str, list[dict]]:
         tables["samples"].append(row)
         for population, count in zip(POPULATIONS, row["counts"]):
             if count is not None:
-                tables["cell_counts"].append({"sample_id": row["sample"], "population": population, "count": int(count)})
+                tables["cell_counts"].append({**row, "population": population, "count": int(count)})
     return tables | {"subjects": list(subjects.values())}
 
 
@@ -94,7 +92,8 @@ def select(data_dir: str, sql: str) -> pd.DataFrame:
 def complete_samples(data_dir: str) -> pd.DataFrame:
     """The stored samples whose five counts form a composition, indexed by id, with any stored subject."""
     counts = ", ".join(f"max(count) FILTER (population = '{name}') AS {name}" for name in POPULATIONS)
-    sql = f"""SELECT samples.*, subjects.* EXCLUDE (subject_id), subjects.subject_id IS NOT NULL AS has_subject, {counts}
+    sql = f"""SELECT samples.*, subjects.* EXCLUDE (subject_id), subjects.subject_id IS NOT NULL AS has_subject,
+                     {counts}
               FROM samples JOIN cell_counts USING (sample_id) LEFT JOIN subjects USING (subject_id) GROUP BY ALL"""
     samples = run_sql(data_dir, sql).to_pandas().set_index("sample_id").sort_index()
     five = samples[list(POPULATIONS)]

@@ -33,8 +33,9 @@ def test_a_subjects_own_response_does_not_move_its_probability(spark, awkward_di
     study = Study.read(spark, awkward_dir)
     before = to_pandas(classifiers.response_classifier(study, Store(spark)), "subject")
     chosen = before.index[before["response"] == "yes"][0]
-    flipped = study.subjects.withColumn("response", F.when(F.col("subject_id") == chosen, "no").otherwise(F.col("response")))
-    after = to_pandas(classifiers.response_classifier(Study(flipped, study.samples, study.cell_counts), Store(spark)), "subject")
+    response = F.when(F.col("subject_id") == chosen, "no").otherwise(F.col("response"))
+    flipped = Study(study.subjects.withColumn("response", response), study.samples, study.cell_counts)
+    after = to_pandas(classifiers.response_classifier(flipped, Store(spark)), "subject")
 
     moved = before["probability"] != after["probability"]
     assert before["probability"].notna().all()
@@ -61,7 +62,8 @@ def test_sample_type_model_beats_the_commonest_type_and_is_calibrated(spark, tri
 
 def test_a_subjects_own_tubes_do_not_move_its_predicted_types(spark, awkward_dir):
     study = Study.read(spark, awkward_dir)
-    relabelled = study.samples.withColumn("sample_type", F.expr("if(subject_id = 'u7' AND sample_type = 'PBMC', 'marrow', sample_type)"))
+    label = F.expr("if(subject_id = 'u7' AND sample_type = 'PBMC', 'marrow', sample_type)")
+    relabelled = study.samples.withColumn("sample_type", label)
     before, after = (
         to_pandas(classifiers.sample_type_classifier(samples, study.cell_counts, Store(spark)), "sample")["confidence"]
         for samples in (study.samples, relabelled)

@@ -7,6 +7,7 @@ import pytest
 
 from cytoloom.operators import components
 from cytoloom.plans.laboratory import linked_subjects_job
+from cytoloom.session import changed_settings
 from tests.support import run_sql
 
 
@@ -37,7 +38,7 @@ def test_linked_subjects_follow_chains_of_shared_samples(spark, data_dir):
 
 
 @pytest.mark.parametrize("shuffled", [False, True])
-def test_long_chains_and_hubs_over_many_tasks_take_few_passes(spark, settings, monkeypatch, shuffled):
+def test_long_chains_and_hubs_over_many_tasks_take_few_passes(spark, monkeypatch, shuffled):
     draw = random.Random(0)
     chain = draw.sample(range(3000), 3000) if shuffled else list(range(3000))
     edges = [*zip(chain, chain[1:]), *((9000, spoke) for spoke in range(5000, 7000)), (1, 1), (-5, -5)]
@@ -45,7 +46,7 @@ def test_long_chains_and_hubs_over_many_tasks_take_few_passes(spark, settings, m
     passes, large_star = [], components._large_star
     monkeypatch.setattr(components, "_large_star", lambda links: passes.append(1) or large_star(links))
 
-    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = components.connected_components(spark.createDataFrame(edges, "a int, b int")).collect()
     assert sorted(map(tuple, found)) == sorted(plain_roots(edges).items())
     assert 1 < len(passes) <= 12

@@ -9,6 +9,7 @@ from cytoloom.functions.arrays import from_matrix
 from cytoloom.models.imputation import fit_visit_model
 from cytoloom.plans import courses
 from cytoloom.schema import POPULATIONS, TIME
+from cytoloom.session import changed_settings
 from tests.support import assert_same_rows, complete_samples, make_study, share_of_pairs_won, to_pandas
 
 
@@ -35,14 +36,14 @@ def test_planted_classes_are_found_despite_irregular_visits_and_different_levels
         np.testing.assert_allclose(np.log(found), early_change[kind], atol=0.06)
 
 
-def test_every_subject_with_two_days_gets_a_class_repeatably(spark, data_dir, settings):
+def test_every_subject_with_two_days_gets_a_class_repeatably(spark, data_dir):
     found = courses.trajectory_classes_job(spark, data_dir)
     samples = complete_samples(data_dir).query(f"condition == 'melanoma' and sample_type == 'PBMC' and {TIME} >= 0")
     days = samples[samples["treatment"] == "miraclib"].groupby("subject_id")[TIME].nunique()
     members = to_pandas(found, "subject")
     assert list(members.index) == list(days.index[days > 1])
     assert members["class_no"].between(1, 3).all() and members["probability"].between(1 / 3, 1).all()
-    with settings({"spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert_same_rows(courses.trajectory_classes_job(spark, data_dir), found)
 
 
@@ -70,13 +71,18 @@ def test_imputation_undoes_a_difference_that_only_dropout_made(spark, tmp_path):
     counts = counts_at(logs)
     stays = np.where(random.random(n) < np.where(responds, 0.3, 0.85), 2, len(days))
     samples = [
-        {"subject": f"u{unit}", "response": "yes" if responds[unit] else "no", TIME: int(days[visit]) + unit % 3, "counts": counts[unit, visit]}
+        {
+            "subject": f"u{unit}",
+            "response": "yes" if responds[unit] else "no",
+            TIME: int(days[visit]) + unit % 3,
+            "counts": counts[unit, visit],
+        }
         for unit in range(n)
         for visit in range(stays[unit])
     ]
     found = to_pandas(courses.impute_missed_visits(make_study(spark, tmp_path, samples)), ["scenario", "population"])
     full = (counts / counts.sum(axis=2, keepdims=True)).mean(axis=1)
-    truth = pd.Series({name: share_of_pairs_won(full[responds, at], full[~responds, at]) for at, name in enumerate(POPULATIONS)})
+    truth = pd.Series([share_of_pairs_won(shares[responds], shares[~responds]) for shares in full.T], POPULATIONS)
 
     auc = found["auc"]
     assert auc["observed", "b_cell"] > truth["b_cell"] + 0.15
@@ -87,9 +93,9 @@ def test_imputation_undoes_a_difference_that_only_dropout_made(spark, tmp_path):
     assert (found[["n_responders", "n_non_responders"]] == n / 2).all(axis=None)
 
 
-def test_imputation_is_repeatable_on_awkward_tables(spark, awkward_dir, settings):
+def test_imputation_is_repeatable_on_awkward_tables(spark, awkward_dir):
     found = courses.impute_missed_visits_job(spark, awkward_dir)
     rows = to_pandas(found)
     assert len(rows) == 15 and rows["auc"].between(rows["ci_low"], rows["ci_high"]).all()
-    with settings({"spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert_same_rows(courses.impute_missed_visits_job(spark, awkward_dir), found)

@@ -1,6 +1,5 @@
 """Loads, appends and recounts: what they keep, what they refuse, and what a stop leaves behind."""
 
-from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -33,7 +32,8 @@ def test_every_row_is_either_loaded_or_quarantined(spark, awkward_dir):
     rows, store = read_table(spark, awkward_dir, "sheet_rows"), Store(spark)
     counts = loading.load_store(store, rows)
     assert counts == {name: store.read(name).count() for name in STORE_TABLES}
-    assert_same_rows(store.read("loaded_rows").select("row_id").union(store.read("quarantine").select("row_id")), rows.select("row_id"))
+    loaded, quarantined = (store.read(name).select("row_id") for name in ("loaded_rows", "quarantine"))
+    assert_same_rows(loaded.union(quarantined), rows.select("row_id"))
     faulty = {row["row_id"] for row in sheet_field_faults(rows).collect()}
     assert {row_id for row_id, reason in reasons(store).items() if reason == "invalid"} == faulty
 
@@ -96,9 +96,10 @@ def test_constraint_violations_are_counted_per_table_and_rule(spark):
     def count(sample_id, population="b_cell", count=1):
         return {"sample_id": sample_id, "population": population, "count": count}
 
+    owners = {"s1": "u1", "s2": "u2", "s3": None}
     tables = {
         "subjects": [{"subject_id": "u1"}, {"subject_id": "u1"}],
-        "samples": [{"sample_id": name, "subject_id": owner} for name, owner in [("s1", "u1"), ("s2", "u2"), ("s3", None)]],
+        "samples": [{"sample_id": name, "subject_id": owner} for name, owner in owners.items()],
         "cell_counts": [count("s1"), count("s1"), count("s1", "nk_cell", None), *[count("s9", "rare")] * 3],
     }
     found = loading.constraint_violations({name: frame(spark, name, rows) for name, rows in tables.items()})
@@ -114,7 +115,8 @@ def test_constraint_violations_are_counted_per_table_and_rule(spark):
 
 def test_naming_the_usual_values_does_not_change_the_repeated_keys(spark, awkward_dir):
     readings = read_table(spark, awkward_dir, "count_readings")
-    assert_same_rows(repeated_keys(readings, recounts.PAIR, ["b_cell", "nk_cell"]), repeated_keys(readings, recounts.PAIR))
+    plain = repeated_keys(readings, recounts.PAIR)
+    assert_same_rows(repeated_keys(readings, recounts.PAIR, usual=["b_cell", "nk_cell"]), plain)
 
 
 def test_recounts_are_atomic_repeatable_and_never_go_back_in_time(spark):
@@ -127,7 +129,12 @@ def test_recounts_are_atomic_repeatable_and_never_go_back_in_time(spark):
 
     store, monday, tuesday = Store(spark), datetime(2025, 3, 3, tzinfo=UTC), datetime(2025, 3, 4, tzinfo=UTC)
     loading.load_store(store, rows_of(spark, sheet_row(1)))
-    first = [(1, "s1", "b_cell", 70, tuesday), (2, "s1", "rare", 9, None), (3, "s9", "b_cell", 1, monday), (4, "s1", None, 1, monday)]
+    first = [
+        (1, "s1", "b_cell", 70, tuesday),
+        (2, "s1", "rare", 9, None),
+        (3, "s9", "b_cell", 1, monday),
+        (4, "s1", None, 1, monday),
+    ]
     with pytest.raises(InterruptedError):
         apply(StoppingStore(spark, store.path, at="rejected_readings"), *first)
     assert store.read("cell_counts").groupBy().sum("count").first()[0] == 15
@@ -135,11 +142,13 @@ def test_recounts_are_atomic_repeatable_and_never_go_back_in_time(spark):
     expected = {"b_cell": 70, "cd8_t_cell": 2, "cd4_t_cell": 3, "nk_cell": 4, "monocyte": 5, "rare": 9}
     assert apply(store, *first, *first) == apply(store, *first) == expected
     assert apply(store, (5, "s1", "b_cell", 60, monday), (0, "s1", "rare", 8, monday)) == expected | {"rare": 8}
-    assert Counter(row["reason"] for row in store.read("rejected_readings").collect()) == {"unknown_sample": 1, "null_population": 1}
+    rejected = store.read("rejected_readings").select("reading_id", "reason").collect()
+    assert sorted(rejected) == [(3, "unknown_sample"), (4, "null_population")]
 
 
 def test_a_refreshed_frequency_table_equals_a_full_recomputation(spark, awkward_dir, tmp_path):
     recounts.refresh_frequencies_job(spark, awkward_dir, str(tmp_path))
     study = Study.read(spark, awkward_dir)
     counts = recounts.upsert_recounts_job(spark, awkward_dir).select(study.cell_counts.columns)
-    assert_same_rows(Store(spark, tmp_path).read("cell_frequencies"), frequency_table(Study(study.subjects, study.samples, counts)))
+    recomputed = frequency_table(Study(study.subjects, study.samples, counts))
+    assert_same_rows(Store(spark, tmp_path).read("cell_frequencies"), recomputed)

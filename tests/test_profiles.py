@@ -1,12 +1,12 @@
 """Neighbours, clusters, components and anomaly scores against brute force."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from cytoloom.operators.neighbors import nearest_neighbors
 from cytoloom.plans import profiles
 from cytoloom.schema import POPULATIONS, TIME
+from cytoloom.session import changed_settings
 from cytoloom.sources.store import Store
 from tests.support import complete_samples, make_study, profiles_of, to_pandas
 
@@ -31,7 +31,8 @@ def test_similar_samples_are_the_true_nearest(spark, data_dir):
 @pytest.mark.parametrize("n_ordinary", [700, 3, 0])
 def test_neighbors_stay_exact_with_a_dense_owner_and_a_pile_of_copies(spark, n_ordinary):
     random = np.random.default_rng(0)
-    positions = np.vstack([random.normal(0, 0.01, (700, 3)), random.normal(0, 5, (n_ordinary, 3)).round(), np.ones((n_ordinary, 3))])
+    dense, spread = random.normal(0, 0.01, (700, 3)), random.normal(0, 5, (n_ordinary, 3)).round()
+    positions = np.vstack([dense, spread, np.ones((n_ordinary, 3))])
     owners = ["control"] * 700 + [f"u{n // 9}" for n in range(2 * n_ordinary)]
     ids = [f"p{n:05d}" for n in range(len(owners))]
     points = spark.createDataFrame(
@@ -45,7 +46,8 @@ def plain_kmeans_cost(points: np.ndarray, random: np.random.Generator) -> float:
     centres = random.choice(np.unique(points, axis=0), 4, replace=False)
     for _ in range(60):
         apart = ((points[:, None] - centres) ** 2).sum(axis=2)
-        centres = np.array([points[apart.argmin(axis=1) == cluster].mean(axis=0) for cluster in np.unique(apart.argmin(axis=1))])
+        nearest = apart.argmin(axis=1)
+        centres = np.array([points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
     return apart.min(axis=1).sum()
 
 
@@ -66,9 +68,9 @@ def test_clusters_are_settled_and_near_the_best(spark, data_dir, tmp_path):
     np.testing.assert_allclose(written[list(POPULATIONS)], means)
 
 
-def test_clusters_do_not_depend_on_partitioning(spark, trial_dir, settings):
+def test_clusters_do_not_depend_on_partitioning(spark, trial_dir):
     first = to_pandas(profiles.profile_clusters_job(spark, trial_dir), "sample")
-    with settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert first.equals(to_pandas(profiles.profile_clusters_job(spark, trial_dir), "sample"))
 
 
@@ -116,7 +118,7 @@ def test_anomaly_scores_match_the_inverse_covariance(spark, data_dir):
 def test_anomaly_scores_are_null_for_a_singular_covariance(spark, tmp_path):
     panels = np.random.default_rng(0).integers(1, 900, (30, 5))
     kinds = {"sound": panels, "twins": panels[:, [0, 0, 2, 3, 4]], "constant": panels[[0] * 30], "few": panels[:29]}
-    samples = [{"subject": "a", "sample_type": kind, "counts": counts} for kind, rows in kinds.items() for counts in rows]
+    samples = [{"subject": "a", "sample_type": kind, "counts": counts} for kind in kinds for counts in kinds[kind]]
     study = make_study(spark, tmp_path, samples)
     by_type = to_pandas(profiles.profile_anomalies(study.samples, study.cell_counts)).groupby("sample_type")
     assert by_type["unusual"].count().to_dict() == {"sound": 30, "twins": 0, "constant": 0}

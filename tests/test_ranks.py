@@ -44,7 +44,7 @@ BOX_CASES = [
 def lopsided() -> pd.DataFrame:
     """One group holds most rows. A third of the values are zero, many are null, and many differ only slightly."""
     random, n = np.random.default_rng(0), 30_000
-    kinds = [np.zeros(n), -np.zeros(n), np.full(n, np.nan), 20 + random.normal(0, 1e-12, n), random.normal(0, 50, n).round()]
+    kinds = [0.0, -0.0, np.nan, 20 + random.normal(0, 1e-12, n), random.normal(0, 50, n).round()]
     return pd.DataFrame(
         {
             "name": random.choice(["big", "small", None], n, p=[0.9, 0.001, 0.099]),
@@ -55,7 +55,8 @@ def lopsided() -> pd.DataFrame:
 
 
 def test_rank_counts_match_a_plain_sort(spark, lopsided):
-    found = to_pandas(rank_counts(spark.createDataFrame(pa.table(lopsided)), ["name"], "value", {"marked": F.col("marked")}))
+    rows = spark.createDataFrame(pa.table(lopsided))
+    found = to_pandas(rank_counts(rows, ["name"], "value", {"marked": F.col("marked")}))
     assert len(found) == len(lopsided)
     for _, group in found.dropna(subset="value").groupby("name", dropna=False):
         counted = np.sort(group.loc[group["marked"], "value"])
@@ -71,7 +72,8 @@ def test_no_lane_is_large_whatever_the_values(spark, lopsided):
 
 def test_quantiles_equal_numpy_to_the_last_bit(spark, lopsided):
     levels = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "odd": 0.937, "highest": 1.0}
-    found = to_pandas(quantiles(spark.createDataFrame(pa.table(lopsided)), ["name"], "value", levels)).fillna("none").set_index("name")
+    rows = spark.createDataFrame(pa.table(lopsided))
+    found = to_pandas(quantiles(rows, ["name"], "value", levels)).fillna("none").set_index("name")
     for name, values in lopsided.fillna({"name": "none"}).groupby("name")["value"]:
         assert list(found.loc[name]) == [values.isna().any(), *np.nanquantile(values, list(levels.values()))]
 
@@ -135,7 +137,8 @@ def test_q_values_match_the_definition(spark):
 def test_trailing_windows_are_seamless_across_stretches(spark):
     random = np.random.default_rng(2)
     names = random.permutation(["long"] * 1000 + ["exact"] * 300 + ["just enough"] * 4 + ["short"] * 3)
-    series = pd.DataFrame({"name": names, "step": np.arange(len(names)) ** 2, "value": random.integers(1000, size=len(names))})
+    steps, values = np.arange(len(names)) ** 2, random.integers(1000, size=len(names))
+    series = pd.DataFrame({"name": names, "step": steps, "value": values})
     found = over_previous_rows(spark.createDataFrame(series), ["name"], "step", 3, {"before": F.sum("value")})
-    expected = series.set_index("step").groupby("name")["value"].transform(lambda values: values.rolling(3).sum().shift())
+    expected = series.set_index("step").groupby("name")["value"].transform(lambda run: run.rolling(3).sum().shift())
     assert to_pandas(found, "step")["before"].to_dict() == expected.dropna().to_dict()

@@ -25,8 +25,10 @@ def test_odds_ratios_match_reweighted_least_squares(spark, data_dir):
     found = to_pandas(regressions.response_odds_ratios_job(spark, data_dir), "population")
     subjects = select(
         data_dir,
-        """SELECT population, subject, response = 'yes' AS y, age, sex = 'M' AS male, sum(count) / sum(total_count) * 100 AS value
-           FROM arm_shares WHERE time_from_treatment_start = 0 AND sex IN ('F', 'M') AND age BETWEEN 18 AND 120 GROUP BY ALL""",
+        """SELECT population, subject, response = 'yes' AS y, age, sex = 'M' AS male,
+                  sum(count) / sum(total_count) * 100 AS value
+           FROM arm_shares WHERE time_from_treatment_start = 0 AND sex IN ('F', 'M') AND age BETWEEN 18 AND 120
+           GROUP BY ALL""",
     )
     for population, group in subjects.groupby("population"):
         design, weights = group.assign(one=1)[["one", "value", "age", "male"]].to_numpy(float), np.zeros(4)
@@ -66,11 +68,12 @@ def test_odds_ratios_are_null_without_a_unique_finite_maximum(spark, tmp_path, s
 
 
 def test_newton_backs_off_when_it_overshoots():
+    def hyperbola(at: np.ndarray) -> Fit:
+        height = math.hypot(1, at[0] - 3)
+        return Fit(at, -height, (3 - at) / height, np.eye(1) / height**3)
+
     def evaluate(trials):
-        return {
-            name: Fit(at, -math.hypot(1, at[0] - 3), -(at - 3) / math.hypot(1, at[0] - 3), np.eye(1) / math.hypot(1, at[0] - 3) ** 3)
-            for name, at in trials.items()
-        }
+        return {name: hyperbola(at) for name, at in trials.items()}
 
     fits = maximize(evaluate, {"far": np.array([-20.0]), "near": np.array([3.1])}, tolerance=1e-10)
     assert [fit.parameters[0] for fit in fits.values()] == pytest.approx([3, 3])
@@ -100,7 +103,7 @@ def test_random_intercept_fit_maximizes_the_dense_likelihood(spark, data_dir):
 
 def test_random_intercept_needs_variation_within_a_subject(spark, tmp_path):
     visits = [("a", "yes", 10), ("a", "yes", 30), ("b", "yes", 11), ("b", "yes", 29), ("c", "no", 20)]
-    samples = [{"subject": name, "response": response, "counts": [n, 40 - n, 20, 20, 20]} for name, response, n in visits]
+    samples = [{"subject": name, "response": arm, "counts": [n, 40 - n, 20, 20, 20]} for name, arm, n in visits]
     found = to_pandas(regressions.repeated_measures_model(make_study(spark, tmp_path, samples)), "population")
     assert found["subject_variance"].to_dict() == {"b_cell": 0, "cd8_t_cell": 0}
     assert list(found["residual_variance"]) == pytest.approx([(2 * 100 + 2 * 81) / 5] * 2)
@@ -123,7 +126,8 @@ def test_dirichlet_multinomial_fit_maximizes_the_likelihood(spark, data_dir):
         rows = found.loc[response].loc[list(POPULATIONS)]
         assert (rows["n_samples"] == len(counts)).all()
         assert list(rows["expected_pct"]) == pytest.approx(list(100 * rows["alpha"] / rows["alpha"].sum()))
-        assert_is_a_maximum(dirichlet_multinomial_likelihood(counts.to_numpy(float)), np.log(rows["alpha"].to_numpy()), 2e-5)
+        likelihood = dirichlet_multinomial_likelihood(counts.to_numpy(float))
+        assert_is_a_maximum(likelihood, np.log(rows["alpha"].to_numpy()), 2e-5)
 
 
 @pytest.mark.parametrize("precision", [0.3, 40.0, 2e5])
@@ -154,7 +158,8 @@ def dense_batch_offsets(group: pd.DataFrame) -> pd.Series:
     batches, levels = pd.get_dummies(group["batch"]), pd.get_dummies(group["level"])
     design = np.hstack([batches, levels]).astype(float)
     penalty = np.diag([10.0] * batches.shape[1] + [0.0] * levels.shape[1])
-    return pd.Series(np.linalg.solve(design.T @ design + penalty, design.T @ group["value"])[: batches.shape[1]], batches.columns)
+    solution = np.linalg.solve(design.T @ design + penalty, design.T @ group["value"])
+    return pd.Series(solution[: batches.shape[1]], batches.columns)
 
 
 def test_batch_effects_match_the_normal_equations(spark, data_dir):

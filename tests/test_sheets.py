@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from cytoloom.schema import SHEET_COLUMNS
+from cytoloom.session import changed_settings
 from cytoloom.sources.sheets import fingerprint, parse_sheets, read_sheets, spool_sheets
 from tests.awkward import awkward_tables
 from tests.support import frame
@@ -43,20 +44,23 @@ def long_fields():
 
 
 def test_contents_parse_as_python_parses_them(spark):
-    uploads = [*UPLOADS, {"file_id": 2000, "file_name": "inch.csv", "content": 'sample,condition\ns1,5" tube\ns2,7" tube\n'}]
+    stray_quotes = 'sample,condition\ns1,5" tube\ns2,7" tube\n'
+    uploads = [*UPLOADS, {"file_id": 2000, "file_name": "inch.csv", "content": stray_quotes}]
     assert records_of(parse_sheets(frame(spark, "sheet_files", uploads))) == python_records(uploads)
 
 
-def test_a_spooled_folder_holds_every_upload_and_reads_back_the_same(spark):
-    folder = spool_sheets(frame(spark, "sheet_files", UPLOADS))
+@pytest.mark.parametrize("root", ["{folder}", "file:{folder}", "viewfs://tests/shared"])
+def test_a_spooled_folder_holds_every_upload_and_reads_back_the_same(spark, tmp_path, root):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./shared", tmp_path.as_uri())
+    folder = spool_sheets(frame(spark, "sheet_files", UPLOADS), root.format(folder=tmp_path) + "/50% é")
     sheets = read_sheets(spark, folder)
     assert records_of(sheets) == python_records(UPLOADS)
-    assert sheets.where("record_no = 0").count() == len(list(Path(folder).glob("*.csv"))) == len(UPLOADS)
+    assert sheets.where("record_no = 0").count() == len(UPLOADS)
 
 
-def test_large_files_are_split_between_tasks_without_changing_a_record(spark, settings):
+def test_large_files_are_split_between_tasks_without_changing_a_record(spark):
     folder = spool_sheets(frame(spark, "sheet_files", UPLOADS))
-    with settings({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"}):
         assert records_of(read_sheets(spark, folder, whole_file_bytes=20)) == python_records(UPLOADS)
 
 
@@ -66,10 +70,17 @@ def test_a_stray_quote_in_a_split_file_is_an_error(spark, tmp_path):
         read_sheets(spark, str(tmp_path), whole_file_bytes=1)
 
 
-def test_a_single_file_of_any_name_can_be_read(spark, tmp_path):
-    (tmp_path / "counts.csv").write_text("subject,sample\nu1,s1\n")
-    (row,) = read_sheets(spark, str(tmp_path / "counts.csv")).where("record_no > 0").collect()
-    assert (row["file_name"], row["file_id"], row["sample"], row["header_complete"]) == ("counts.csv", None, "s1", False)
+def test_files_are_named_relative_to_the_path_that_is_read(spark, tmp_path):
+    for site in ("7", "north"):
+        (tmp_path / site).mkdir()
+        (tmp_path / site / "counts.csv").write_text("subject,sample\nu1,s1\n")
+    (tmp_path / "notes.txt").write_text("not a sheet")
+
+    def names(path: Path) -> list[tuple]:
+        return sorted(map(tuple, read_sheets(spark, str(path)).select("file_name", "file_id").distinct().collect()))
+
+    assert names(tmp_path) == [("7/counts.csv", None), ("north/counts.csv", None)]
+    assert names(tmp_path / "north/counts.csv") == [("counts.csv", None)]
 
 
 def test_a_missing_path_is_a_clear_error(spark, tmp_path):

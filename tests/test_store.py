@@ -30,7 +30,8 @@ def test_replace_append_upsert_and_compact(spark, tmp_path, table):
     store.publish(numbers=table(z=0))
     store.publish(numbers=table(a=1, b=2))
     opened_early = store.read("numbers")
-    for mode, rows in [("append", table(c=3)), *(("upsert", table(a=n, d=n)) for n in range(12, 3, -1)), ("upsert", table(c=0))]:
+    upserts = [("upsert", table(a=n, d=n)) for n in range(12, 3, -1)]
+    for mode, rows in [("append", table(c=3)), *upserts, ("upsert", table(c=0))]:
         with store.change() as change:
             change.write({"numbers": rows}, mode, ["key"])
 
@@ -52,8 +53,9 @@ def test_the_later_of_two_upserts_in_one_change_wins(spark, tmp_path, table):
 def test_a_failed_write_commits_none_of_the_tables(spark, tmp_path, table):
     store = Store(spark, tmp_path)
     store.publish(first=table(a=1))
+    failing = table(a=2).withColumn("value", F.raise_error("disk on fire").cast("int"))
     with pytest.raises(Exception, match="disk on fire"):
-        store.publish(first=table(a=2), second=table(a=2).withColumn("value", F.raise_error("disk on fire").cast("int")))
+        store.publish(first=table(a=2), second=failing)
     assert contents(store, "first") == [("a", 1)] and not store.snapshot().has("second")
 
 
@@ -71,7 +73,8 @@ def test_a_missing_store_is_a_clear_error(spark, tmp_path):
 
 
 def test_exports_read_back_exactly(spark):
-    every_short_text = ("".join(text) for length in range(4) for text in product(' ,"\r\n\t\\#\x00a\ufeffé', repeat=length))
+    troublesome = ' ,"\r\n\t\\#\x00a\ufeffé'
+    every_short_text = ("".join(text) for length in range(4) for text in product(troublesome, repeat=length))
     texts = [None, *ODD_IDS, *every_short_text, "\\N", "null", "x" * 100_000]
     numbers = [None if text is None else len(text) / 3 * 1e-7 for text in texts]
     rows = pa.table({"first": pa.array(texts, pa.string()), "number": pa.array(numbers, pa.float64())})
