@@ -2,7 +2,8 @@
 
 Within a class, outcomes follow one linear function of some time terms, around a level that is each unit's
 own. A unit enters only through the scatter of its terms and outcomes about their means, so it may have any
-number of observations at any times.
+number of observations at any times. Noise follows Student's t, because with normal noise a few spoilt samples
+would take up classes of their own.
 """
 
 from collections.abc import Callable
@@ -21,6 +22,9 @@ _SAMPLE_SIZE = 3000
 _STARTS = 4
 _MAX_PASSES = 300
 
+# The degrees of freedom of the noise.
+_TAILS = 8
+
 # Keeps the estimates finite for a class without members, or outcomes without noise.
 _FLOOR = 1e-6
 
@@ -40,29 +44,36 @@ class CourseMixture:
     def width(self) -> int:
         return sum(self.slopes.shape[1:])
 
-    def memberships(self, scatters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each unit's class probabilities, and its log-likelihood without the noise's determinant."""
+    def memberships(self, scatters: np.ndarray, freedom: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per unit: its class probabilities, its weight in each class, and its log-likelihood.
+
+        ``freedom`` is the number of a unit's observations less one. The weight falls as the misfit grows.
+        """
         contrasts = _contrasts(self.slopes)
         penalties = contrasts @ np.linalg.inv(self.noise) @ contrasts.mT
-        logs = np.log(self.shares) - scatters @ penalties.reshape(len(self.shares), -1).T / 2
-        likelihoods = np.logaddexp.reduce(logs, axis=1)
-        return np.exp(logs - likelihoods[:, None]), likelihoods
+        misfits = scatters @ penalties.reshape(len(self.shares), -1).T
+        shape = _TAILS + len(self.noise) * freedom[:, None]
+        logs = np.log(self.shares) - shape / 2 * np.log1p(misfits / _TAILS)
+        mixed = np.logaddexp.reduce(logs, axis=1)
+        likelihoods = mixed - freedom * np.linalg.slogdet(self.noise).logabsdet / 2
+        return np.exp(logs - mixed[:, None]), shape / (_TAILS + misfits), likelihoods
 
     def membership_column(self) -> Column:
         """The class probabilities of the rows of :func:`unit_scatters`, as an array."""
 
         @F.arrow_udf("array<double>")
-        def evaluate(scatters: pa.Array) -> pa.Array:
-            return from_matrix(self.memberships(to_matrix(scatters, self.width**2))[0].round(9))
+        def evaluate(scatters: pa.Array, sizes: pa.Array) -> pa.Array:
+            chances, _, _ = self.memberships(to_matrix(scatters, self.width**2), sizes.to_numpy() - 1)
+            return from_matrix(chances.round(9))
 
-        return evaluate("scatter")
+        return evaluate("scatter", "n")
 
     def expected_sums(self, units: pa.RecordBatch | pa.Table) -> np.ndarray:
         """Per class, the membership-weighted sums of 1, the degrees of freedom, the likelihood and the scatter."""
         scatters, freedom = to_matrix(units["scatter"], self.width**2), units["n"].to_numpy() - 1
-        chances, likelihoods = self.memberships(scatters)
-        likelihoods = likelihoods - freedom * np.linalg.slogdet(self.noise).logabsdet / 2
-        return chances.T @ np.column_stack([np.ones(len(units)), freedom, likelihoods, scatters])
+        chances, weights, likelihoods = self.memberships(scatters, freedom)
+        plain = chances.T @ np.column_stack([np.ones(len(units)), freedom, likelihoods])
+        return np.hstack([plain, (chances * weights).T @ scatters])
 
     def refitted(self, sums: np.ndarray) -> "CourseMixture":
         """The mixture that best explains :meth:`expected_sums`, with classes in order of falling share."""
@@ -99,7 +110,7 @@ def fit_course_mixture(units: DataFrame, unit: str, n_terms: int, n_outcomes: in
         CourseMixture(even, random.normal(0, 0.3, (n_classes, n_terms, n_outcomes)), 0.05 * np.eye(n_outcomes))
         for _ in range(_STARTS)
     ]
-    attempts = [_iterate(start, lambda mixture: mixture.expected_sums(sample), 1e-5) for start in starts]
+    attempts = [_iterate(start, lambda mixture: mixture.expected_sums(sample), 1e-6) for start in starts]
     _, best = max(attempts, key=lambda attempt: attempt[0])
 
     rows, shape = units.select("n", "scatter"), (n_classes, 3 + best.width**2)

@@ -36,6 +36,16 @@ def test_planted_classes_are_found_despite_irregular_visits_and_different_levels
         np.testing.assert_allclose(np.log(found), early_change[kind], atol=0.06)
 
 
+def test_a_few_spoilt_samples_do_not_take_up_a_class(spark, tmp_path):
+    random, samples = np.random.default_rng(3), []
+    for number, day in np.ndindex(400, 4):
+        logs = random.normal(0, 0.08, 5) + [0, 0, 0.5 * (number < 150) * min(day, 2) / 2, 0, 0]
+        logs[0] -= 7 * (number % 40 == 0 and day == 2)
+        samples.append({"subject": f"u{number:03d}", TIME: 7 * day, "counts": counts_at(logs)})
+    members, _ = courses.trajectory_classes(make_study(spark, tmp_path, samples), n_classes=2)
+    assert (to_pandas(members, "subject")["class_no"] == np.where(np.arange(400) < 150, 2, 1)).mean() > 0.95
+
+
 def test_every_subject_with_two_days_gets_a_class_repeatably(spark, data_dir):
     found = courses.trajectory_classes_job(spark, data_dir)
     samples = complete_samples(data_dir).query(f"condition == 'melanoma' and sample_type == 'PBMC' and {TIME} >= 0")
