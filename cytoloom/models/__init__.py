@@ -1 +1 @@
-"""Statistical models, fitted from sums that Spark aggregates. Only parameters are ever collected."""
+"""Statistical models, fitted from sums that Spark aggregates. Some start from a sample of fixed size."""

@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_BROADCAST_BYTES = 8 * 1024 * 1024
+_ROW_OVERHEAD = 32
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """For each key, the whole row that sorts first, its nulls included.
@@ -25,12 +28,18 @@ def _choose(pick: Callable, rows: DataFrame, keys: Sequence[str], order: Sequenc
     return chosen.select(*[name if name in keys else f"_row.{name}" for name in rows.columns])
 
 
-def absent_from(rows: DataFrame, known: DataFrame, keys: Sequence[str], among: DataFrame) -> DataFrame:
-    """The rows whose key is not in ``known``, a table that may be far larger.
+def narrowed(known: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A part of a large table that has every row whose text key occurs in a delivery.
 
-    An anti join can only broadcast its right side, so it would shuffle all of ``known`` for the smallest
-    delivery. ``among`` is the delivery as stored, which names all keys of ``rows`` and whose size Spark
-    knows. If that is small, it is broadcast and narrows ``known`` during the scan.
+    Anti and outer joins can only broadcast their right side, so looking up the smallest delivery would shuffle
+    all of ``known``. If the delivery's keys are measured to be small, they are broadcast and filter ``known`` in
+    the scan. Otherwise it is returned whole.
     """
-    keys = list(keys)
-    return rows.join(known.join(among.select(keys).distinct(), keys, "left_semi"), keys, "left_anti")
+    named = delivery.select(*keys)
+    size = named.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + _ROW_OVERHEAD)).first()[0] or 0
+    return known.join(F.broadcast(named), list(keys), "left_semi") if size <= _BROADCAST_BYTES else known
+
+
+def absent_from(rows: DataFrame, known: DataFrame, keys: Sequence[str], among: DataFrame) -> DataFrame:
+    """The rows whose key is not in ``known``. ``among`` has all their keys and is cheap to read."""
+    return rows.join(narrowed(known, among, keys), list(keys), "left_anti")

@@ -61,7 +61,7 @@ def reading_violations(readings: DataFrame, samples: DataFrame, cell_counts: Dat
     pairs = (
         readings.groupBy(pair)
         .agg(F.min("reading_id").alias("first_id"))
-        .join(cell_counts.selectExpr(*pair, "true AS pair_stored"), pair, "left")
+        .join(cell_counts.selectExpr(*pair, "true AS pair_stored").hint("merge"), pair, "left")
         .join(samples.selectExpr("sample_id", "true AS sample_stored"), "sample_id", "left")
         .select(F.struct(pair).alias("pair"), "first_id", "pair_stored", "sample_stored")
     )

@@ -18,6 +18,8 @@ SETTINGS = {
     # Most jobs start with the same stages, whose generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark may drop a checkpoint once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams never expire their state, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,11 +29,17 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies.
+
+    A local session gets one shuffle partition per core unless it is told otherwise.
+    """
     builder = SparkSession.builder.appName("cytoloom").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get("spark.sql.shuffle.partitions", None):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 @contextmanager

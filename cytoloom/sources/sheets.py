@@ -56,10 +56,10 @@ def read_sheets(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FI
     name = f"coalesce(nullif({relative}, ''), _metadata.file_name) AS file_name"
     is_large = F.col("_metadata.file_size") > whole_file_bytes
 
-    small = spark.read.text(path, wholetext=True, **_SHEET_FILES).where(~is_large)
-    records = parse_sheets(small.selectExpr(name, "value AS content").coalesce(tasks))
-    large = spark.read.text(path, lineSep="\n", **_SHEET_FILES).where(is_large)
-    if not large.isEmpty():
+    files = spark.read.load(path, format="binaryFile", **_SHEET_FILES)
+    records = parse_sheets(files.where(~is_large).selectExpr(name, "string(content) AS content").coalesce(tasks))
+    if not files.where(is_large).isEmpty():
+        large = spark.read.text(path, lineSep="\n", **_SHEET_FILES).where(is_large)
         position = ["_metadata.file_block_start AS block", "monotonically_increasing_id() AS line_id"]
         records = records.unionByName(_parse_lines(checkpoint(large.selectExpr(name, *position, "value AS line"))))
     return records.withColumn("file_id", F.regexp_substr("file_name", F.lit(_FILE_NUMBER)).try_cast("long"))
@@ -120,8 +120,9 @@ def _fields(record: Column) -> Column:
 
 
 def _positions() -> Column:
-    """Where each sheet column last stands in the array ``header``; null if it is absent."""
-    places = (f"int(size(header) - nullif(array_position(reverse(header), '{name}'), 0))" for name in SHEET_COLUMNS)
+    """Where each sheet column last stands in the array ``header``, from 0; -1 if it is absent."""
+    from_end = (f"nullif(array_position(reverse(header), '{name}'), 0)" for name in SHEET_COLUMNS)
+    places = (f"coalesce(int(size(header) - {place}), -1)" for place in from_end)
     return F.expr(f"array({', '.join(places)}) AS positions")
 
 
@@ -130,7 +131,7 @@ def _bind(records: DataFrame, carried: Sequence[str]) -> DataFrame:
         *carried,
         "bigint(record_no) AS record_no",
         *[f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(SHEET_COLUMNS)],
-        "forall(positions, place -> place IS NOT NULL) AS header_complete",
+        "array_min(positions) >= 0 AS header_complete",
     )
 
 

@@ -44,7 +44,8 @@ class Study:
 
     def master(self) -> DataFrame:
         """One row per count of any population, with all attributes, the total and the percentage."""
-        return with_percentages(self.cell_counts).join(self.described_samples(), "sample")
+        # Both sides grow with the study, and the counts are sorted already, so neither is worth broadcasting.
+        return with_percentages(self.cell_counts).join(self.described_samples().hint("merge"), "sample")
 
     def all_shares(self) -> DataFrame:
         """:meth:`master` without the failed runs, whose total is not positive."""
