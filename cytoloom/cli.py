@@ -6,7 +6,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cytoloom.catalog import jobs, summary
 from cytoloom.cohort import CRITERIA, STUDY_COHORT, Cohort
@@ -42,14 +42,19 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     store = Store(spark, options.store)
     load_files_together(store, options.sheets, options.strict)
     table_row_counts_job(spark, store.path).show()
-    if not (rejected := rejected_files(store.read("files"))).isEmpty():
-        print("These sheets were not loaded:")
-        rejected.show(options.show, truncate=False)
+    _show_rejected(rejected_files(store.read("files")), options.show)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     results = load_and_analyze(spark, options.sheets, options.output, _cohort(options), options.strict)
     summarize_results(results).show(options.show, truncate=False)
+    _show_rejected(results["rejected_files"], options.show)
+
+
+def _show_rejected(files: DataFrame, n_rows: int) -> None:
+    if not files.isEmpty():
+        print("These sheets were not loaded:")
+        files.show(n_rows, truncate=False)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:

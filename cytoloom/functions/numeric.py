@@ -51,6 +51,11 @@ def position_in(name: str, declared: Sequence[str]) -> Column:
     return F.array_position(F.lit(list(declared)), F.col(name))
 
 
+def hashed_uniform(name: str) -> Column:
+    """A number in (0, 1] that looks random but depends only on the column's value, not on its partition."""
+    return F.expr(f"(shiftrightunsigned(xxhash64({name}), 12) + 1) / {2**52}")
+
+
 def utc_date(name: str) -> Column:
     """The UTC date of a timestamp column, whatever the session's time zone."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({name}) / 86400)))")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytoloom.functions.arrays import from_matrix, to_matrix
+from cytoloom.functions.numeric import hashed_uniform
 from cytoloom.models.fitting import sum_over_batches
 
 _SAMPLE_SIZE = 3000
@@ -104,7 +105,8 @@ def fit_course_mixture(units: DataFrame, unit: str, n_terms: int, n_outcomes: in
 
     Random starts compete on a bounded sample chosen by hash. The best is then refined on all units.
     """
-    sample = units.orderBy(F.xxhash64(unit), unit).select("n", "scatter").limit(_SAMPLE_SIZE).toArrow().combine_chunks()
+    sampled = units.where(hashed_uniform(unit) * units.count() <= _SAMPLE_SIZE)
+    sample = sampled.select(unit, "n", "scatter").toArrow().sort_by(unit).combine_chunks()
     random, even = np.random.default_rng(0), np.full(n_classes, 1 / n_classes)
     starts = [
         CourseMixture(even, random.normal(0, 0.3, (n_classes, n_terms, n_outcomes)), 0.05 * np.eye(n_outcomes))

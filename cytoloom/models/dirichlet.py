@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoloom.models.fitting import Fit, Trials, maximize, sum_over_batches
-from cytoloom.sources.workspace import checkpoint
+from cytoloom.workspace import checkpoint
 
 # The sums of the parameters that are tried as a start.
 _PRECISIONS = np.logspace(-2, 10, 25)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoloom.functions.arrays import from_matrix, to_matrix
-from cytoloom.sources.workspace import lookup_table
+from cytoloom.workspace import lookup_table
 
 # A covariance matrix is singular if its eigenvalues are further apart than this.
 _SINGULAR = 1e-13

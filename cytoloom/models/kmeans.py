@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytoloom.functions.arrays import to_matrix
+from cytoloom.functions.numeric import NOISE, hashed_uniform
 
-_SAMPLE_SIZE = 4096
-_STARTS = 12
+_SAMPLE_SIZE = 3000
+_STARTS = 16
 _MAX_PASSES = 300
 
 
@@ -66,32 +67,34 @@ def fit_kmeans(rows: DataFrame, vector: str, size: int, k: int, tolerance: float
 
 
 def _refill(rows: DataFrame, vector: str, centres: np.ndarray, k: int) -> np.ndarray:
-    """Restart the clusters that ran empty from the rows that are worst served."""
+    """Start the missing clusters from the rows that are worst served, as long as any is off its centre."""
     while len(centres) < k:
-        farthest = rows.agg(F.max(F.struct(F.array_min(squared_distances(vector, centres)), vector))).first()[0]
-        centres = np.vstack([centres, farthest[vector]])
+        apart, farthest = rows.agg(F.max(F.struct(F.array_min(squared_distances(vector, centres)), vector))).first()[0]
+        if apart < NOISE**2:
+            break
+        centres = np.vstack([centres, farthest])
     return centres
 
 
 def _starting_centres(rows: DataFrame, vector: str, size: int, k: int) -> np.ndarray:
     coordinates = [f"{vector}[{i}]" for i in range(size)]
-    variance, *mean = rows.selectExpr(
-        " + ".join(f"var_pop({x})" for x in coordinates), *[f"avg({x})" for x in coordinates]
+    n_rows, variance, *mean = rows.selectExpr(
+        "count(*)", " + ".join(f"var_pop({x})" for x in coordinates), *[f"avg({x})" for x in coordinates]
     ).first()
-    if variance is None:
+    if not n_rows:
         return np.empty((0, size))
 
-    # Priority sampling, which favours vectors that are frequent or far out and weights them back down.
-    importance = F.col("count") * (1 + squared_distances(vector, np.array([mean]))[0] / (variance or 1.0))
-    uniform = F.expr(f"(pmod(xxhash64({vector}), {2**52}) + 1) / {2**52}")
-    distinct = rows.groupBy(vector).count().withColumns({"importance": importance, "priority": importance / uniform})
-    sample = distinct.orderBy(F.desc("priority"), vector).limit(_SAMPLE_SIZE).toArrow()
-    threshold = sample["priority"][-1].as_py() if len(sample) == _SAMPLE_SIZE else 0.0
-    weights = sample["count"].to_numpy() * np.maximum(1, threshold / sample["importance"].to_numpy())
+    # Half of the sample goes to vectors by their frequency, and half by their share of the variance.
+    remoteness = squared_distances(vector, np.array([mean]))[0] / max(variance, NOISE)
+    chance = F.least(F.col("count") * (1 + remoteness) * (_SAMPLE_SIZE / 2 / n_rows), F.lit(1.0))
+    distinct = rows.groupBy(vector).count().withColumns({"chance": chance, "draw": hashed_uniform(vector)})
+    sample = distinct.where("draw <= chance").toArrow().sort_by("draw")
+    points, weights = to_matrix(sample[vector], size), sample["count"].to_numpy() / sample["chance"].to_numpy()
 
-    points, random = to_matrix(sample[vector], size), np.random.default_rng(0)
+    random = np.random.default_rng(0)
     attempts = [_cluster_sample(points, weights, min(k, len(points)), random) for _ in range(_STARTS)]
-    return min(attempts, key=lambda attempt: attempt[0])[1]
+    _, centres = min(attempts, key=lambda attempt: attempt[0])
+    return _refill(rows, vector, centres, k)
 
 
 def _cluster_sample(

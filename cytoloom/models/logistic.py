@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cytoloom.functions.arrays import to_matrix
 from cytoloom.models.fitting import Fit, Trials, maximize, sum_over_batches
-from cytoloom.sources.workspace import small_table
+from cytoloom.workspace import small_table
 
 # The value of `held_out` for the model that was trained on all folds.
 NO_FOLD = -1

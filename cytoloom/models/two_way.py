@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytoloom.sources.workspace import checkpoint, lookup_table
+from cytoloom.workspace import checkpoint, lookup_table
 
 _TOLERANCE = 1e-22
 _MAX_STEPS = 10_000

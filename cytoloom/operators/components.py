@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytoloom.sources.workspace import checkpoint, lookup_table
+from cytoloom.workspace import checkpoint, lookup_table
 
 # The most edges that a task holds in memory at once, give or take one Arrow batch.
 _EDGES_IN_MEMORY = 2_000_000

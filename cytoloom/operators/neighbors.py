@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cytoloom.functions.arrays import to_matrix
 from cytoloom.operators.dedupe import first_per_key
 from cytoloom.operators.kdtree import KdTree, PointIndex
-from cytoloom.sources.workspace import checkpoint, small_table, tasks_for
+from cytoloom.workspace import checkpoint, small_table, tasks_for
 
 # These bound everything that is collected or broadcast. Beyond them, cells grow instead.
 _MAX_CELLS = 2**16
@@ -88,7 +88,7 @@ def _search_cells(probes: DataFrame, candidates: DataFrame, dimensions: int, k:
     dealt = probes.join(lanes, "cell").withColumn("lane", F.expr("pmod(xxhash64(id), lanes)"))
     copied = candidates.join(lanes, "cell").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
     tasks = tasks_for(probes.sparkSession, sum(count for _, count in needed))
-    # The two sides share columns with each other, so each gets its own by renaming.
+    # Both sides descend from one table. `toDF` gives each its own column ids, which a cogroup needs.
     left, right = (
         side.toDF(*side.columns).repartition(tasks, "cell", "lane").groupBy("cell", "lane") for side in (dealt, copied)
     )

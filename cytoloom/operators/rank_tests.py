@@ -22,7 +22,7 @@ from cytoloom.operators.ranking import (
     rank_counts,
     slice_values,
 )
-from cytoloom.sources.workspace import checkpoint, lookup_table
+from cytoloom.workspace import checkpoint, lookup_table
 
 # The Mann-Whitney p-value is exact if an arm has at most this many values and nothing is tied.
 EXACT_ARM_SIZE = 8

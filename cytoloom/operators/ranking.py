@@ -1,27 +1,30 @@
 """Exact ranks and quantiles within groups of any size.
 
 A window over a group sorts the whole group in one task, and a cohort has only five groups. Instead, the
-value axis is cut at sketched quantiles into *slices* of about equal size. Each slice is ranked on its
-own and shifted by the size of the slices below it. A value frequent enough to fill several slices gets
-a slice to itself, whose rows are dealt out to as many *lanes*. The sketch only balances the work:
-results do not depend on it.
+value axis is cut into *slices* of about equal size. Each slice is ranked on its own and shifted by the size
+of the slices below it. A value frequent enough to fill several slices gets a slice to itself, whose rows
+are dealt out to as many *lanes*. As in Spark's range partitioning, a small sample places the cuts. It only
+balances the work: every row is ranked, and results do not depend on it.
 """
 
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytoloom.sources.workspace import checkpoint, lookup_table, parallelism
+from cytoloom.workspace import checkpoint, lookup_table, parallelism
 
 SLICE = "_slice"
 LANE = "_lane"
 
 # Several slices per task even out the collisions of hash partitioning.
 _SLICES_PER_TASK = 4
+_MIN_SLICE_ROWS = 256
+_SAMPLED_PER_SLICE = 32
 
 
 def slice_values(rows: DataFrame, value: str) -> DataFrame:
@@ -33,23 +36,26 @@ def slice_values(rows: DataFrame, value: str) -> DataFrame:
     if SLICE in rows.columns:
         return rows
     rows = checkpoint(rows)
-    n_slices = _SLICES_PER_TASK * parallelism(rows.sparkSession)
     # Adding zero turns -0.0 into 0.0, so that the two share a slice.
     numbered = rows.withColumn("_number", F.expr(f"double({value}) + 0D"))
-    levels = ", ".join(f"{index / n_slices}D" for index in range(1, n_slices))
-    sketched = numbered.selectExpr(f"percentile_approx(_number, array({levels}), {8 * n_slices})").collect()[0][0]
-
-    cuts = Counter(sketched or [0.0])
-    frequent = {cut: repeats for cut, repeats in cuts.items() if repeats > 1}
+    cuts = _even_cuts(numbered.select("_number"))
+    frequent = {cut: repeats for cut, repeats in Counter(cuts).items() if repeats > 1}
     splits = sorted({-math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in frequent), math.inf})
-    lanes = ", ".join(str(count) for count in [n_slices, *(frequent.get(split, 1) for split in splits)])
-    sliced = Bucketizer(splits=splits, inputCol="_number", outputCol=SLICE).transform(numbered)
-    return (
-        sliced.withColumn(SLICE, F.expr(f"coalesce(int({SLICE}), -1)"))
-        # Row ids repeat when a task is retried, because the checkpoint fixes the order of the rows.
-        .withColumn(LANE, F.expr(f"int(pmod(xxhash64(monotonically_increasing_id()), array({lanes})[{SLICE} + 1]))"))
-        .drop("_number")
-    )
+    lanes = {-1: len(cuts)} | {number: frequent[split] for number, split in enumerate(splits) if split in frequent}
+    lane_counts = ", ".join(f"{number}, {count}" for number, count in lanes.items())
+
+    sliced = Bucketizer(splits=splits, inputCol="_number", outputCol=SLICE).transform(numbered).drop("_number")
+    # Row ids repeat when a task is retried, because the checkpoint fixes the order of the rows.
+    lane = f"int(pmod(xxhash64(monotonically_increasing_id()), coalesce(map({lane_counts})[{SLICE}], 1)))"
+    return sliced.withColumn(SLICE, F.expr(f"coalesce(int({SLICE}), -1)")).withColumn(LANE, F.expr(lane))
+
+
+def _even_cuts(numbers: DataFrame) -> list[float]:
+    """The values at which about equally large slices of the one column begin. A frequent value repeats."""
+    n_rows = max(numbers.count(), _MIN_SLICE_ROWS)
+    n_slices = min(_SLICES_PER_TASK * parallelism(numbers.sparkSession), n_rows // _MIN_SLICE_ROWS)
+    sampled = numbers.sample(n_slices * _SAMPLED_PER_SLICE / n_rows, seed=0).toArrow()[0].drop_null().to_pylist()
+    return np.quantile(sampled or [0.0], np.arange(n_slices) / n_slices, method="lower").tolist()
 
 
 def rank_counts(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cytoloom.functions.arrays import from_matrix, to_matrix
 from cytoloom.operators.ranking import centred_rank, quantile, rank_counts
-from cytoloom.sources.workspace import checkpoint, lookup_table, tasks_for
+from cytoloom.workspace import checkpoint, lookup_table, tasks_for
 
 UNITS_PER_BLOCK = 10_000
 
@@ -96,20 +96,41 @@ def bootstrap_median_difference(
 
     A resample is summed up as a histogram over ranks, with one value per bin near the observed median and
     ever wider bins away from it. A few hundred bins then place any resampled median to within 2% of its
-    distance from the observed one, for arms of any size.
+    distance in rank from the observed one, for arms of any size.
     """
     arm = [*keys, "in_first"]
     ranked = rank_counts(rows.dropna(subset=value).select(*keys, unit, value, in_first.alias("in_first")), arm, value)
     offset = centred_rank()
     bin_number = F.signum(offset) * F.ceil(2 * _EXACT_RANKS * F.log1p(F.abs(offset) / _EXACT_RANKS))
     ranked = checkpoint(ranked.withColumn("bin", bin_number.cast("int")))
-    reach = ranked.agg(F.max(F.abs("bin"))).first()[0] or 0
-    n_bins, n_bundles = 2 * reach + 1, math.ceil(resamples / _BUNDLE)
 
-    per_bin = ranked.groupBy(*arm, unit, "bin").count()
-    units = per_bin.groupBy(unit, *arm).agg(F.collect_list(F.struct("bin", "count")).alias("cells"))
+    # A unit has at most one cell per bin, however many rows it has.
+    cells = F.collect_list(F.struct("bin", "count")).alias("cells")
+    units = ranked.groupBy(*arm, unit, "bin").count().groupBy(unit, *arm).agg(cells)
     units = checkpoint(units.selectExpr(*arm, unit, "cells.bin AS bins", "cells.count AS counts"))
 
+    difference = F.expr("avg(middle) FILTER (WHERE in_first) - avg(middle) FILTER (WHERE NOT in_first) AS difference")
+    bin_values = ranked.groupBy(*arm, "bin").agg(F.expr(f"(min({value}) + max({value})) / 2 AS middle"))
+    intervals = (
+        _resampled_middle_bins(units, arm, unit, resamples, seed, units_per_block)
+        .join(bin_values, [*arm, "bin"])
+        .groupBy(*keys, "resample")
+        .agg(difference)
+        .groupBy(*keys)
+        .agg(F.percentile("difference", 0.025).alias("ci_low"), F.percentile("difference", 0.975).alias("ci_high"))
+    )
+    observed = ranked.groupBy(arm).agg(quantile(value, 0.5).alias("middle")).groupBy(*keys).agg(difference)
+    sizes = units.groupBy(*keys).agg(F.count("*").alias("n_units"))
+    return sizes.join(observed.where("difference IS NOT NULL"), list(keys)).join(intervals, list(keys))
+
+
+def _resampled_middle_bins(
+    units: DataFrame, keys: Sequence[str], unit: str, resamples: int, seed: int, units_per_block: int
+) -> DataFrame:
+    """Two rows per group and ``resample``: the ``bin`` of its lower middle value, and that of its upper one."""
+    reach = units.selectExpr("coalesce(max(greatest(array_max(bins), -array_min(bins))), 0)").first()[0]
+    n_bins, n_bundles = 2 * reach + 1, math.ceil(resamples / _BUNDLE)
+
     def resample(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(unit)
         owners = np.repeat(np.arange(len(block)), block["bins"].map(len))
@@ -117,37 +138,23 @@ def bootstrap_median_difference(
         random, sizes = _block_draws(block, key, seed, n_bundles * _BUNDLE, split_with_return)
         copies = (np.bincount(random.integers(len(block), size=size), minlength=len(block)) for size in sizes)
         bundles = np.reshape([np.bincount(bins, drawn[owners] * counts, n_bins) for drawn in copies], (n_bundles, -1))
-        return pd.DataFrame({**dict(zip(arm, key)), "bundle": range(n_bundles), "histograms": list(bundles)})
+        return pd.DataFrame({**dict(zip(keys, key)), "bundle": range(n_bundles), "histograms": list(bundles)})
 
     @F.arrow_udf("array<bigint>")
     def middle_bins(bundles: pa.Array) -> pa.Array:
-        """For each histogram in turn, the bins of its two middle values."""
         reached = to_matrix(bundles, n_bins).cumsum(axis=1)
         half = reached[:, -1:] / 2
         middles = np.column_stack([(reached < half).sum(axis=1), (reached <= half).sum(axis=1)]) - reach
         return from_matrix(middles.reshape(len(bundles), 2 * _BUNDLE))
 
-    bin_values = ranked.groupBy(*arm, "bin").agg(F.expr(f"(min({value}) + max({value})) / 2 AS middle"))
-    intervals = (
-        _blocks(units, arm, unit, F.lit(True), units_per_block)
-        .applyInPandas(resample, f"{units.select(arm).schema.toDDL()}, bundle int, histograms array<double>")
-        .groupBy(*arm, "bundle")
+    return (
+        _blocks(units, keys, unit, F.lit(True), units_per_block)
+        .applyInPandas(resample, f"{units.select(*keys).schema.toDDL()}, bundle int, histograms array<double>")
+        .groupBy(*keys, "bundle")
         .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("histograms")))).alias("histograms"))
-        .select(*arm, "bundle", F.posexplode_outer(middle_bins("histograms")).alias("place", "bin"))
-        .join(bin_values, [*arm, "bin"])
-        .groupBy(*keys, "bundle", F.expr("place div 2"))
-        .agg(F.expr("avg(middle) FILTER (WHERE in_first) - avg(middle) FILTER (WHERE NOT in_first) AS difference"))
-        .groupBy(*keys)
-        .agg(F.percentile("difference", 0.025).alias("ci_low"), F.percentile("difference", 0.975).alias("ci_high"))
-    )
-    difference = F.expr("max(median) FILTER (WHERE in_first) - max(median) FILTER (WHERE NOT in_first)")
-    observed = (
-        ranked.groupBy(arm)
-        .agg(quantile(value, 0.5).alias("median"), F.count_distinct(unit).alias("n_units"))
-        .groupBy(*keys)
-        .agg(F.sum("n_units").alias("n_units"), difference.alias("difference"))
+        .select(*keys, "bundle", F.posexplode_outer(middle_bins("histograms")).alias("place", "bin"))
+        .selectExpr(*keys, f"bundle * {_BUNDLE} + place div 2 AS resample", "bin")
     )
-    return observed.where("difference IS NOT NULL").join(intervals, list(keys))
 
 
 def _blocks(units: DataFrame, keys: Sequence[str], unit: str, is_drawn: Column, units_per_block: int) -> GroupedData:

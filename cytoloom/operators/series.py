@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytoloom.operators.ranking import rank_counts
-from cytoloom.sources.workspace import checkpoint, lookup_table
+from cytoloom.workspace import checkpoint, lookup_table
 
 # A stretch is this many windows long, so the overlap between stretches adds 1% to the shuffle.
 _WINDOWS_PER_STRETCH = 100

@@ -8,8 +8,8 @@ from cytoloom.plans.records import loadable_rows
 from cytoloom.schema import POPULATIONS, SHEET_COLUMNS, SHEET_KEYS, SHEET_OPTIONAL_INTEGERS, SUBJECT_ATTRIBUTES, TIME
 from cytoloom.sources.store import Store
 from cytoloom.sources.tables import read_table, read_tables
-from cytoloom.sources.workspace import checkpoint, lookup_table
 from cytoloom.study import Study, panels
+from cytoloom.workspace import checkpoint, lookup_table
 
 
 def _broken(rules: dict[str, str], label: str) -> str:

@@ -14,8 +14,8 @@ from cytoloom.plans.profiles import complete_samples
 from cytoloom.schema import POPULATIONS
 from cytoloom.sources.store import Store
 from cytoloom.sources.tables import read_tables
-from cytoloom.sources.workspace import checkpoint
 from cytoloom.study import Study
+from cytoloom.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 

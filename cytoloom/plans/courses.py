@@ -17,8 +17,8 @@ from cytoloom.models.imputation import fit_visit_model
 from cytoloom.operators.rank_tests import delong_auc
 from cytoloom.schema import POPULATIONS, TIME
 from cytoloom.sources.store import Store
-from cytoloom.sources.workspace import checkpoint, small_table
 from cytoloom.study import Study
+from cytoloom.workspace import checkpoint, small_table
 
 # The days on which visits are planned, and how many days off a sample may be to count for one.
 VISIT_DAYS = (0, 7, 14, 28, 56, 84)

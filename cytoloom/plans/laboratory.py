@@ -12,7 +12,7 @@ from cytoloom.plans.records import loadable_rows
 from cytoloom.schema import POPULATIONS
 from cytoloom.sources.store import Store
 from cytoloom.sources.tables import read_table
-from cytoloom.sources.workspace import checkpoint, lookup_table
+from cytoloom.workspace import checkpoint, lookup_table
 
 # Sketches of 2^14 registers have a standard error below 1%.
 _SKETCH_BITS = 14

@@ -9,8 +9,8 @@ from cytoloom.cohort import BLOOD, STUDY_COHORT, Cohort
 from cytoloom.functions.numeric import Z_95, percentage, rounded_p, without_noise
 from cytoloom.operators.rank_tests import signed_rank
 from cytoloom.schema import POPULATIONS, TIME
-from cytoloom.sources.workspace import checkpoint, lookup_table
 from cytoloom.study import Study, pool_panels, pool_shares, unpivot
+from cytoloom.workspace import checkpoint, lookup_table
 
 SERIES = ["subject", "sample_type", "population"]
 

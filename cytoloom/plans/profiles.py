@@ -12,8 +12,8 @@ from cytoloom.operators.neighbors import nearest_neighbors
 from cytoloom.schema import POPULATIONS
 from cytoloom.sources.store import Store
 from cytoloom.sources.tables import read_tables
-from cytoloom.sources.workspace import checkpoint, small_table
 from cytoloom.study import Study, panels
+from cytoloom.workspace import checkpoint, small_table
 
 # The 99.9% quantile of the chi-square distribution with four degrees of freedom.
 UNUSUAL_SCORE = 18.467

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cytoloom.functions.numeric import NOISE
 from cytoloom.operators.boxes import box_outliers, with_fences
 from cytoloom.operators.ranking import exceeded, rank_counts
-from cytoloom.sources.workspace import checkpoint
 from cytoloom.study import Study, pool_shares
+from cytoloom.workspace import checkpoint
 
 
 def project_outliers(study: Study) -> DataFrame:

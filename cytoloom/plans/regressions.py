@@ -14,8 +14,8 @@ from cytoloom.models.logistic import fit_logistic
 from cytoloom.models.random_intercept import fit_random_intercept
 from cytoloom.models.two_way import fit_batch_offsets
 from cytoloom.schema import POPULATIONS
-from cytoloom.sources.workspace import checkpoint, small_table
 from cytoloom.study import Study, pool_panels, unpivot
+from cytoloom.workspace import checkpoint, small_table
 
 
 def response_odds_ratios(study: Study, cohort: Cohort = STUDY_COHORT) -> DataFrame:

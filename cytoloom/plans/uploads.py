@@ -13,7 +13,7 @@ from cytoloom.schema import SHEET_COLUMNS
 from cytoloom.sources.sheets import fingerprint, parse_sheets, read_sheets, spool_sheets
 from cytoloom.sources.store import Change, Store
 from cytoloom.sources.tables import read_table
-from cytoloom.sources.workspace import checkpoint
+from cytoloom.workspace import checkpoint
 
 FILE = ("file_id", "file_name")
 

@@ -1 +1 @@
-"""Reading and writing: input tables, CSV sheets, the store, exports and the shared scratch folder."""
+"""Reading and writing: input tables, CSV sheets, the store and exports."""

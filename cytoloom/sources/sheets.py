@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cytoloom.schema import SHEET_COLUMNS
 from cytoloom.sources.filesystem import SharedPath
-from cytoloom.sources.workspace import checkpoint, lookup_table, new_folder, parallelism
+from cytoloom.workspace import checkpoint, lookup_table, new_folder, parallelism
 
 # Larger files are split between tasks, at the price of a shuffle.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024

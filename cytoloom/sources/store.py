@@ -1,9 +1,9 @@
 """A folder of tables that change together or not at all.
 
-Spark writes every change into new folders, ``<table>/<version>-<step>-<id>``. The change takes effect when
-a small JSON file, ``_commits/<version>.json``, lists the folders that now make up each table. A job
-that stops earlier leaves nothing that a reader sees. Nothing is overwritten or deleted, so a DataFrame
-keeps showing the version at which it was opened.
+Overwriting three Parquet tables in place leaves a mix of old and new if the job stops. So Spark writes
+every change into new folders, ``<table>/<version>-<step>-<id>``, and the change takes effect when a small
+JSON file, ``_commits/<version>.json``, lists the folders that now make up each table. Nothing is
+overwritten or deleted, so a DataFrame keeps showing the version at which it was opened.
 """
 
 import json
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from cytoloom.operators.dedupe import last_per_key
 from cytoloom.sources.filesystem import SharedPath
-from cytoloom.sources.workspace import concurrently, new_folder
+from cytoloom.workspace import concurrently, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -114,9 +114,10 @@ class Snapshot:
         rows = self.store.load(parts, schema)
         if not upserts:
             return rows
+        changes = self.store.load(upserts, schema)
         # Folder names sort in the order of writing, so the greatest path holds a key's newest row.
-        newest = last_per_key(self.store.load(upserts, schema), key, ["_metadata.file_path"])
-        return rows.join(newest, key, "left_anti").unionByName(newest).select(*schema.names)
+        newest = last_per_key(changes, key, ["_metadata.file_path"]) if len(upserts) > 1 else changes
+        return rows.join(changes, key, "left_anti").unionByName(newest).select(*schema.names)
 
 
 class Change(Snapshot):

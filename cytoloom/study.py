@@ -29,6 +29,9 @@ class Study:
         """Open a store, or a folder with one ``<table>.parquet`` per table."""
         return cls(*read_tables(spark, path, *STORE_TABLES))
 
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in STORE_TABLES}
+
     def described_samples(self) -> DataFrame:
         """Samples with their subject's attributes.
 

@@ -109,6 +109,8 @@ def test_constraint_violations_are_counted_per_table_and_rule(spark):
         ("cell_counts", "primary_key", 5),
         ("samples", "foreign_key", 1),
         ("samples", "not_null", 1),
+        ("samples", "primary_key", 0),
+        ("subjects", "not_null", 0),
         ("subjects", "primary_key", 2),
     ]
 

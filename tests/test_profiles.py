@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from cytoloom.models.kmeans import fit_kmeans
 from cytoloom.operators.neighbors import nearest_neighbors
 from cytoloom.plans import profiles
 from cytoloom.schema import POPULATIONS, TIME
@@ -90,6 +91,13 @@ def test_rare_far_profiles_get_clusters_of_their_own(spark, tmp_path):
     assert [row["n_samples"] for row in clusters.collect()] == [20_000, 1, 1, 1]
 
 
+def test_profiles_too_rare_for_the_starting_sample_still_get_clusters(spark):
+    common, far = "array(20D, 20D)", "array(90D, 0D)"
+    position = f"CASE WHEN id < 2 THEN array(20D, 20.001D + id) WHEN id < 300000 THEN {far} ELSE {common} END"
+    clustering = fit_kmeans(spark.range(900_000).selectExpr(f"{position} AS position"), "position", size=2, k=4)
+    assert sorted(clustering.sizes) == [1, 1, 299_998, 600_000]
+
+
 def test_components_match_a_singular_value_decomposition(spark, data_dir, tmp_path):
     found = to_pandas(profiles.profile_components_job(spark, data_dir, str(tmp_path)), "sample")
     logs = np.log(complete_samples(data_dir)[list(POPULATIONS)].to_numpy(float) + 0.5)

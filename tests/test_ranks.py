@@ -15,6 +15,7 @@ from cytoloom.operators.boxes import box_outliers, box_statistics, with_fences
 from cytoloom.operators.rank_tests import benjamini_hochberg, mann_whitney
 from cytoloom.operators.ranking import LANE, SLICE, quantiles, rank_counts, slice_values
 from cytoloom.operators.series import over_previous_rows
+from cytoloom.session import changed_settings
 from tests.support import to_pandas
 
 # First arm, second arm, U, two-sided p and method.
@@ -78,6 +79,22 @@ def test_quantiles_equal_numpy_to_the_last_bit(spark, lopsided):
         assert list(found.loc[name]) == [values.isna().any(), *np.nanquantile(values, list(levels.values()))]
 
 
+def test_ranks_are_exact_with_the_slice_count_of_a_large_cluster(spark):
+    n = 1_200_000
+    rows = spark.range(n).selectExpr("'all' AS name", "id % 2 = 0 AS first", "double(greatest(id, 399999)) AS value")
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        rows = slice_values(rows, "value")
+    (test,) = mann_whitney(rows, ["name"], "value", F.col("first")).collect()
+    assert rows.select(SLICE, LANE).distinct().count() > 3900
+    assert (test["u"], test["median_first"]) == (200_000**2 / 2 + sum(range(200_000, n // 2)), 599_999)
+
+
+def test_a_group_of_nothing_but_nulls_has_sizes_and_no_test(spark):
+    rows = spark.createDataFrame([("g", True, None), ("g", False, None)], "name string, first boolean, value double")
+    test = mann_whitney(rows, ["name"], "value", F.col("first")).select("n_first", "median_first", "u", "p_value")
+    assert test.collect() == [(1, None, None, None)]
+
+
 def test_mann_whitney_known_cases_in_both_directions(spark):
     rows = [
         (case, swapped, (arm == 0) != swapped, float(value))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cytoloom.sources.exports import Exports
 from cytoloom.sources.store import Store
-from cytoloom.sources.workspace import checkpoint, shared_folder
 from cytoloom.study import Study
+from cytoloom.workspace import checkpoint, shared_folder
 from tests.awkward import ODD_IDS
 from tests.support import assert_same_rows
 
