@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cytoloom.catalog import jobs, summary
 from cytoloom.cohort import CRITERIA, STUDY_COHORT, Cohort
-from cytoloom.plans.loading import LoadError, table_row_counts_job
+from cytoloom.plans.inventory import table_row_counts_job
+from cytoloom.plans.loading import LoadError
 from cytoloom.plans.reports import load_and_analyze, summarize_results
 from cytoloom.plans.uploads import load_files_together, rejected_files
 from cytoloom.session import build_session
@@ -21,6 +22,7 @@ ANY = "*"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Faulty or missing input ends with a message and exit status 1."""
     parser = _parser()
     options = parser.parse_args(argv)
     if options.command is _list:

@@ -25,13 +25,16 @@ class Cohort:
     baseline_time: int = 0
 
     def meets(self, criterion: str) -> Column:
+        """Whether a row has the required value of one of the :data:`CRITERIA`."""
         required = getattr(self, criterion)
         return F.lit(True) if required is None else F.col(criterion) == required
 
     def matches(self) -> Column:
+        """Whether a row meets all criteria. Time and response play no part."""
         return self.meets("condition") & self.meets("treatment") & self.meets("sample_type")
 
     def at_baseline(self) -> Column:
+        """Whether a row was sampled at the cohort's baseline time."""
         return F.col("time_from_treatment_start") == self.baseline_time
 
 
@@ -40,10 +43,12 @@ STUDY_COHORT = Cohort(condition="melanoma", treatment="miraclib", sample_type=BL
 
 
 def in_an_arm() -> Column:
+    """Whether the subject is a responder or a non-responder."""
     return F.col("response").isin(RESPONDER, NON_RESPONDER)
 
 
 def responded() -> Column:
+    """Whether the subject is a responder; null if the response is unknown."""
     return F.col("response") == RESPONDER
 
 

@@ -43,6 +43,7 @@ class CourseMixture:
 
     @property
     def width(self) -> int:
+        """The number of terms and outcomes together, which is the side of a scatter matrix."""
         return sum(self.slopes.shape[1:])
 
     def memberships(self, scatters: np.ndarray, freedom: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

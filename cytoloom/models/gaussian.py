@@ -18,6 +18,8 @@ _SINGULAR = 1e-13
 
 
 class PrincipalAxes(NamedTuple):
+    """The centre of the data, one axis per row, and each axis's share of the total variance."""
+
     mean: np.ndarray
     axes: np.ndarray
     variance_shares: np.ndarray

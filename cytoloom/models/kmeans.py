@@ -77,6 +77,7 @@ def _refill(rows: DataFrame, vector: str, centres: np.ndarray, k: int) -> np.nda
 
 
 def _starting_centres(rows: DataFrame, vector: str, size: int, k: int) -> np.ndarray:
+    """The best of several clusterings of a weighted sample of the distinct vectors."""
     coordinates = [f"{vector}[{i}]" for i in range(size)]
     n_rows, variance, *mean = rows.selectExpr(
         "count(*)", " + ".join(f"var_pop({x})" for x in coordinates), *[f"avg({x})" for x in coordinates]

@@ -39,6 +39,7 @@ def fit_batch_offsets(rows: DataFrame, penalty: float, max_cells_per_task: int =
 
 
 def _solve_in_task(cells: pd.DataFrame, penalty: float) -> pd.DataFrame:
+    """Conjugate gradients with a diagonal preconditioner, on one model's cells."""
     (batch, batches), (level, _) = pd.factorize(cells["batch"]), pd.factorize(cells["level"])
     n, total = cells["n"].to_numpy(float), cells["total"].to_numpy()
     sizes = np.bincount(batch, n)

@@ -56,6 +56,7 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def _collapse_locally(links: DataFrame) -> DataFrame:
+    """Let every task replace its own edges by stars, which keeps all components as they are."""
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:

@@ -30,6 +30,7 @@ class KdTree:
             parts.extend((part[~right], part[right]))
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
+        """The leaf, from 0, that each point falls in."""
         rows, nodes = np.arange(len(points)), np.ones(len(points), int)
         for _ in range(self.depth):
             nodes = 2 * nodes + (points[rows, self.axis[nodes]] >= self.cut[nodes])

@@ -210,10 +210,12 @@ def draws_before(position: int, n_units: int, draws: np.ndarray, seed: list[int]
 
 
 def split_with_return(random: np.random.Generator, draws: np.ndarray, left: int, right: int) -> np.ndarray:
+    """How many draws fall on the ``left`` units when a unit can be drawn repeatedly."""
     return random.binomial(draws, left / (left + right))
 
 
 def split_without_return(random: np.random.Generator, draws: np.ndarray, left: int, right: int) -> np.ndarray:
+    """How many draws fall on the ``left`` units when each unit can be drawn once."""
     if right < _LARGEST_URN:
         return random.hypergeometric(left, right, draws)
     # With billions of units, the distribution cannot be told from a normal one.

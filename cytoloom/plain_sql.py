@@ -17,6 +17,7 @@ def statement(name: str) -> str:
 
 
 def expand(sql: str) -> str:
+    """Replace every ``$name`` by the statement of that name."""
     return re.sub(r"\$([a-z_]+)", lambda included: statement(included[1]), sql).strip()
 
 

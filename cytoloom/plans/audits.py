@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytoloom.functions.fields import is_blank, parse_integer
-from cytoloom.plans.records import loadable_rows
+from cytoloom.plans.records import loadable_rows, with_validity
 from cytoloom.schema import POPULATIONS, SHEET_COLUMNS, SHEET_KEYS, SHEET_OPTIONAL_INTEGERS, SUBJECT_ATTRIBUTES, TIME
 from cytoloom.sources.store import Store
 from cytoloom.sources.tables import read_table, read_tables
@@ -33,6 +33,21 @@ def sheet_field_faults(sheet_rows: DataFrame) -> DataFrame:
     return faults.where("fault IS NOT NULL")
 
 
+def delivery_report(sheet_rows: DataFrame) -> DataFrame:
+    """What a load would do with each source file: the rows that it keeps, finds invalid, or has seen before.
+
+    A file of nothing but repeats was sent twice; one with many invalid rows should go back to its laboratory.
+    """
+    by_file = with_validity(sheet_rows).groupBy("source_file")
+    delivered = by_file.agg(F.count("*").alias("n_rows"), F.count_if(~F.col("valid")).alias("n_invalid"))
+    loaded = loadable_rows(sheet_rows).groupBy("source_file").agg(F.count("*").alias("n_loaded"))
+    return (
+        delivered.join(loaded, "source_file", "left")
+        .fillna(0, "n_loaded")
+        .selectExpr("source_file", "n_rows", "n_loaded", "n_invalid", "n_rows - n_loaded - n_invalid AS n_repeated")
+    )
+
+
 def repeated_samples(sheet_rows: DataFrame) -> DataFrame:
     """Samples that stand on several rows. ``n_versions`` is 1 for a plain resend and more for a conflict.
 
@@ -161,6 +176,11 @@ def sheet_field_faults_job(spark: SparkSession, data_dir: str, output: str | Non
     return Store(spark, output).publish(field_faults=faults)["field_faults"]
 
 
+def delivery_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each source file how many of its rows a load would keep, and why not the others."""
+    return delivery_report(read_table(spark, data_dir, "sheet_rows"))
+
+
 def check_repeated_samples_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find samples that were delivered more than once, and tell resends from conflicts."""
     return repeated_samples(read_table(spark, data_dir, "sheet_rows"))

@@ -111,6 +111,7 @@ def imputed_mean_shares(courses: DataFrame, n_visits: int, imputations: int, see
 
 
 def _mean_shares(scenario: str, imputation: int, arms: np.ndarray, ratios: np.ndarray) -> pa.RecordBatch:
+    """Turn log-ratios by subject and visit back into percentages, and average those over the visits."""
     logs = np.pad(ratios, [(0, 0), (0, 0), (0, 1)])
     parts = np.exp(logs - logs.max(axis=2, keepdims=True))
     shares = np.nanmean(100 * parts / parts.sum(axis=2, keepdims=True), axis=1)

@@ -34,6 +34,7 @@ def trim_labels(records: DataFrame) -> DataFrame:
 
 
 def _parsed(records: DataFrame) -> DataFrame:
+    """Add ``valid``, and each integer column as a number under its name with a leading underscore."""
     required = [*SHEET_KEYS, *(f"_{name}" for name in POPULATIONS)]
     valid = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in required))
     for name in SHEET_OPTIONAL_INTEGERS:

@@ -14,6 +14,7 @@ GROUP = (*CRITERIA, "population")
 
 
 def _screened_shares(study: Study) -> DataFrame:
+    """The percentages of both arms, for samples whose condition, treatment and type are all known."""
     return study.all_shares().where(in_an_arm()).where(" AND ".join(f"{name} IS NOT NULL" for name in CRITERIA))
 
 

@@ -41,6 +41,7 @@ def accept_files(change: Change, raw_records: DataFrame, key: Sequence[str] = ("
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
+    """The rows of the table ``files`` for sheets that were not loaded."""
     return files.where("status != 'loaded'")
 
 

@@ -41,6 +41,7 @@ class Store:
         return Snapshot(self, version, **state)
 
     def read(self, name: str) -> DataFrame:
+        """The current version of a table."""
         return self.snapshot().read(name)
 
     @contextmanager
@@ -70,9 +71,11 @@ class Store:
             change.write({name: change.read(name) for name in names or change.tables}, "replace")
 
     def save(self, rows: DataFrame, folder: str) -> None:
+        """Write rows to a new folder. A store of another file format overrides this and :meth:`load`."""
         rows.write.parquet(folder)
 
     def load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """Read folders that :meth:`save` wrote."""
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _commit_file(self, version: int) -> SharedPath:
@@ -108,6 +111,7 @@ class Snapshot:
         return [f"{self.store.path}/{name}/{folder}" for folder in self.tables[name][kind]]
 
     def read(self, name: str) -> DataFrame:
+        """The table's appended parts, with its upserts laid over them."""
         parts, upserts = self.folders(name), self.folders(name, "upserts")
         key = self.tables[name]["key"]
         schema = StructType.fromJson({"fields": list(self.tables[name]["columns"].values())})

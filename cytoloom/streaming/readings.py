@@ -15,7 +15,10 @@ from cytoloom.streaming.runner import backfill, store_writer
 
 
 def recounts_writer(readings: DataFrame, store: Store, samples: DataFrame) -> DataStreamWriter:
-    """Upsert every batch into the store's ``cell_counts``. A late reading never overwrites a newer one."""
+    """Upsert every batch into the store's ``cell_counts``. A late reading never overwrites a newer one.
+
+    Readings are checked against ``samples`` as it was opened; a restart picks up samples stored since.
+    """
     return store_writer(readings, store, partial(apply_recounts, samples=samples))
 
 

@@ -30,6 +30,7 @@ class Study:
         return cls(*read_tables(spark, path, *STORE_TABLES))
 
     def tables(self) -> dict[str, DataFrame]:
+        """The three tables by name."""
         return {name: getattr(self, name) for name in STORE_TABLES}
 
     def described_samples(self) -> DataFrame:

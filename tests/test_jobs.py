@@ -1,10 +1,11 @@
 """Every job against its plain SQL: on trial data, on awkward tables and on empty ones."""
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
-from cytoloom.catalog import jobs
+from cytoloom.catalog import jobs, summary
 from cytoloom.plain_sql import stated_jobs, statement
 from tests.support import assert_same_rows, run_sql
 
@@ -42,3 +43,8 @@ def test_job_returns_what_its_sql_states(outcomes, name):
 @pytest.mark.parametrize("name", ESTIMATING_JOBS)
 def test_estimating_job_gives_no_rows_for_no_data(estimates_of_nothing, name):
     assert len(estimates_of_nothing[name].result()) == 0
+
+
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name, job in jobs().items() if f"| `{name}` | {summary(job)} |" not in readme] == []

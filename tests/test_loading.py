@@ -9,6 +9,7 @@ from cytoloom.operators.constraints import repeated_keys
 from cytoloom.plans import loading, recounts
 from cytoloom.plans.audits import sheet_field_faults
 from cytoloom.plans.frequencies import frequency_table
+from cytoloom.plans.inventory import constraint_violations
 from cytoloom.schema import STORE_TABLES
 from cytoloom.sources.store import Store
 from cytoloom.sources.tables import read_table
@@ -102,7 +103,7 @@ def test_constraint_violations_are_counted_per_table_and_rule(spark):
         "samples": [{"sample_id": name, "subject_id": owner} for name, owner in owners.items()],
         "cell_counts": [count("s1"), count("s1"), count("s1", "nk_cell", None), *[count("s9", "rare")] * 3],
     }
-    found = loading.constraint_violations({name: frame(spark, name, rows) for name, rows in tables.items()})
+    found = constraint_violations({name: frame(spark, name, rows) for name, rows in tables.items()})
     assert sorted(map(tuple, found.collect())) == [
         ("cell_counts", "foreign_key", 3),
         ("cell_counts", "not_null", 1),

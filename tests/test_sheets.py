@@ -60,7 +60,12 @@ def test_a_spooled_folder_holds_every_upload_and_reads_back_the_same(spark, tmp_
 
 def test_large_files_are_split_between_tasks_without_changing_a_record(spark):
     folder = spool_sheets(frame(spark, "sheet_files", UPLOADS))
-    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"}):
+    small_blocks = {
+        "spark.sql.files.maxPartitionBytes": "900",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.sources.binaryFile.maxLength": "20",
+    }
+    with changed_settings(spark, small_blocks):
         assert records_of(read_sheets(spark, folder, whole_file_bytes=20)) == python_records(UPLOADS)
 
 
