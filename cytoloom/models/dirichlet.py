@@ -6,6 +6,7 @@ reduces the rows to that histogram once, and the passes of the fit read nothing
 
 from collections.abc import Hashable, Mapping, Sequence
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,25 @@ _PRECISIONS = np.logspace(-2, 10, 25)
 _STIRLING_FROM = 20
 
 
+class _Summary(NamedTuple):
+    """One group in outline. Its limit is the plain multinomial, which infinite parameters would give."""
+
+    sums: np.ndarray
+    mean_shares: np.ndarray
+    is_mixed: bool
+    largest_total: int
+
+    def grid(self) -> np.ndarray:
+        return np.vstack([np.outer(_PRECISIONS, shares) for shares in (self.sums / self.sums.sum(), self.mean_shares)])
+
+    def beats_limit(self, fit: Fit) -> bool:
+        limit = self.sums @ np.log(self.sums / self.sums.sum())
+        return fit.log_likelihood - limit > 1e-13 * abs(limit)
+
+    def drifts_to_limit(self, fit: Fit) -> bool:
+        return np.exp(fit.parameters).sum() > 100 * self.largest_total and not self.beats_limit(fit)
+
+
 def fit_dirichlet_multinomial(rows: DataFrame, group: str, counts: Sequence[str]) -> dict[Hashable, np.ndarray | None]:
     """The parameters for each value of ``group``, of which there must be few; ``rows`` are checkpointed.
 
@@ -33,36 +53,32 @@ def fit_dirichlet_multinomial(rows: DataFrame, group: str, counts: Sequence[str]
     summaries = rows.groupBy(group).agg(
         F.array(*[F.sum(F.col(name).cast("double")) for name in counts]).alias("sums"),
         F.array(*[F.expr(f"avg({name} / ({total}))") for name in counts]).alias("mean_shares"),
-        F.expr(f"any(greatest({', '.join(counts)}) < {total}) AS mixed"),
+        F.expr(f"any(greatest({', '.join(counts)}) < {total}) AS is_mixed"),
+        F.expr(f"max({total}) AS largest_total"),
     )
     # The totals are tallied as one more category, the last.
     values = ", ".join([*counts, total])
     tallied = rows.selectExpr(f"{group} AS name", f"posexplode(array({values})) AS (category, value)")
     histogram = checkpoint(tallied.where("value > 0").groupBy(tallied.columns).count())
 
-    results, grids, limits = {}, {}, {}
-    for name, sums, mean_shares, mixed in summaries.collect():
-        results[name] = None
-        if mixed and all(sums):
-            pooled = np.divide(sums, sum(sums))
-            grids[name] = np.vstack([np.outer(_PRECISIONS, pooled), np.outer(_PRECISIONS, mean_shares)])
-            limits[name] = np.log(pooled) @ sums
-    if not grids:
-        return results
+    groups = {name: _Summary(*map(np.array, values)) for name, *values in summaries.collect()}
+    hopeful = {name: summary for name, summary in groups.items() if summary.is_mixed and summary.sums.all()}
+    return dict.fromkeys(groups) | (_finite_maxima(histogram, hopeful) if hopeful else {})
+
 
+def _finite_maxima(histogram: DataFrame, groups: Mapping[Hashable, _Summary]) -> dict[Hashable, np.ndarray]:
+    """Climb from the best point of a coarse grid. Where none beats the limit, look for a hill at low precision."""
     starts = {}
-    for name, tried in _evaluate(histogram, grids).items():
+    for name, tried in _evaluate(histogram, {name: group.grid() for name, group in groups.items()}).items():
         best = max(tried, key=lambda fit: fit.log_likelihood)
-        # Infinite parameters give the plain multinomial. A finite maximum has to beat that limit.
-        if best.log_likelihood - limits[name] > 1e-13 * abs(limits[name]):
-            starts[name] = best.parameters
+        starts[name] = best.parameters if groups[name].beats_limit(best) else np.log(groups[name].mean_shares)
 
-    def evaluate(trials: Trials) -> dict[Hashable, Fit]:
+    def evaluate(trials: Trials) -> dict[Hashable, Fit | None]:
         fits = _evaluate(histogram, {name: np.exp([logs]) for name, logs in trials.items()})
-        return {name: fit for name, (fit,) in fits.items()}
+        return {name: None if groups[name].drifts_to_limit(fit) else fit for name, (fit,) in fits.items()}
 
     fits = maximize(evaluate, starts, tolerance=1e-9, longest_step=1.0)
-    return results | {name: np.exp(fit.parameters) for name, fit in fits.items() if fit}
+    return {name: np.exp(fit.parameters) for name, fit in fits.items() if fit and groups[name].beats_limit(fit)}
 
 
 def _evaluate(histogram: DataFrame, alphas: Mapping[Hashable, np.ndarray]) -> dict[Hashable, list[Fit]]:

@@ -13,6 +13,7 @@ _MAX_PASSES = 200
 
 # A direction whose curvature is below this share of the initial one counts as flat.
 _FLAT = 1e-11
+_SMALL_MOVE = 1e-6
 
 
 def sum_over_batches(
@@ -58,29 +59,46 @@ def maximize(
     A model gets ``None`` if it has no unique finite maximum: its likelihood is flat in some direction,
     flattens out on the way to infinity, or ``evaluate`` gives up on it.
     """
-    trials, best, scales, results = dict(starts), {}, {}, {}
+    climbs = {name: _Climb(start, tolerance, longest_step) for name, start in starts.items()}
     for _ in range(_MAX_PASSES):
+        trials = {name: climb.trial for name, climb in climbs.items() if climb.trial is not None}
         if not trials:
-            return results
+            return {name: climb.best for name, climb in climbs.items()}
         for name, fit in evaluate(trials).items():
-            if fit is None:
-                results[name] = None
-            elif name in best and not _improves(fit, best[name]):
-                trials[name] = (fit.parameters + best[name].parameters) / 2
-            else:
-                best[name] = fit
-                scale = scales.setdefault(name, np.sqrt(np.abs(fit.information.diagonal())))
-                step = _newton_step(fit, scale)
-                if step is None:
-                    results[name] = None
-                elif (length := np.abs(step).max()) < tolerance * (1 + np.abs(fit.parameters).max()):
-                    results[name] = fit
-                else:
-                    trials[name] = fit.parameters + step * min(1, longest_step / length)
-        trials = {name: point for name, point in trials.items() if name not in results}
+            climbs[name].advance(fit)
     raise ArithmeticError(f"The fits {list(trials)} did not converge in {_MAX_PASSES} passes.")
 
 
+@dataclass
+class _Climb:
+    """One model's progress. ``trial`` is the point to evaluate next, or None once ``best`` is final."""
+
+    trial: np.ndarray | None
+    tolerance: float
+    longest_step: float
+    best: Fit | None = None
+    scale: np.ndarray | None = None
+    last_move: float = math.inf
+
+    def advance(self, fit: Fit | None) -> None:
+        if fit and self.best and not _improves(fit, self.best):
+            self.trial = (fit.parameters + self.best.parameters) / 2
+            return
+        if fit and self.scale is None:
+            self.scale = np.sqrt(np.abs(fit.information.diagonal()))
+        step = _newton_step(fit, self.scale) if fit else None
+        if step is None:
+            self.trial = self.best = None
+            return
+
+        length = np.abs(step).max()
+        move = length / (1 + np.abs(fit.parameters).max())
+        # Near a maximum steps shrink fast, so small ones that stop shrinking are rounding noise.
+        is_done = move < self.tolerance or self.last_move / 2 < move < _SMALL_MOVE
+        self.trial = None if is_done else fit.parameters + step * min(1, self.longest_step / length)
+        self.best, self.last_move = fit, move
+
+
 def _improves(fit: Fit, earlier: Fit) -> bool:
     """Whether the likelihood rose, allowing for the rounding of a long sum."""
     return fit.log_likelihood >= earlier.log_likelihood - 1e-11 * abs(earlier.log_likelihood)

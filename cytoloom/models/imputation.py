@@ -63,37 +63,54 @@ def fit_visit_model(units: DataFrame, n_visits: int, n_outcomes: int) -> VisitMo
             products[divmod(kind, n_patterns)] = padded[kinds == kind].T @ padded[kinds == kind]
         return products
 
-    return _fit(sum_over_batches(units.select("arm", "course"), statistic, shape)[:, 1:], n_visits, n_outcomes)
-
-
-def _fit(products: np.ndarray, n_visits: int, n_outcomes: int) -> VisitModel:
-    """Alternate between the means given the covariances and the covariances, by moments, given the means."""
-    sizes, sums, squares = products[..., 0, 0], products[..., 0, 1:], products[..., 1:, 1:]
-    attended = (np.arange(1, 2**n_visits)[:, None] >> np.arange(n_visits)) & 1
-    visits, seen = attended.sum(axis=1), np.repeat(attended, n_outcomes, axis=1)
-    both_seen, unit_matrix = seen[:, :, None] * seen[:, None, :], np.eye(n_visits * n_outcomes)
-    # A weak pull between successive visits defines the mean of a visit that nobody in the arm attended.
-    steps = np.kron(np.diff(np.eye(n_visits), axis=0), np.eye(n_outcomes))
-    prior = steps.T @ steps + _FLOOR * unit_matrix
-
+    # Pattern 0 would be a unit without any visit.
+    patterns = _Patterns(sum_over_batches(units.select("arm", "course"), statistic, shape)[:, 1:], n_visits, n_outcomes)
     between, within = np.zeros((n_outcomes, n_outcomes)), np.eye(n_outcomes)
     for _ in range(_REFITS):
-        covariance = np.kron(np.ones((n_visits, n_visits)), between) + np.kron(np.eye(n_visits), within)
-        precisions = np.linalg.inv(np.where(both_seen, covariance, unit_matrix)) * both_seen
-        uncertainty = np.linalg.inv(np.einsum("ap,pij->aij", sizes, precisions) + prior)
-        means = np.einsum("aij,aj->ai", uncertainty, np.einsum("pij,apj->ai", precisions, sums))
-
-        expected = means[:, None] * seen
-        mixed = np.einsum("api,apj->pij", sums - sizes[..., None] * expected / 2, expected)
-        scatter = (squares.sum(axis=0) - mixed - mixed.mT).reshape(-1, n_visits, n_outcomes, n_visits, n_outcomes)
-        of_levels, units = scatter.sum(axis=(1, 3)) / visits[:, None, None] ** 2, sizes.sum(axis=0)
-        of_noise = np.einsum("pvivj->ij", scatter) - np.einsum("p,pij->ij", visits, of_levels)
-        within = of_noise / max(units @ (visits - 1), 1) + _FLOOR * np.eye(n_outcomes)
-        half = _root((of_levels.sum(axis=0) - within * (units / visits).sum()) / max(units.sum(), 1))
-        between = half @ half
+        means, uncertainty = patterns.means_given(between, within)
+        between, within = patterns.covariances_given(means)
     return VisitModel(means.reshape(2, n_visits, n_outcomes), uncertainty, between, within)
 
 
+class _Patterns:
+    """The number, sum and summed outer product of courses, by arm (``a``) and pattern of attended visits (``p``)."""
+
+    def __init__(self, products: np.ndarray, n_visits: int, n_outcomes: int):
+        self.n_visits, self.n_outcomes = n_visits, n_outcomes
+        self.sizes, self.sums, self.squares = products[..., 0, 0], products[..., 0, 1:], products[..., 1:, 1:]
+        attended = (np.arange(1, 2**n_visits)[:, None] >> np.arange(n_visits)) & 1
+        self.n_attended = attended.sum(axis=1)
+        self.seen = np.repeat(attended, n_outcomes, axis=1)
+
+    def means_given(self, between: np.ndarray, within: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each arm's generalized least-squares course, and its covariance matrix."""
+        visits, identity = np.eye(self.n_visits), np.eye(self.n_visits * self.n_outcomes)
+        covariance = np.kron(np.ones_like(visits), between) + np.kron(visits, within)
+        # For each pattern, the inverse of the attended part of the covariance, padded with zeros.
+        both_seen = self.seen[:, :, None] * self.seen[:, None, :]
+        precisions = np.linalg.inv(np.where(both_seen, covariance, identity)) * both_seen
+        # A weak pull between successive visits defines the mean of a visit that nobody in the arm attended.
+        steps = np.kron(np.diff(visits, axis=0), np.eye(self.n_outcomes))
+        prior = steps.T @ steps + _FLOOR * identity
+
+        uncertainty = np.linalg.inv(np.einsum("ap,pij->aij", self.sizes, precisions) + prior)
+        weighted_sums = np.einsum("pij,apj->ai", precisions, self.sums)
+        return np.einsum("aij,aj->ai", uncertainty, weighted_sums), uncertainty
+
+    def covariances_given(self, means: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The covariances between and within units, from an analysis of variance of the residuals."""
+        expected = means[:, None] * self.seen
+        cross = np.einsum("api,apj->pij", self.sums - self.sizes[..., None] * expected / 2, expected)
+        scatter = (self.squares.sum(axis=0) - cross - cross.mT).reshape(-1, *[self.n_visits, self.n_outcomes] * 2)
+        of_levels = scatter.sum(axis=(1, 3)) / self.n_attended[:, None, None] ** 2
+        of_noise = np.einsum("pvivj->ij", scatter) - np.einsum("p,pij->ij", self.n_attended, of_levels)
+
+        units = self.sizes.sum(axis=0)
+        within = of_noise / max(units @ (self.n_attended - 1), 1) + _FLOOR * np.eye(self.n_outcomes)
+        root = _root((of_levels.sum(axis=0) - within * (units / self.n_attended).sum()) / max(units.sum(), 1))
+        return root @ root, within
+
+
 def _root(covariance: np.ndarray) -> np.ndarray:
     """The symmetric square root, with negative variances taken as 0."""
     variances, directions = np.linalg.eigh(covariance)

@@ -70,41 +70,46 @@ def rank_counts(
     subsets = subsets or {"all": F.lit(True)}
     rows = slice_values(rows, value)
     kept = [name for name in rows.columns if name not in (SLICE, LANE)]
-    lane = [*keys, SLICE, LANE]
-    present = F.isnotnull(value)
-    flags = {f"_{name}": F.when(member & present, 1).otherwise(0) for name, member in subsets.items()}
-    rows = rows.withColumns({**flags, "_is_row": F.lit(True)})
-
-    # Each lane is led by a header, which tells its rows what the rest of the group holds.
-    sizes = rows.groupBy(*lane).agg(*[F.sum(flag).alias(flag) for flag in flags])
-    group = f"PARTITION BY {', '.join(keys)}"
-    outside = [
-        f"""named_struct(
-                'below', sum({flag}) OVER ({group} ORDER BY {SLICE}) - sum({flag}) OVER ({group}, {SLICE}),
-                'tied', sum({flag}) OVER ({group}, {SLICE}) - {flag},
-                'total', sum({flag}) OVER ({group})) AS {flag}_outside"""
-        for flag in flags
-    ]
-    headers = sizes.selectExpr(*lane, "false AS _is_row", *outside)
-
-    so_far = Window.partitionBy(*lane).orderBy("_is_row", value)
+    lane, present = [SLICE, LANE, *keys], F.isnotnull(value)
+    weights = {f"_{name}": F.when(member & present, 1).otherwise(0) for name, member in subsets.items()}
+    rows = rows.withColumns({**weights, "_is_row": F.lit(True)})
+
+    so_far = Window.partitionBy(lane).orderBy("_is_row", value)
     peers = Window.partitionBy(*lane, "_is_row", value)
-    running = {f"{flag}_so_far": F.sum(flag).over(so_far) for flag in flags}
-    running |= {f"{flag}_outside": F.first(f"{flag}_outside").over(so_far) for flag in flags}
-    counted = (
-        rows.unionByName(headers, allowMissingColumns=True)
+    running, counts = {}, []
+    for name in subsets:
+        running[f"_{name}_so_far"] = F.sum(f"_{name}").over(so_far)
+        running |= {told: F.max(told).over(so_far) for told in (f"_{name}_beside", f"_{name}_total")}
+        counts += [
+            f"_{name}_so_far - _{name}_peers AS {name}_below",
+            f"_{name}_peers + _{name}_beside AS {name}_tied",
+            f"_{name}_total AS {name}_total",
+        ]
+    return (
+        rows.unionByName(_lane_headers(rows, keys, list(weights)), allowMissingColumns=True)
         .withColumns(running)
-        .withColumns({f"{flag}_peers": F.sum(flag).over(peers) for flag in flags})
+        .withColumns({f"{weight}_peers": F.sum(weight).over(peers) for weight in weights})
         .where("_is_row")
+        .selectExpr(*kept, *counts)
     )
-    counts = []
-    for name in subsets:
-        counts += [
-            f"_{name}_outside.below + _{name}_so_far - _{name}_peers AS {name}_below",
-            f"_{name}_outside.tied + _{name}_peers AS {name}_tied",
-            f"_{name}_outside.total AS {name}_total",
+
+
+def _lane_headers(rows: DataFrame, keys: Sequence[str], weights: list[str]) -> DataFrame:
+    """One row to lead each lane, which tells the lane's rows what the rest of their group holds.
+
+    Its own weight is that of all lower slices. ``<weight>_beside`` is that of the slice's other lanes, whose rows
+    all have the same value as this lane's, and ``<weight>_total`` is that of the whole group.
+    """
+    sizes = rows.groupBy(*keys, SLICE, LANE).agg(*[F.sum(weight).alias(weight) for weight in weights])
+    group, told = f"PARTITION BY {', '.join(keys)}", []
+    for weight in weights:
+        in_slice = f"sum({weight}) OVER ({group}, {SLICE})"
+        told += [
+            f"sum({weight}) OVER ({group}) AS {weight}_total",
+            f"{in_slice} - {weight} AS {weight}_beside",
+            f"sum({weight}) OVER ({group} ORDER BY {SLICE}) - {in_slice} AS {weight}",
         ]
-    return counted.selectExpr(*kept, *counts)
+    return sizes.selectExpr(*keys, SLICE, LANE, "false AS _is_row", *told)
 
 
 def midrank(subset: str = "all") -> Column:

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from cytoloom.functions.fields import clean_text, is_blank, parse_integer
 from cytoloom.operators.dedupe import absent_from, first_per_key
-from cytoloom.schema import POPULATIONS, SHEET_KEYS, SHEET_LABELS, SHEET_OPTIONAL_INTEGERS, SUBJECT_ATTRIBUTES, TIME
+from cytoloom.schema import (
+    POPULATIONS,
+    SHEET_COLUMNS,
+    SHEET_KEYS,
+    SHEET_LABELS,
+    SHEET_OPTIONAL_INTEGERS,
+    SUBJECT_ATTRIBUTES,
+    TIME,
+)
 from cytoloom.study import unpivot
 
 _INTEGERS = (*SHEET_OPTIONAL_INTEGERS, *POPULATIONS)
@@ -55,9 +63,20 @@ def loadable_rows(sheet_rows: DataFrame) -> DataFrame:
 
 
 def rows_set_aside(sheet_rows: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The raw rows that are not among ``loaded``, with the ``reason``: invalid or repeated_sample."""
-    others = with_validity(sheet_rows.join(loaded, "row_id", "left_anti"))
-    return others.withColumn("reason", F.expr("if(valid, 'repeated_sample', 'invalid')")).drop("valid")
+    """The rows that are not among ``loaded``, with the ``reason``: invalid or repeated_sample.
+
+    An invalid row keeps its raw ``fields`` for correction. The others drop them before the join, which makes its
+    shuffle narrow. It is an outer join because Spark would move an anti join ahead of that step.
+    """
+    judged = with_validity(sheet_rows).select(
+        "row_id",
+        "source_file",
+        "sample",
+        F.expr("if(valid, 'repeated_sample', 'invalid') AS reason"),
+        F.when(~F.col("valid"), F.struct(*SHEET_COLUMNS)).alias("fields"),
+    )
+    kept = loaded.selectExpr("row_id", "true AS is_loaded")
+    return judged.join(kept, "row_id", "left").where("is_loaded IS NULL").drop("is_loaded")
 
 
 def first_subject_rows(rows: DataFrame, order: Sequence[str] = ("row_id",), scope: Sequence[str] = ()) -> DataFrame:

@@ -112,6 +112,7 @@ def _reading_tasks(spark: SparkSession, path: str) -> int:
 
 def _fields(record: Column) -> Column:
     """A record's fields without their quoting. Only a record with quotes needs the pattern."""
+
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.like('"%"'), inner).otherwise(field)

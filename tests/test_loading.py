@@ -37,6 +37,8 @@ def test_every_row_is_either_loaded_or_quarantined(spark, awkward_dir):
     assert_same_rows(loaded.union(quarantined), rows.select("row_id"))
     faulty = {row["row_id"] for row in sheet_field_faults(rows).collect()}
     assert {row_id for row_id, reason in reasons(store).items() if reason == "invalid"} == faulty
+    kept_for_correction = store.read("quarantine").where("reason = 'invalid'").select("row_id", "fields.*")
+    assert_same_rows(kept_for_correction, rows.where(rows["row_id"].isin(faulty)).select(kept_for_correction.columns))
 
 
 def test_a_load_replaces_the_store_unless_it_is_strict_and_refuses(spark):

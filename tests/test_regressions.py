@@ -1,5 +1,6 @@
 """Model fits against dense, textbook calculations."""
 
+import itertools
 import math
 
 import numpy as np
@@ -79,15 +80,28 @@ def test_newton_backs_off_when_it_overshoots():
     assert [fit.parameters[0] for fit in fits.values()] == pytest.approx([3, 3])
 
 
+def test_newton_stops_where_rounding_noise_exceeds_the_tolerance():
+    noise = itertools.cycle([1e-8, -1e-8])
+
+    def evaluate(trials):
+        return {name: Fit(at, -1 - at @ at / 2, next(noise) - at, np.eye(1)) for name, at in trials.items()}
+
+    (fit,) = maximize(evaluate, {"noisy": np.ones(1)}, tolerance=1e-10).values()
+    assert fit.parameters[0] == pytest.approx(0, abs=1e-7)
+
+
 def dense_mixed_model(group: pd.DataFrame, variances: np.ndarray):
     design = np.column_stack([np.ones(len(group)), group["response"] == "yes"])
-    owner = pd.factorize(group["subject"])[0]
-    covariance = max(variances[0], 0) * np.equal.outer(owner, owner) + variances[1] * np.eye(len(group))
-    precision = np.linalg.inv(covariance)
+    precision, log_determinant = np.zeros((len(group), len(group))), 0.0
+    # Subject by subject, since NumPy has been seen to hang when inverting the whole matrix beside a Spark session.
+    for rows in group.groupby("subject").indices.values():
+        covariance = max(variances[0], 0) + variances[1] * np.eye(len(rows))
+        precision[np.ix_(rows, rows)] = np.linalg.pinv(covariance, hermitian=True)
+        log_determinant += np.log(np.linalg.eigvalsh(covariance)).sum()
     uncertainty = np.linalg.inv(design.T @ precision @ design)
     coefficients = uncertainty @ design.T @ precision @ group["percentage"]
     residuals = group["percentage"] - design @ coefficients
-    log_likelihood = -(np.linalg.slogdet(covariance).logabsdet + residuals @ precision @ residuals) / 2
+    log_likelihood = -(log_determinant + residuals @ precision @ residuals) / 2
     return log_likelihood, [*coefficients, math.sqrt(uncertainty[1, 1])]
 
 
@@ -138,6 +152,15 @@ def test_dirichlet_multinomial_recovers_planted_parameters(spark, tmp_path, prec
     assert list(found.loc[list(POPULATIONS), "alpha"]) == pytest.approx(alphas, rel=0.15)
 
 
+def test_dirichlet_multinomial_finds_a_maximum_that_the_starting_grid_misses(spark, tmp_path):
+    panels = np.array([[0, 0, 0, 2, 0], [17, 32, 3, 0, 548]])
+    study = make_study(spark, tmp_path, [{"subject": "a", "counts": counts} for counts in panels])
+    log_alphas = np.log([row["alpha"] for row in regressions.count_overdispersion(study).collect()])
+    likelihood, sums = dirichlet_multinomial_likelihood(panels), panels.sum(axis=0)
+    assert_is_a_maximum(likelihood, log_alphas, 1e-3)
+    assert likelihood(log_alphas) > sums @ np.log(sums / sums.sum()) + 1
+
+
 @pytest.mark.parametrize(
     "panels",
     [
@@ -158,7 +181,7 @@ def dense_batch_offsets(group: pd.DataFrame) -> pd.Series:
     batches, levels = pd.get_dummies(group["batch"]), pd.get_dummies(group["level"])
     design = np.hstack([batches, levels]).astype(float)
     penalty = np.diag([10.0] * batches.shape[1] + [0.0] * levels.shape[1])
-    solution = np.linalg.solve(design.T @ design + penalty, design.T @ group["value"])
+    solution = np.linalg.pinv(design.T @ design + penalty, hermitian=True) @ design.T @ group["value"]
     return pd.Series(solution[: batches.shape[1]], batches.columns)
 
 

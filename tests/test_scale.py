@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cytoloom.plans import audits, baseline, frequencies, longitudinal, responders
-from cytoloom.plans.records import loadable_rows
+from cytoloom.plans.records import loadable_rows, rows_set_aside
 from cytoloom.session import changed_settings
 from cytoloom.sources.tables import read_table
 from cytoloom.study import Study
@@ -82,5 +82,6 @@ def test_repeated_samples_are_dropped_before_the_shuffle(spark, trial_dir):
 
 def test_field_parsing_stays_small_enough_for_the_jvm_to_compile(spark, trial_dir):
     with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        code = plan_of(loadable_rows(read_table(spark, trial_dir, "sheet_rows")), "codegen")
+        rows = read_table(spark, trial_dir, "sheet_rows")
+        code = plan_of(loadable_rows(rows), "codegen") + plan_of(rows_set_aside(rows, rows.limit(1)), "codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

@@ -82,14 +82,18 @@ def test_exports_read_back_exactly(spark):
     assert_same_rows(Exports(spark).publish(rows=spark.createDataFrame(rows).coalesce(1))["rows"], rows)
 
 
-def test_checkpoints_go_to_the_configured_folder(spark, table):
-    folder = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(folder.glob("*/rdd-*"))
-    checkpoint(table(a=1))
-    assert set(folder.glob("*/rdd-*")) - before
+def test_checkpoints_go_to_the_shared_folder(spark, table):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    in_use = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(in_use.iterdir())
+    rows = checkpoint(table(a=1))
+    assert in_use.is_relative_to(folder) and set(in_use.iterdir()) - before and rows.count() == 1
 
 
-def test_a_cluster_never_gets_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_uses_its_configured_folder_and_never_a_local_one():
+    chosen = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert [shared_folder(configured)] == chosen == ["hdfs:///shared"]
