@@ -17,6 +17,8 @@ from cytoloom.workspace import checkpoint, lookup_table
 
 # The most edges that a task holds in memory at once, give or take one Arrow batch.
 _EDGES_IN_MEMORY = 2_000_000
+# A task that holds only a handful of edges has nothing to collapse, so partitions are merged up to this size.
+_EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,13 +26,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of one type. Direction, repeats and loops do not matter.
     """
-    links = _collapse_locally(_downhill(edges))
+    links = checkpoint(_downhill(edges))
+    tasks = 1 + links.count() // _EDGES_PER_TASK
+    links = _collapse_locally(links, tasks)
     while not _is_star_forest(links):
-        links = _collapse_locally(_small_star(checkpoint(_large_star(links))))
+        links = _collapse_locally(_small_star(checkpoint(_large_star(links))), tasks)
     roots = links.select("root").distinct().selectExpr("root AS node", "root")
     return links.union(roots)
 
 
+def smallest_reachable(n_nodes: int, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``n_nodes`` - 1 of a graph held in memory, the smallest one of its component."""
+    parent = np.arange(n_nodes)
+    while (apart := parent[one_end] != parent[other_end]).any():
+        one_end, other_end = parent[one_end[apart]], parent[other_end[apart]]
+        np.minimum.at(parent, np.maximum(one_end, other_end), np.minimum(one_end, other_end))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+    return parent
+
+
 def _downhill(edges: DataFrame) -> DataFrame:
     """The distinct edges, each pointing from its larger ``node`` to its smaller ``root``."""
     pointed = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
@@ -55,7 +70,7 @@ def _is_star_forest(links: DataFrame) -> bool:
     return ends.groupBy("node").agg(F.expr("sum(points) > 0 AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
 
 
-def _collapse_locally(links: DataFrame) -> DataFrame:
+def _collapse_locally(links: DataFrame, tasks: int) -> DataFrame:
     """Let every task replace its own edges by stars, which keeps all components as they are."""
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -67,18 +82,12 @@ def _collapse_locally(links: DataFrame) -> DataFrame:
         if held:
             yield _stars(pa.Table.from_batches(held))
 
-    return checkpoint(links.mapInArrow(collapse, links.schema).distinct())
+    return checkpoint(links.coalesce(tasks).mapInArrow(collapse, links.schema).distinct().coalesce(tasks))
 
 
 def _stars(links: pa.Table) -> pa.RecordBatch:
     """Edges that connect the same nodes as ``links``, with each node pointing at its component's smallest."""
     nodes = pc.unique(pa.chunked_array([*links["node"].chunks, *links["root"].chunks])).sort()
-    upper, lower = (pc.index_in(links[end], nodes).to_numpy() for end in ("node", "root"))
-    parent = np.arange(len(nodes))
-    while (apart := parent[upper] != parent[lower]).any():
-        upper, lower = parent[upper[apart]], parent[lower[apart]]
-        np.minimum.at(parent, np.maximum(upper, lower), np.minimum(upper, lower))
-        while (parent[parent] != parent).any():
-            parent = parent[parent]
+    parent = smallest_reachable(len(nodes), *(pc.index_in(links[end], nodes).to_numpy() for end in ("node", "root")))
     children = np.flatnonzero(parent != np.arange(len(nodes)))
     return pa.record_batch({"node": nodes.take(children), "root": nodes.take(parent[children])})

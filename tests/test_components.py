@@ -45,6 +45,7 @@ def test_long_chains_and_hubs_over_many_tasks_take_few_passes(spark, monkeypatch
     edges += [(draw.randrange(10_000, 11_000), draw.randrange(10_000, 11_000)) for _ in range(450)]
     passes, large_star = [], components._large_star
     monkeypatch.setattr(components, "_large_star", lambda links: passes.append(1) or large_star(links))
+    monkeypatch.setattr(components, "_EDGES_PER_TASK", 500)
 
     with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = components.connected_components(spark.createDataFrame(edges, "a int, b int")).collect()
