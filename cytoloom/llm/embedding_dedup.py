@@ -26,7 +26,7 @@ def near_duplicate_vectors(
     threshold: float = 0.98,
     blocks: int = 4,
     words: int = 256,
-    filters: int = 48,
+    filters: int = 32,
     tile_size: int = 256,
     seed: int = 0,
 ) -> DataFrame:
@@ -99,7 +99,8 @@ def _tiles(vectors: DataFrame, tile_size: int) -> DataFrame:
     most of a small group's do, only the lowest is needed.
     """
     postings = vectors.select("node", "space", F.explode("filters").alias("filter"))
-    buckets = postings.groupBy("space", "filter").agg(F.expr("count(*) AS size"), F.expr("bit_xor(xxhash64(node)) AS who"))
+    who = F.bit_xor(F.xxhash64("node")).alias("who")
+    buckets = postings.groupBy("space", "filter").agg(F.count("*").alias("size"), who)
     needed = buckets.where("size > 1").groupBy("space", "size", "who").agg(F.min("filter").alias("filter"))
     needed = needed.select("space", "filter", F.ceil(F.col("size") / tile_size).alias("n_blocks"))
     members = postings.join(stored(needed.withColumn("bucket", F.monotonically_increasing_id())), ["space", "filter"])

@@ -13,8 +13,8 @@ class ProductCode:
     The space is turned at random and cut into ``blocks``. Each block has ``words`` random directions, and a filter
     is one from each block, so its inner product with a vector is a sum of one term for each block.
 
-    The caps are as high as lets the median vector pass ``filters`` of them. A vector that lies in a gap of the
-    code would pass few or none and lose its neighbours, so for it the height is lowered until it passes as many.
+    The caps are so high that one vector in ten passes more than ``filters`` of them. A vector in a gap of the code
+    would pass few or none and lose its neighbours, so for it the height is lowered until it passes that many.
     """
 
     def __init__(self, dimension: int, blocks: int, words: int, filters: int, seed: int):
@@ -26,7 +26,8 @@ class ProductCode:
         self._directions = (_unit(chance.standard_normal((blocks, words, width))) @ turn).reshape(-1, dimension)
         self._directions /= np.sqrt(blocks)
         self._blocks, self._words, self._filters = blocks, words, filters
-        self.height = np.median(self._last_needed(self.terms(_unit(chance.standard_normal((255, dimension))))))
+        probes = _unit(chance.standard_normal((256, dimension)))
+        self.height = np.quantile(self._last_needed(self.terms(probes)), 0.9)
 
     def terms(self, vectors: np.ndarray) -> np.ndarray:
         """What each word adds to a filter's inner product, by block, vector and word."""
