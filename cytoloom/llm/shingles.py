@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytoloom.llm.frames import stored, text_hash, whole_groups
+from cytoloom.llm.frames import stored, text_hash
+from cytoloom.llm.parcels import deliver, parcels, unpacked
 from cytoloom.llm.words import Words, gram_hashes, mix, ranges, running_total, small_batches, utf8
 from cytoloom.workspace import parallelism
 
 # The postings that a task combines before it sends them, and the text whose postings fill one bucket.
 _POSTINGS_AT_ONCE = 500_000
-_BYTES_PER_BUCKET = 4_000_000
+_BYTES_PER_BUCKET = 16_000_000
 
 
 def shingle_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -79,7 +80,7 @@ def _shared_counts(texts: DataFrame, length: int) -> DataFrame:
     """
     named = texts.where("doc_id IS NOT NULL")
     n_bytes = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(4 * parallelism(texts.sparkSession), n_bytes // _BYTES_PER_BUCKET)
+    n_buckets = max(parallelism(texts.sparkSession), n_bytes // _BYTES_PER_BUCKET)
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, hashes = [], []
@@ -89,19 +90,32 @@ def _shared_counts(texts: DataFrame, length: int) -> DataFrame:
             ids.append(rows["doc_id"].to_numpy()[owners[screened]])
             hashes.append(shingles[screened])
             if sum(map(len, ids)) >= _POSTINGS_AT_ONCE:
-                yield _parcels(np.concatenate(ids), np.concatenate(hashes), n_buckets)
+                yield _postings(np.concatenate(ids), np.concatenate(hashes), n_buckets)
                 ids, hashes = [], []
         if any(map(len, ids)):
-            yield _parcels(np.concatenate(ids), np.concatenate(hashes), n_buckets)
+            yield _postings(np.concatenate(ids), np.concatenate(hashes), n_buckets)
 
-    parcels = named.mapInArrow(post, "bucket long, ids array<long>, keys array<int>")
-    buckets = parcels.repartition("bucket").sortWithinPartitions("bucket")
-    counts = buckets.mapInArrow(_count_shared, "doc_id long, n_shared long")
-    return counts.groupBy("doc_id").agg(F.sum("n_shared").alias("n_shared"))
+    def count_shared(received: pa.RecordBatch) -> pa.RecordBatch:
+        keys = unpacked(received["keys"])
+        order = np.argsort(keys)
+        repeats = np.flatnonzero(np.diff(keys[order]) == 0)
+        shared = keys == 0
+        shared[order[repeats]] = shared[order[repeats + 1]] = True
+        ids, counts = np.unique(unpacked(received["ids"])[shared], return_counts=True)
+        return parcels(mix(ids) % n_buckets, ids=ids, counts=counts)
+
+    def add_up(received: pa.RecordBatch) -> pa.RecordBatch:
+        ids, document = np.unique(unpacked(received["ids"]), return_inverse=True)
+        totals = np.bincount(document, unpacked(received["counts"]))
+        return pa.record_batch({"doc_id": ids, "n_shared": totals.astype(np.int64)})
 
+    posted = named.mapInArrow(post, "destination int, ids array<long>, keys array<int>")
+    counted = deliver(posted, n_buckets, count_shared, "destination int, ids array<long>, counts array<long>")
+    return deliver(counted, n_buckets, add_up, "doc_id long, n_shared long")
 
-def _parcels(ids: np.ndarray, shingles: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """One row of postings for each bucket.
+
+def _postings(ids: np.ndarray, shingles: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """A parcel of postings for each bucket.
 
     Two postings prove that a shingle is shared. Any further ones are scattered over all buckets with the key 0,
     which stands for "shared", so that a very common shingle does not crowd its own bucket.
@@ -111,23 +125,4 @@ def _parcels(ids: np.ndarray, shingles: np.ndarray, n_buckets: int) -> pa.Record
     surplus = order[2:][ascending[2:] == ascending[:-2]]
     buckets, keys = (shingles >> 32) % n_buckets, shingles.astype(np.int32)
     buckets[surplus], keys[surplus] = mix(ids[surplus]) % n_buckets, 0
-    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-    used, sizes = np.unique(buckets.view(np.int64), return_counts=True)
-    offsets = pa.array(running_total(sizes), pa.int32())
-    return pa.record_batch({
-        "bucket": used,
-        "ids": pa.ListArray.from_arrays(offsets, ids[order]),
-        "keys": pa.ListArray.from_arrays(offsets, keys[order]),
-    })
-
-
-def _count_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for parcels in whole_groups(batches, ["bucket"]):
-        keys = parcels["keys"].flatten().to_numpy().view(np.uint32)
-        shingles = np.repeat(parcels["bucket"].to_numpy() << 32, parcels["keys"].value_lengths().to_numpy()) | keys
-        order = np.argsort(shingles)
-        repeats = np.flatnonzero(np.diff(shingles[order]) == 0)
-        shared = keys == 0
-        shared[order[repeats]] = shared[order[repeats + 1]] = True
-        ids, counts = np.unique(parcels["ids"].flatten().to_numpy()[shared], return_counts=True)
-        yield pa.record_batch({"doc_id": ids, "n_shared": counts})
+    return parcels(buckets, ids=ids, keys=keys)
