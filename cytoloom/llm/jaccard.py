@@ -9,12 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytoloom.llm.frames import keep_rows, stored
+from cytoloom.llm.prefixes import adaptive_prefixes
 from cytoloom.llm.shingles import shingle_sets
 from cytoloom.operators.components import connected_components
 
-# What it costs to verify a candidate, for each of its shingles, in units of one joined posting.
-_VERIFY_COST = 0.1
-
 
 class JaccardJoin:
     """The links between documents whose sets of ``words``-word shingles are at least ``percent`` alike.
@@ -37,7 +35,7 @@ class JaccardJoin:
         copies = self._documents.where("digest IS NOT NULL").groupBy("digest")
         distinct = copies.agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"))
         self._sets = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
-        self.prefixes = stored(_choose_prefixes(_rarest_first(self._sets), percent, max_matches))
+        self.prefixes = stored(adaptive_prefixes(self._sets, percent, max_matches))
 
     def members(self) -> DataFrame:
         """``doc_id`` and ``representative``, the smallest id with the same set, for documents that may have links."""
@@ -81,7 +79,7 @@ class JaccardJoin:
         return counted.where("count >= matches").select("node", "other_node")
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
-        sets = self.prefixes.select("node", "doc_id", "size", "shingles")
+        sets = self.prefixes.selectExpr("node", "doc_id", "size", "concat(prefix, rest) AS shingles")
         others = sets.toDF("other_node", "other_id", "other_size", "other_shingles")
         pairs = candidates.join(sets, "node").join(others, "other_node").selectExpr(
             "least(doc_id, other_id) AS doc_id",
@@ -105,46 +103,10 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     return keep_rows(docs, components.where("doc_id <=> component_id"))
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set's ``size``, the ``shingles`` that another set has too, and in how many sets each occurs.
-
-    The shingles that no other set has would come first. They match nothing, so only their number matters.
-    """
-    postings = sets.selectExpr("node", "doc_id", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
-    repeated = stored(postings.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1"))
-    by_set = postings.join(repeated, "shingle").groupBy("node", "doc_id", "size")
-    ordered = by_set.agg(F.sort_array(F.collect_list(F.struct("n_sets", "shingle"))).alias("ordered"))
-    return ordered.selectExpr("node", "doc_id", "size", "ordered.shingle AS shingles", "ordered.n_sets AS n_sets")
-
-
-def _choose_prefixes(sets: DataFrame, percent: int, max_matches: int) -> DataFrame:
-    """Add the cheapest number of ``matches``, and the ``prefix`` of ``shingles`` that goes with it."""
-    least_overlap = F.expr(f"(size * {percent} + 99) DIV 100")
-    shortest = F.size("shingles") - least_overlap + 1
-
-    def postings_met(matches: Column | int) -> Column:
-        lists = F.slice("n_sets", 1, (shortest + matches - 1).cast("int"))
-        return F.aggregate(lists, F.lit(0.0), lambda total, n_sets: total + n_sets - 1)
-
-    def priced(matches: Column) -> Column:
-        # A candidate uses up that many of the postings met, and one of them lies in the shortest prefix.
-        candidates = F.least(postings_met(1), postings_met(matches) / matches)
-        cost = postings_met(matches) + candidates * F.col("size") * _VERIFY_COST
-        return F.struct(cost.alias("cost"), matches.alias("matches"))
-
-    options = F.sequence(F.lit(1), F.least(F.lit(max_matches), least_overlap))
-    chosen = sets.where(shortest >= 1).withColumn("matches", F.array_min(F.transform(options, priced))["matches"])
-    prefix = (shortest + F.col("matches") - 1).cast("int")
-    return chosen.withColumns({"prefix": prefix, "typicality": postings_met(1) / F.col("size")}).drop("n_sets")
-
-
 def _postings(prefixes: DataFrame) -> DataFrame:
     """A row for each prefix ``shingle``, with the number of shingles ``remaining`` from it to the end of the set."""
-    cut = prefixes.withColumns(
-        {"n_shared": F.size("shingles").cast("long"), "shingles": F.slice("shingles", 1, F.col("prefix"))}
-    )
-    postings = cut.select("*", F.posexplode("shingles").alias("position", "shingle"))
-    return postings.withColumn("remaining", F.expr("n_shared - position")).drop("shingles", "prefix", "position")
+    postings = prefixes.select("*", F.posexplode("prefix").alias("position", "shingle"))
+    return postings.withColumn("remaining", F.expr("n_shared - position")).drop("prefix", "rest", "position")
 
 
 def _outside_largest_component(postings: DataFrame) -> DataFrame:
