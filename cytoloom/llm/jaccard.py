@@ -63,10 +63,22 @@ class JaccardJoin:
 
         postings = _postings(_with_component(self.prefixes, roots))
         once = F.expr("a.component_id != b.component_id AND (b.component_id = a.largest OR a.node < b.node)")
-        bridges = self._verify(self._candidates(_outside_largest_component(postings), postings, once))
+        bridges = self._verify(self._candidates(self._outsiders(postings), postings, once))
         roots = connected_components(bridges.select("doc_id", "other_id").union(roots))
         return _with_component(self._documents, roots).select("doc_id", "n_shingles", "component_id", "text_hash")
 
+    def _outsiders(self, postings: DataFrame) -> DataFrame:
+        """The postings outside the ``largest`` component of their list. Every unconnected pair has one of them.
+
+        A posting that comes too late in its set even for the list's smallest set never meets the list.
+        """
+        parts = postings.groupBy("shingle", "component_id").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+        lists = parts.groupBy("shingle").agg(
+            F.expr("max_by(component_id, n) AS largest"), F.min("size").alias("smallest"), F.count("*").alias("n")
+        )
+        probes = postings.join(stored(lists.where("n > 1").drop("n")), "shingle").where("component_id != largest")
+        return stored(probes.where(self._suffices(F.expr("remaining + matches - 1"), F.expr("size + smallest"))))
+
     def _candidates(self, probes: DataFrame, postings: DataFrame, wanted: Column) -> DataFrame:
         """The pairs of a probe ``a`` and a posting ``b`` that share as many prefix shingles as both ask for."""
         matches = F.least("a.matches", "b.matches")
@@ -109,14 +121,6 @@ def _postings(prefixes: DataFrame) -> DataFrame:
     return postings.withColumn("remaining", F.expr("n_shared - position")).drop("prefix", "rest", "position")
 
 
-def _outside_largest_component(postings: DataFrame) -> DataFrame:
-    """The postings outside the ``largest`` component of their list. Every unconnected pair has one of them."""
-    parts = postings.groupBy("shingle", "component_id").count().groupBy("shingle")
-    lists = parts.agg(F.expr("max_by(component_id, (count, component_id)) AS largest"), F.count("*").alias("parts"))
-    mixed = stored(lists.where("parts > 1").drop("parts"))
-    return stored(postings.join(mixed, "shingle").where("component_id != largest"))
-
-
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots.toDF("doc_id", "root"), "doc_id", "left")
     return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")

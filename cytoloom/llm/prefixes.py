@@ -62,7 +62,9 @@ def _cheapest_cut(shared: np.ndarray, n_sets: np.ndarray, size: int, percent: in
     shortest = len(shared) - least_overlap + 1
     options = np.arange(1, min(max_matches, least_overlap) + 1)
     met_up_to = running_total(n_sets - 1)
-    met = met_up_to[shortest + options - 1]
+    # Partners are mostly of about the same size, and then only the front of the prefix can supply the matches.
+    usual_overlap = -(-2 * size * percent // (100 + percent))
+    met = met_up_to[np.maximum(len(shared) - usual_overlap + options, 0)]
     # A candidate uses up that many of the postings met, and one of them lies in the shortest prefix.
     candidates = np.minimum(met[0], met / options)
     matches = options[np.argmin(met + candidates * size * _VERIFY_COST)]
