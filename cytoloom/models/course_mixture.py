@@ -6,7 +6,7 @@ number of observations at any times. Noise follows Student's t, because with nor
 would take up classes of their own.
 """
 
-from collections.abc import Callable
+from collections import deque
 from dataclasses import dataclass
 from itertools import combinations_with_replacement, product
 
@@ -16,12 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytoloom.functions.arrays import from_matrix, to_matrix
-from cytoloom.functions.numeric import hashed_uniform
 from cytoloom.models.fitting import sum_over_batches
 
-_SAMPLE_SIZE = 3000
 _STARTS = 4
-_MAX_PASSES = 300
+_MAX_PASSES = 1000
+
+# A start has converged once its last few passes together gained less log-likelihood per unit than this.
+_TOLERANCE = 1e-6
+_PATIENCE = 3
+
+# How many of its latest steps a start extrapolates from, and how far it tries to carry on in their direction.
+_MEMORY = 6
+_STRIDES = (1, 4)
 
 # The degrees of freedom of the noise.
 _TAILS = 8
@@ -72,14 +78,32 @@ class CourseMixture:
 
     def expected_sums(self, units: pa.RecordBatch | pa.Table) -> np.ndarray:
         """Per class, the membership-weighted sums of 1, the degrees of freedom, the likelihood and the scatter."""
-        scatters, freedom = to_matrix(units["scatter"], self.width**2), units["n"].to_numpy() - 1
+        scatters, freedom = _on_grid(to_matrix(units["scatter"], self.width**2)), units["n"].to_numpy() - 1
         chances, weights, likelihoods = self.memberships(scatters, freedom)
-        plain = chances.T @ np.column_stack([np.ones(len(units)), freedom, likelihoods])
-        return np.hstack([plain, (chances * weights).T @ scatters])
+        plain = _on_grid(chances).T @ np.column_stack([np.ones(len(units)), freedom])
+        likelihood = _on_grid(chances * likelihoods[:, None], 30).sum(axis=0)
+        return np.column_stack([plain, likelihood, _on_grid(chances * weights).T @ scatters])
+
+    def by_falling_share(self) -> "CourseMixture":
+        order = np.argsort(-self.shares, kind="stable")
+        return CourseMixture(self.shares[order], self.slopes[order], self.noise)
+
+    def coordinates(self) -> np.ndarray:
+        """The parameters as a vector that stays valid however it is moved."""
+        values, axes = np.linalg.eigh(self.noise)
+        return np.concatenate([np.log(self.shares), self.slopes.ravel(), (axes * np.log(values) @ axes.T).ravel()])
+
+    def moved_to(self, coordinates: np.ndarray) -> "CourseMixture":
+        """The mixture at these :meth:`coordinates`, or at most one unit towards them."""
+        step = coordinates - self.coordinates()
+        coordinates = self.coordinates() + step / max(np.abs(step).max(), 1)
+        logs, slopes, noise = np.split(coordinates, np.cumsum([self.shares.size, self.slopes.size]))
+        values, axes = np.linalg.eigh(noise.reshape(self.noise.shape))
+        shares = np.exp(logs - np.logaddexp.reduce(logs))
+        return CourseMixture(shares, slopes.reshape(self.slopes.shape), axes * np.exp(values) @ axes.T)
 
     def refitted(self, sums: np.ndarray) -> "CourseMixture":
-        """The mixture that best explains :meth:`expected_sums`, with classes in order of falling share."""
-        sums = sums[np.argsort(-sums[:, _UNITS], kind="stable")]
+        """The mixture that best explains :meth:`expected_sums`."""
         n_terms, scatters = self.slopes.shape[1], sums[:, _SCATTER:].reshape(-1, self.width, self.width)
         of_terms, with_outcomes = scatters[:, :n_terms, :n_terms], scatters[:, :n_terms, n_terms:]
         slopes = np.linalg.solve(of_terms + _FLOOR * np.eye(n_terms), with_outcomes)
@@ -101,37 +125,63 @@ def unit_scatters(rows: DataFrame, unit: list[str], vector: str, width: int, wei
     return totals.selectExpr(*totals.columns[: -len(sums) - 1], f"array({entries}) AS scatter")
 
 
-def fit_course_mixture(units: DataFrame, unit: str, n_terms: int, n_outcomes: int, n_classes: int) -> CourseMixture:
+def fit_course_mixture(units: DataFrame, n_terms: int, n_outcomes: int, n_classes: int) -> CourseMixture:
     """Fit checkpointed :func:`unit_scatters`, whose vectors hold the time terms and then the outcomes.
 
-    Random starts compete on a bounded sample chosen by hash. The best is then refined on all units.
+    Several random starts climb on all units, in passes that they share, and the highest wins. Raises
+    ``ArithmeticError`` if one of them does not converge.
     """
-    sampled = units.where(hashed_uniform(unit) * units.count() <= _SAMPLE_SIZE)
-    sample = sampled.select(unit, "n", "scatter").toArrow().sort_by(unit).combine_chunks()
-    random, even = np.random.default_rng(0), np.full(n_classes, 1 / n_classes)
-    starts = [
-        CourseMixture(even, random.normal(0, 0.3, (n_classes, n_terms, n_outcomes)), 0.05 * np.eye(n_outcomes))
-        for _ in range(_STARTS)
-    ]
-    attempts = [_iterate(start, lambda mixture: mixture.expected_sums(sample), 1e-6) for start in starts]
-    _, best = max(attempts, key=lambda attempt: attempt[0])
+    random, even, n_units = np.random.default_rng(0), np.full(n_classes, 1 / n_classes), units.count()
+    slopes = random.normal(0, 0.3, (_STARTS, n_classes, n_terms, n_outcomes))
+    climbs = [_Climb(CourseMixture(even, start, 0.05 * np.eye(n_outcomes))) for start in slopes]
+    for _ in range(_MAX_PASSES):
+        climbing = [climb for climb in climbs if climb.trials]
+        if not climbing:
+            return max(climbs, key=lambda climb: climb.likelihoods[-1]).best
+        sums = iter(_expected_sums(units, [trial for climb in climbing for trial in climb.trials]))
+        for climb in climbing:
+            climb.advance([next(sums) for _ in climb.trials], n_units)
+    raise ArithmeticError(f"The course classes did not converge in {_MAX_PASSES} passes.")
 
-    rows, shape = units.select("n", "scatter"), (n_classes, 3 + best.width**2)
-    return _iterate(best, lambda mixture: sum_over_batches(rows, mixture.expected_sums, shape), 1e-3)[1]
 
+def _expected_sums(units: DataFrame, mixtures: list[CourseMixture]) -> np.ndarray:
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        return np.stack([mixture.expected_sums(batch) for mixture in mixtures])
 
-def _iterate(
-    mixture: CourseMixture, expect: Callable[[CourseMixture], np.ndarray], tolerance: float
-) -> tuple[float, CourseMixture]:
-    """Alternate the two steps until the log-likelihood per unit gains less than ``tolerance``."""
-    likelihood = -np.inf
-    for _ in range(_MAX_PASSES):
-        sums = expect(mixture)
-        previous, likelihood = likelihood, sums[:, _LIKELIHOOD].sum() / max(sums[:, _UNITS].sum(), 1)
-        mixture = mixture.refitted(sums)
-        if likelihood - previous < tolerance:
-            break
-    return likelihood, mixture
+    shape = (len(mixtures), len(mixtures[0].shares), _SCATTER + mixtures[0].width ** 2)
+    return sum_over_batches(units.select("n", "scatter"), of_batch, shape)
+
+
+class _Climb:
+    """One start's progress. ``trials`` are the mixtures to evaluate in the next pass; none once it has converged.
+
+    Plain EM creeps where classes overlap. So beside its step, a pass tries Anderson's extrapolation (1965) of the
+    latest steps and a few longer strides, and the climb goes on from whichever is likeliest.
+    """
+
+    def __init__(self, start: CourseMixture):
+        self.trials, self.best, self.likelihoods = [start], start, []
+        self._steps = deque(maxlen=_MEMORY)
+
+    def advance(self, sums: list[np.ndarray], n_units: int) -> None:
+        trial, found = max(zip(self.trials, sums), key=lambda pair: pair[1][:, _LIKELIHOOD].sum())
+        self.likelihoods.append(found[:, _LIKELIHOOD].sum() / max(n_units, 1))
+        refitted = trial.refitted(found)
+        self.best = refitted.by_falling_share()
+        if len(self.likelihoods) > _PATIENCE and self.likelihoods[-1] - self.likelihoods[-1 - _PATIENCE] < _TOLERANCE:
+            self.trials = []
+            return
+        self._steps.append((trial.coordinates(), refitted.coordinates()))
+        starts, ends = np.array(self._steps).swapaxes(0, 1)
+        blend = np.linalg.lstsq(np.diff(ends - starts, axis=0).T, ends[-1] - starts[-1])[0]
+        heading = ends[-1] - starts[max(len(starts) - 2, 0)]
+        further = [ends[-1] - blend @ np.diff(ends, axis=0), *(ends[-1] + stride * heading for stride in _STRIDES)]
+        self.trials = [refitted, *map(refitted.moved_to, further)]
+
+
+def _on_grid(values: np.ndarray, bits: int = 17) -> np.ndarray:
+    """Round to so many binary places. Such numbers add up exactly, so the order of the rows cannot steer a climb."""
+    return np.rint(values * 2**bits) / 2**bits
 
 
 def _contrasts(slopes: np.ndarray) -> np.ndarray:

@@ -5,8 +5,6 @@ in the means, which is solved by conjugate gradients without ever being formed:
 the cells, where a cell is one level within one batch.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,89 +17,61 @@ _BATCH = ["model", "batch"]
 _LEVEL = ["model", "level"]
 
 
-def fit_batch_offsets(rows: DataFrame, penalty: float, max_cells_per_task: int = 1_000_000) -> DataFrame:
+def fit_batch_offsets(rows: DataFrame, penalty: float) -> DataFrame:
     """Minimize ``sum((value - mean[level] - offset[batch])^2) + penalty * sum(offset^2)`` per ``model``.
 
-    Returns ``model``, ``batch``, ``n``, ``mean`` and ``offset``. There must be few models. If each has at
-    most ``max_cells_per_task`` cells, a task per model iterates over them; otherwise Spark does.
+    Returns ``model``, ``batch``, ``n``, ``mean`` and ``offset``. There must be few models, but there may be any
+    number of levels and batches.
     """
     cells = checkpoint(rows.groupBy(*_BATCH, "level").agg(F.count("value").alias("n"), F.sum("value").alias("total")))
-    largest = cells.groupBy("model").count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_cells_per_task:
-        schema = f"{cells.select(_BATCH).schema.toDDL()}, n bigint, mean double, offset double"
-        return cells.groupBy("model").applyInPandas(lambda few: _solve_in_task(few, penalty), schema)
+    # A level that occurs in one batch only explains its cell in full, and so says nothing about the offsets.
+    shared = lookup_table(cells.groupBy(_LEVEL).count().where("count > 1"))
+    telling = lookup_table(cells.join(shared, _LEVEL, "left_semi"))
+    explained = telling.join(_solve(telling, penalty), _LEVEL).groupBy(_BATCH)
+    offsets = explained.agg((F.expr("sum(total - n * solution)") / (F.sum("n") + penalty)).alias("offset"))
+    batches = cells.groupBy(_BATCH).agg(F.sum("n").alias("n"), F.expr("sum(total) / sum(n) AS mean"))
+    return batches.join(offsets, _BATCH, "left").fillna({"offset": 0.0})
 
-    explained = cells.join(_solve_on_spark(cells, penalty), _LEVEL)
-    offset = F.expr("sum(total - n * solution)") / (F.sum("n") + penalty)
-    return explained.groupBy(_BATCH).agg(
-        F.sum("n").alias("n"), F.expr("sum(total) / sum(n) AS mean"), offset.alias("offset")
-    )
 
+def _solve(cells: DataFrame, penalty: float) -> DataFrame:
+    """Each level's mean as ``solution``, by conjugate gradients with a diagonal preconditioner.
 
-def _solve_in_task(cells: pd.DataFrame, penalty: float) -> pd.DataFrame:
-    """Conjugate gradients with a diagonal preconditioner, on one model's cells."""
-    (batch, batches), (level, _) = pd.factorize(cells["batch"]), pd.factorize(cells["level"])
-    n, total = cells["n"].to_numpy(float), cells["total"].to_numpy()
-    sizes = np.bincount(batch, n)
-
-    def offsets(sums: np.ndarray) -> np.ndarray:
-        return np.bincount(batch, sums) / (sizes + penalty)
-
-    def unexplained(sums: np.ndarray) -> np.ndarray:
-        return np.bincount(level, sums - n * offsets(sums)[batch])
-
-    diagonal = np.bincount(level, n * (1 - n / (sizes + penalty)[batch]))
-    solution, residual = np.zeros(len(diagonal)), unexplained(total)
-    direction = residual / diagonal
-    first = norm = residual @ direction
-    for _ in range(_MAX_STEPS):
-        if norm <= _TOLERANCE * first:
-            columns = {"n": sizes.astype(np.int64), "mean": np.bincount(batch, total) / sizes}
-            found = offsets(total - n * solution[level])
-            return pd.DataFrame({"model": cells["model"].iat[0], "batch": batches, **columns, "offset": found})
-        image = unexplained(n * direction[level])
-        length = norm / (direction @ image)
-        solution, residual = solution + length * direction, residual - length * image
-        previous, norm = norm, residual @ (residual / diagonal)
-        direction = residual / diagonal + norm / previous * direction
-    raise ArithmeticError(f"The batch offsets did not converge in {_MAX_STEPS} steps.")
-
-
-def _solve_on_spark(cells: DataFrame, penalty: float) -> DataFrame:
-    """The same iteration, with every vector a table. Returns each level's mean as ``solution``."""
+    In the arrangement of Chronopoulos and Gear (1989), a step needs its two inner products at the same moment. It
+    therefore writes one table, with a row per level, and collects two numbers per model.
+    """
 
-    def unexplained(sums: DataFrame) -> DataFrame:
+    def unexplained(sums: DataFrame, *carried: str) -> DataFrame:
         batches = sums.groupBy(_BATCH).agg(F.sum("total").alias("batch_total"), (F.sum("n") + penalty).alias("weight"))
-        by_level = sums.join(lookup_table(batches), _BATCH).groupBy(_LEVEL)
-        return by_level.agg(
-            F.expr("sum(total - n * batch_total / weight) AS image"), F.expr("sum(n * (1 - n / weight)) AS diagonal")
-        )
+        return lookup_table(sums.join(batches, _BATCH).groupBy(_LEVEL).agg(
+            F.expr("sum(total - n * batch_total / weight) AS image"),
+            F.expr("sum(n * (1 - n / weight)) AS diagonal"),
+            *[F.first(name).alias(name) for name in carried],
+        ))
 
     def per_model(numbers: dict) -> Column:
-        return F.create_map(*[F.lit(item) for pair in numbers.items() for item in pair])[F.col("model")]
-
-    def summed(vectors: DataFrame, term: str) -> dict:
-        return dict(vectors.groupBy("model").agg(F.sum(F.expr(term))).collect())
+        return F.zeroifnull(F.create_map(*[F.lit(item) for pair in numbers.items() for item in pair])[F.col("model")])
 
-    start = ["0D AS solution", "image AS residual", "image / diagonal AS direction", "diagonal"]
-    state = lookup_table(unexplained(cells).selectExpr(*_LEVEL, *start))
-    first = norms = summed(state, "residual * direction")
+    zero = F.lit(0.0)
+    vectors = {"solution": zero, "residual": F.col("image"), "direction": zero, "direction_image": zero}
+    state, first, norms, lengths = unexplained(cells), {}, {}, {}
     for _ in range(_MAX_STEPS):
-        active = [model for model, norm in norms.items() if norm > _TOLERANCE * first[model]]
-        if not active:
+        spread = cells.join(state.withColumns(vectors), _LEVEL).withColumn("total", F.expr("n * residual / diagonal"))
+        state = unexplained(spread, *vectors)
+        products = [F.expr(f"sum({vector} * residual / diagonal)") for vector in ("residual", "image")]
+        momenta, earlier_lengths, lengths = {}, lengths, {}
+        for model, norm, bend in state.groupBy("model").agg(*products).collect():
+            if norm > _TOLERANCE * first.setdefault(model, norm):
+                momenta[model] = norm / norms[model] if model in earlier_lengths else 0.0
+                lengths[model] = norm / (bend - momenta[model] * norm / earlier_lengths.get(model, 1.0))
+                norms[model] = norm
+        if not lengths:
             return state.select(*_LEVEL, "solution")
-        images = unexplained(cells.join(state, _LEVEL).withColumn("total", F.expr("n * direction")))
-        state = checkpoint(state.join(images.drop("diagonal"), _LEVEL))
-        bends = summed(state, "direction * image")
-        length = F.zeroifnull(per_model({model: norms[model] / bends[model] for model in active}))
-        state = state.withColumns(
-            {
-                "solution": F.col("solution") + length * F.col("direction"),
-                "residual": F.col("residual") - length * F.col("image"),
-            }
-        )
-        previous, norms = norms, summed(state, "residual * residual / diagonal")
-        momentum = F.zeroifnull(per_model({model: norms[model] / previous[model] for model in active}))
-        direction = F.expr("residual / diagonal") + momentum * F.col("direction")
-        state = lookup_table(state.withColumn("direction", direction).drop("image"))
+        direction = F.expr("residual / diagonal") + per_model(momenta) * F.col("direction")
+        image = F.col("image") + per_model(momenta) * F.col("direction_image")
+        vectors = {
+            "solution": F.col("solution") + per_model(lengths) * direction,
+            "residual": F.col("residual") - per_model(lengths) * image,
+            "direction": direction,
+            "direction_image": image,
+        }
     raise ArithmeticError(f"The batch offsets did not converge in {_MAX_STEPS} steps.")

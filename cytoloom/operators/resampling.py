@@ -30,9 +30,6 @@ _EXACT_RANKS = 16
 # The histograms of this many resamples travel as one vector.
 _BUNDLE = 100
 
-# NumPy draws hypergeometric values only from urns smaller than this.
-_LARGEST_URN = 10**9
-
 Split = Callable[[np.random.Generator, np.ndarray, int, int], np.ndarray]
 
 
@@ -215,11 +212,16 @@ def split_with_return(random: np.random.Generator, draws: np.ndarray, left: int,
 
 
 def split_without_return(random: np.random.Generator, draws: np.ndarray, left: int, right: int) -> np.ndarray:
-    """How many draws fall on the ``left`` units when each unit can be drawn once."""
-    if right < _LARGEST_URN:
-        return random.hypergeometric(left, right, draws)
-    # With billions of units, the distribution cannot be told from a normal one.
-    total, share = left + right, left / (left + right)
-    spread = np.sqrt(draws * share * (1 - share) * (total - draws) / (total - 1))
-    drawn = np.rint(random.normal(draws * share, spread)).astype(np.int64)
-    return drawn.clip(np.maximum(draws - right, 0), np.minimum(draws, left))
+    """How many draws fall on the ``left`` units when each unit can be drawn once; exact for any number of units.
+
+    Marking every unit by a coin toss gives a uniform sample of about the right size. If it is too large, the draw
+    is repeated among the marked units. Otherwise they are all taken, and the rest is drawn from the unmarked.
+    """
+    urns, wanted = np.multiply.outer([left, right], np.ones_like(draws)), draws
+    taken = np.zeros_like(draws)
+    while wanted.any():
+        marked = random.binomial(urns, wanted / np.maximum(urns.sum(axis=0), 1))
+        fits = marked.sum(axis=0) <= wanted
+        taken, wanted = taken + fits * marked[0], wanted - fits * marked.sum(axis=0)
+        urns = np.where(fits, urns - marked, marked)
+    return taken

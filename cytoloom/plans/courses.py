@@ -50,7 +50,7 @@ def trajectory_classes(study: Study, cohort: Cohort = STUDY_COHORT, n_classes: i
     span = [F.min(TIME).alias("first_time"), F.max(TIME).alias("last_time")]
     subjects = unit_scatters(samples, ["subject", "response"], "point", len(COURSE_KNOTS) + _N_RATIOS, "weight", *span)
     subjects = checkpoint(subjects.where("first_time < last_time"))
-    mixture = fit_course_mixture(subjects, "subject", len(COURSE_KNOTS), _N_RATIOS, n_classes)
+    mixture = fit_course_mixture(subjects, len(COURSE_KNOTS), _N_RATIOS, n_classes)
 
     members = subjects.withColumn("chances", mixture.membership_column()).selectExpr(
         "subject",

@@ -6,10 +6,12 @@ import pyarrow as pa
 import pytest
 
 from cytoloom.functions.arrays import from_matrix
+from cytoloom.models import course_mixture
 from cytoloom.models.imputation import fit_visit_model
 from cytoloom.plans import courses
 from cytoloom.schema import POPULATIONS, TIME
 from cytoloom.session import changed_settings
+from cytoloom.workspace import checkpoint
 from tests.support import assert_same_rows, complete_samples, make_study, share_of_pairs_won, to_pandas
 
 
@@ -46,6 +48,34 @@ def test_a_few_spoilt_samples_do_not_take_up_a_class(spark, tmp_path):
     assert (to_pandas(members, "subject")["class_no"] == np.where(np.arange(400) < 150, 2, 1)).mean() > 0.95
 
 
+def overlapping_units(n_units: int) -> tuple[pa.Table, course_mixture.CourseMixture]:
+    """Scatters of four visits each, from three classes that lie within the noise of each other."""
+    random, shares = np.random.default_rng(5), np.array([0.5, 0.3, 0.2])
+    slopes, times = np.array([[[0.0, 0.0]], [[0.6, 0.1]], [[0.1, -0.7]]]), np.linspace(0, 1, 4)[:, None]
+    noise = random.normal(0, 0.2, (n_units, 4, 2)) / np.sqrt(random.chisquare(8, (n_units, 1, 1)) / 8)
+    outcomes = times @ slopes[random.choice(3, n_units, p=shares)] + noise
+    points = np.concatenate([np.broadcast_to(times, (n_units, 4, 1)), outcomes], axis=2)
+    points -= points.mean(axis=1, keepdims=True)
+    units = pa.table({"n": np.full(n_units, 4), "scatter": from_matrix((points.mT @ points).reshape(n_units, -1))})
+    return units, course_mixture.CourseMixture(shares, slopes, 0.04 * np.eye(2))
+
+
+def test_overlapping_classes_reach_the_likelihood_of_plain_em_on_all_subjects(spark):
+    units, plain = overlapping_units(32_000)
+    for _ in range(300):
+        plain = plain.refitted(plain.expected_sums(units))
+    found = course_mixture.fit_course_mixture(checkpoint(spark.createDataFrame(units).coalesce(4)), 1, 2, 3)
+    likelihood, plain_likelihood = (mixture.expected_sums(units)[:, 2].sum() for mixture in (found, plain))
+    assert likelihood > plain_likelihood - 0.1
+    np.testing.assert_allclose(found.shares, plain.shares, atol=0.005)
+
+
+def test_a_course_fit_that_does_not_converge_says_so(spark, monkeypatch):
+    monkeypatch.setattr(course_mixture, "_MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        course_mixture.fit_course_mixture(spark.createDataFrame(overlapping_units(100)[0]).coalesce(1), 1, 2, 3)
+
+
 def test_every_subject_with_two_days_gets_a_class_repeatably(spark, data_dir):
     found = courses.trajectory_classes_job(spark, data_dir)
     samples = complete_samples(data_dir).query(f"condition == 'melanoma' and sample_type == 'PBMC' and {TIME} >= 0")

@@ -198,11 +198,11 @@ def test_batch_effects_match_the_normal_equations(spark, data_dir):
         np.testing.assert_allclose(found.loc[population], expected, atol=1e-7)
 
 
-def test_batch_effects_are_the_same_when_spark_iterates(spark):
+def test_batch_offsets_of_chained_batches_and_of_a_model_without_signal(spark):
     random = np.random.default_rng(4)
     batch = random.integers(12, size=400)
     rows = pd.DataFrame({"model": "noisy", "batch": batch, "level": (batch + random.integers(6, size=400)) // 6})
     rows = pd.concat([rows.assign(value=batch + random.normal(20, 3, 400)), rows.assign(model="zero", value=0.0)])
-    found = to_pandas(fit_batch_offsets(spark.createDataFrame(rows), 10.0, max_cells_per_task=5), ["model", "batch"])
+    found = to_pandas(fit_batch_offsets(spark.createDataFrame(rows), 10.0), ["model", "batch"])
     for model, group in rows.groupby("model"):
         np.testing.assert_allclose(found.loc[model, "offset"], dense_batch_offsets(group), atol=1e-7)
