@@ -16,6 +16,7 @@ from cytoloom.plans.reports import load_and_analyze, summarize_results
 from cytoloom.plans.uploads import load_files_together, rejected_files
 from cytoloom.session import build_session
 from cytoloom.sources.exports import Exports
+from cytoloom.sources.sheets import Sheets
 from cytoloom.sources.store import Store
 
 ANY = "*"
@@ -42,13 +43,13 @@ def _list() -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     store = Store(spark, options.store)
-    load_files_together(store, options.sheets, options.strict)
+    load_files_together(store, Sheets(spark, options.sheets), options.strict)
     table_row_counts_job(spark, store.path).show()
     _show_rejected(rejected_files(store.read("files")), options.show)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    results = load_and_analyze(spark, options.sheets, options.output, _cohort(options), options.strict)
+    results = load_and_analyze(spark, Sheets(spark, options.sheets), options.output, _cohort(options), options.strict)
     summarize_results(results).show(options.show, truncate=False)
     _show_rejected(results["rejected_files"], options.show)
 

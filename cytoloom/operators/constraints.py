@@ -1,7 +1,4 @@
-"""Primary-key, foreign-key and not-null checks, which Parquet tables do not enforce by themselves.
-
-Each returns the violations, so a sound table gives no rows.
-"""
+"""Primary-key, foreign-key and not-null checks, which Parquet tables do not enforce by themselves."""
 
 from collections.abc import Sequence
 
@@ -9,22 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def repeated_keys(table: DataFrame, key: Sequence[str], usual: Sequence[str] = ()) -> DataFrame:
-    """The keys that stand on more than one row, with that number as ``n_rows``.
+def tally_rows(table: DataFrame, key: Sequence[str], required: Sequence[str], usual: Sequence[str] = ()) -> DataFrame:
+    """In one pass: ``n_rows``, those whose ``primary_key`` stands on several, and those that break ``not_null``.
 
     ``usual`` may list the common values of the key's last column. Those are counted side by side, so rows
     that differ only in them cross the shuffle as one. It does not change the result.
     """
-    if not usual:
-        return _rows_per_key(table, key).where("n_rows > 1")
     *leading, last = key
-    other = F.when(F.col(last).isin(*usual), None).otherwise(F.col(last)).alias("_other")
-    counts = [F.count_if(F.col(last) == value).alias(f"_n{index}") for index, value in enumerate(usual)]
-    tallies = table.groupBy(*leading, other).agg(F.count("*").alias("_n"), *counts)
-    names = tallies.columns[-len(usual) :]
-    pairs = [item for value, name in zip(usual, names) for item in (F.lit(value), name)]
-    lines = F.stack(F.lit(len(usual) + 1), *pairs, "_other", F.expr(" - ".join(["_n", *names])))
-    return tallies.select(*leading, lines.alias(last, "n_rows")).where("n_rows > 1")
+    is_usual = F.coalesce(F.col(last).isin(*usual), F.lit(False))
+    sizes = F.array(F.count_if(~is_usual), *[F.count_if(F.col(last) == value) for value in usual])
+    has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in required))
+    per_key = table.groupBy(*leading, F.when(~is_usual, F.col(last))).agg(
+        F.count("*").alias("_n"), sizes.alias("_sizes"), F.count_if(has_null).alias("_nulls")
+    )
+    repeated = " + ".join(f"if(_sizes[{index}] > 1, _sizes[{index}], 0)" for index in range(len(usual) + 1))
+    totals = {"n_rows": "_n", "primary_key": repeated, "not_null": "_nulls"}
+    return per_key.selectExpr(*[f"coalesce(sum({term}), 0) AS {name}" for name, term in totals.items()])
 
 
 def orphaned_keys(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -32,14 +29,5 @@ def orphaned_keys(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> Da
 
     The child is reduced to one row per key first, so a hot key does not reach the join.
     """
-    return _rows_per_key(child.dropna(subset=list(key)), key).join(parent, list(key), "left_anti")
-
-
-def missing_values(table: DataFrame, required: Sequence[str]) -> DataFrame:
-    """The required columns that hold nulls, as ``column_name`` and ``n_rows``."""
-    nulls = table.agg(*[F.count_if(F.isnull(name)).alias(name) for name in required])
-    return nulls.unpivot([], list(required), "column_name", "n_rows").where("n_rows > 0")
-
-
-def _rows_per_key(table: DataFrame, key: Sequence[str]) -> DataFrame:
-    return table.groupBy(*key).agg(F.count("*").alias("n_rows"))
+    per_key = child.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("n_rows"))
+    return per_key.join(parent, list(key), "left_anti")

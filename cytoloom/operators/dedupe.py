@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cytoloom.workspace import lookup_table
+
 _BROADCAST_BYTES = 8 * 1024 * 1024
 _ROW_OVERHEAD = 32
 
@@ -36,8 +38,19 @@ def narrowed(known: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> Data
     the scan. Otherwise it is returned whole.
     """
     named = delivery.select(*keys)
-    size = named.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + _ROW_OVERHEAD)).first()[0] or 0
-    return known.join(F.broadcast(named), list(keys), "left_semi") if size <= _BROADCAST_BYTES else known
+    return known.join(F.broadcast(named), list(keys), "left_semi") if _is_small(named) else known
+
+
+def rows_of_keys(known: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+    """Just those rows of a large table whose text key occurs in a delivery. The key may be hot on either side."""
+    named = delivery.select(key)
+    wanted = F.broadcast(named) if _is_small(named) else lookup_table(named.distinct())
+    return known.join(wanted, key, "left_semi").select(known.columns)
+
+
+def _is_small(keys: DataFrame) -> bool:
+    size = keys.agg(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD)).first()[0]
+    return (size or 0) <= _BROADCAST_BYTES
 
 
 def absent_from(rows: DataFrame, known: DataFrame, keys: Sequence[str], among: DataFrame) -> DataFrame:

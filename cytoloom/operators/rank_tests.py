@@ -28,28 +28,30 @@ from cytoloom.workspace import checkpoint, lookup_table
 EXACT_ARM_SIZE = 8
 
 
-def rank_arms(rows: DataFrame, keys: Sequence[str], value: str, in_first: Column) -> DataFrame:
-    """The keys, the value and ``in_first``, with rank counts for the subsets ``first`` and ``second``."""
+def rank_arms(rows: DataFrame, keys: Sequence[str], value: str, in_first: Column, weight: str = "1") -> DataFrame:
+    """The keys, the value, ``in_first`` and ``times``, with rank counts for the subsets ``first`` and ``second``."""
     slicing = [name for name in (SLICE, LANE) if name in rows.columns]
-    observations = rows.select(*keys, value, *slicing, in_first.alias("in_first")).where("in_first IS NOT NULL")
-    return rank_counts(observations, keys, value, {"first": F.col("in_first"), "second": ~F.col("in_first")})
+    observations = rows.select(*keys, value, *slicing, in_first.alias("in_first"), F.expr(weight).alias("times"))
+    arms = {"first": F.col("in_first"), "second": ~F.col("in_first")}
+    return rank_counts(observations.where("in_first IS NOT NULL"), keys, value, arms, "times")
 
 
-def rank_sums(rows: DataFrame, keys: Sequence[str], value: str, in_first: Column) -> DataFrame:
+def rank_sums(rows: DataFrame, keys: Sequence[str], value: str, in_first: Column, weight: str = "1") -> DataFrame:
     """Per group with both arms: sizes, medians, and the first arm's ``u`` with its tie-corrected variance.
 
-    A null value counts towards its arm's size, is skipped by the median, and makes ``u`` null.
+    A null value counts towards its arm's size, is skipped by the median, and makes ``u`` null. A row stands for
+    ``weight`` equal observations, which is a positive SQL expression.
     """
-    ranked = rank_arms(rows, keys, value, in_first).withColumns(
+    ranked = rank_arms(rows, keys, value, in_first, weight).withColumns(
         {"wins": exceeded("second"), "centred": centred_rank("first") + centred_rank("second")}
     )
     sums = ranked.groupBy(*keys).agg(
-        F.expr("count_if(in_first) AS n_first"),
-        F.expr("count_if(NOT in_first) AS n_second"),
+        F.expr("sum(if(in_first, times, 0)) AS n_first"),
+        F.expr("sum(if(in_first, 0, times)) AS n_second"),
         quantile(value, 0.5, "first").alias("median_first"),
         quantile(value, 0.5, "second").alias("median_second"),
-        F.expr(f"if(count({value}) = count(*), sum(if(in_first, wins, 0)), null) AS u"),
-        F.expr("sum(centred * centred) AS rank_spread"),
+        F.expr(f"if(count({value}) = count(*), sum(if(in_first, times * wins, 0)), null) AS u"),
+        F.expr("sum(times * centred * centred) AS rank_spread"),
         F.expr("max(first_tied + second_tied) > 1 AS has_ties"),
     )
     pairs, n = "double(n_first) * n_second", "double(n_first + n_second)"
@@ -60,7 +62,7 @@ def rank_sums(rows: DataFrame, keys: Sequence[str], value: str, in_first: Column
     )
 
 
-def mann_whitney(rows: DataFrame, keys: Sequence[str], value: str, in_first: Column) -> DataFrame:
+def mann_whitney(rows: DataFrame, keys: Sequence[str], value: str, in_first: Column, weight: str = "1") -> DataFrame:
     """:func:`rank_sums` with the two-sided ``p_value`` and its ``method``, ``exact`` or ``asymptotic``.
 
     The asymptotic method is the normal approximation with tie and continuity corrections.
@@ -68,7 +70,7 @@ def mann_whitney(rows: DataFrame, keys: Sequence[str], value: str, in_first: Col
     exact = F.expr(f"least(n_first, n_second) <= {EXACT_ARM_SIZE} AND NOT has_ties")
     z = F.expr("if(abs(u - u_expected) <= 0.5D, 0D, (abs(u - u_expected) - 0.5D) / sqrt(u_variance))")
     exact_p = exact_rank_sum_two_sided(F.when(exact, F.col("u")), F.col("n_first"), F.col("n_second"))
-    return rank_sums(rows, keys, value, in_first).withColumns(
+    return rank_sums(rows, keys, value, in_first, weight).withColumns(
         {
             "p_value": F.coalesce(exact_p, normal_two_sided(z)),
             "method": F.when(exact, "exact").otherwise("asymptotic"),

@@ -59,19 +59,20 @@ def _even_cuts(numbers: DataFrame) -> list[float]:
 
 
 def rank_counts(
-    rows: DataFrame, keys: Sequence[str], value: str, subsets: Mapping[str, Column] | None = None
+    rows: DataFrame, keys: Sequence[str], value: str, subsets: Mapping[str, Column] | None = None, weight: str = "1"
 ) -> DataFrame:
     """Tell every row how many rows of its group have a smaller value, an equal value, or any value.
 
     ``subsets`` names the kinds of row to count, each by a condition; the default, ``all``, is every
     row. For each name the result has ``<name>_below``, ``<name>_tied`` (the row itself included) and
-    ``<name>_total``. Rows with a null value are kept but never counted.
+    ``<name>_total``. Rows with a null value are kept but never counted. A row counts ``weight`` times, which is
+    an SQL expression.
     """
     subsets = subsets or {"all": F.lit(True)}
     rows = slice_values(rows, value)
     kept = [name for name in rows.columns if name not in (SLICE, LANE)]
     lane, present = [SLICE, LANE, *keys], F.isnotnull(value)
-    weights = {f"_{name}": F.when(member & present, 1).otherwise(0) for name, member in subsets.items()}
+    weights = {f"_{name}": F.when(member & present, F.expr(weight)).otherwise(0) for name, member in subsets.items()}
     rows = rows.withColumns({**weights, "_is_row": F.lit(True)})
 
     so_far = Window.partitionBy(lane).orderBy("_is_row", value)
@@ -88,7 +89,7 @@ def rank_counts(
     return (
         rows.unionByName(_lane_headers(rows, keys, list(weights)), allowMissingColumns=True)
         .withColumns(running)
-        .withColumns({f"{weight}_peers": F.sum(weight).over(peers) for weight in weights})
+        .withColumns({f"{name}_peers": F.sum(name).over(peers) for name in weights})
         .where("_is_row")
         .selectExpr(*kept, *counts)
     )

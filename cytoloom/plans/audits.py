@@ -97,11 +97,11 @@ def store_findings(study: Study) -> DataFrame:
     counted = study.cell_counts.groupBy("sample_id").agg(
         F.count_if(F.col("population").isin(*POPULATIONS)).alias("n_sheet"),
         F.min("count").alias("lowest"),
-        F.sum("count").alias("total"),
+        F.try_sum("count").alias("total"),
     )
     rules = {
         "sample_without_subject": "subject_id IS NOT NULL AND subject_stored IS NULL",
-        "sample_without_counts": "total IS NULL",
+        "sample_without_counts": "lowest IS NULL",
         "counts_without_sample": "subject_id IS NULL",
         "missing_population": f"n_sheet < {len(POPULATIONS)}",
         "negative_count": "lowest < 0",

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytoloom.operators.constraints import missing_values, orphaned_keys, repeated_keys
+from cytoloom.operators.constraints import orphaned_keys, tally_rows
 from cytoloom.schema import PARENT_TABLES, POPULATIONS, PRIMARY_KEYS, REQUIRED_COLUMNS, STORE_TABLES
 from cytoloom.study import Study
 
@@ -17,25 +17,28 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """How many rows of each of the three tables break each kind of constraint."""
+def table_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`constraint_violations`, and each table's size under the rule ``rows``."""
     checks = []
     for name in STORE_TABLES:
+        table, label = tables[name], f"'{name}' AS table_name"
         usual = POPULATIONS if name == "cell_counts" else ()
-        checks.append((name, "primary_key", repeated_keys(tables[name], PRIMARY_KEYS[name], usual)))
-        checks.append((name, "not_null", missing_values(tables[name], REQUIRED_COLUMNS[name])))
+        lines = "stack(3, 'rows', n_rows, 'primary_key', primary_key, 'not_null', not_null) AS (rule, n_rows)"
+        checks.append(tally_rows(table, PRIMARY_KEYS[name], REQUIRED_COLUMNS[name], usual).selectExpr(label, lines))
         if parent := PARENT_TABLES.get(name):
-            checks.append((name, "foreign_key", orphaned_keys(tables[name], tables[parent], PRIMARY_KEYS[parent])))
-    totals = [
-        rows.selectExpr(f"'{name}' AS table_name", f"'{rule}' AS rule", "coalesce(sum(n_rows), 0) AS n_rows")
-        for name, rule, rows in checks
-    ]
-    return reduce(DataFrame.union, totals)
+            orphans = orphaned_keys(table, tables[parent], PRIMARY_KEYS[parent])
+            checks.append(orphans.selectExpr(label, "'foreign_key'", "coalesce(sum(n_rows), 0)"))
+    return reduce(DataFrame.union, checks)
+
+
+def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How many rows of each of the three tables break each kind of constraint."""
+    return table_checks(tables).where("rule != 'rows'")
 
 
 def sample_inventory(study: Study) -> DataFrame:
     """Every sample with its subject's project and response, and the number and sum of its counts."""
-    counted = study.cell_counts.groupBy("sample_id").agg(F.count("*").alias("n"), F.sum("count").alias("total_count"))
+    counted = study.cell_counts.groupBy("sample_id").agg(F.expr("count(*) AS n"), F.expr("try_sum(count) total_count"))
     return (
         study.samples.join(study.subjects, "subject_id", "left")
         .join(counted, "sample_id", "left")

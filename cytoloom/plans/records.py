@@ -17,6 +17,7 @@ from cytoloom.schema import (
     TIME,
 )
 from cytoloom.study import unpivot
+from cytoloom.workspace import lookup_table
 
 _INTEGERS = (*SHEET_OPTIONAL_INTEGERS, *POPULATIONS)
 
@@ -26,10 +27,16 @@ def with_validity(records: DataFrame) -> DataFrame:
     return _parsed(records).select(*records.columns, "valid")
 
 
-def parse_numbers(records: DataFrame) -> DataFrame:
-    """:func:`with_validity`, with age, time and the counts as numbers."""
+def parse_numbers(records: DataFrame, keep_faulty_fields: bool = False) -> DataFrame:
+    """:func:`with_validity`, with age, time and the counts as numbers, and if asked an invalid row's raw ``fields``."""
     columns = [f"_{name} AS {name}" if name in _INTEGERS else name for name in records.columns]
-    return _parsed(records).selectExpr(*columns, "valid")
+    fields = [f"if(valid, null, struct({', '.join(SHEET_COLUMNS)})) AS fields"] if keep_faulty_fields else []
+    return _parsed(records).selectExpr(*columns, "valid", *fields)
+
+
+def parse_once(sheet_rows: DataFrame) -> DataFrame:
+    """The parsed rows as a written table, from which a load takes both what it keeps and what it sets aside."""
+    return lookup_table(parse_numbers(sheet_rows, keep_faulty_fields=True))
 
 
 def trim_labels(records: DataFrame) -> DataFrame:
@@ -51,32 +58,37 @@ def _parsed(records: DataFrame) -> DataFrame:
 
 
 def loadable_rows(sheet_rows: DataFrame) -> DataFrame:
-    """The cleaned rows that a load keeps: of each sample's valid rows, the one with the lowest ``row_id``.
+    """The cleaned rows that a load keeps: of each sample's valid rows, the one with the lowest ``row_id``."""
+    return first_valid_rows(parse_numbers(sheet_rows))
+
+
+def first_valid_rows(parsed: DataFrame) -> DataFrame:
+    """:func:`loadable_rows` of rows that are parsed already.
 
     Spark applies the limit of one row per sample before the shuffle as well as after it, so a sample that
     floods the input is no burden. Valid rows are sorted first instead of being filtered beforehand,
     since a filter would be pushed to the scan and parse every field a second time.
     """
     place = F.row_number().over(Window.partitionBy("sample").orderBy(F.desc("valid"), "row_id"))
-    ranked = parse_numbers(sheet_rows).withColumn("place", place)
+    ranked = parsed.drop("fields").withColumn("place", place)
     return trim_labels(ranked.where("place = 1 AND valid").drop("place", "valid"))
 
 
-def rows_set_aside(sheet_rows: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The rows that are not among ``loaded``, with the ``reason``: invalid or repeated_sample.
+def rows_set_aside(parsed: DataFrame) -> DataFrame:
+    """The rows of :func:`parse_once` that are not loadable, :func:`as_quarantined`.
 
-    An invalid row keeps its raw ``fields`` for correction. The others drop them before the join, which makes its
-    shuffle narrow. It is an outer join because Spark would move an anti join ahead of that step.
+    Invalid rows need no shuffle, and repeats are looked for only among the samples that occur more than once.
     """
-    judged = with_validity(sheet_rows).select(
-        "row_id",
-        "source_file",
-        "sample",
-        F.expr("if(valid, 'repeated_sample', 'invalid') AS reason"),
-        F.when(~F.col("valid"), F.struct(*SHEET_COLUMNS)).alias("fields"),
-    )
-    kept = loaded.selectExpr("row_id", "true AS is_loaded")
-    return judged.join(kept, "row_id", "left").where("is_loaded IS NULL").drop("is_loaded")
+    valid = parsed.where("valid").withColumn("fields", F.lit(None).cast(parsed.schema["fields"].dataType))
+    samples = valid.groupBy("sample").agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("n_rows"))
+    repeats = valid.join(lookup_table(samples.where("n_rows > 1")), "sample").where("row_id > first_row_id")
+    return as_quarantined(parsed.where("NOT valid")).union(as_quarantined(repeats))
+
+
+def as_quarantined(parsed: DataFrame) -> DataFrame:
+    """Where rows came from, and the ``reason``: repeated_sample, or invalid with the raw ``fields`` to correct."""
+    reason = "if(valid, 'repeated_sample', 'invalid') AS reason"
+    return parsed.selectExpr("row_id", "source_file", "sample", reason, "fields")
 
 
 def first_subject_rows(rows: DataFrame, order: Sequence[str] = ("row_id",), scope: Sequence[str] = ()) -> DataFrame:

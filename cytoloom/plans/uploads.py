@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoloom.operators.dedupe import first_per_key
-from cytoloom.plans.loading import is_complete, refuse_if_any
+from cytoloom.plans.loading import LoadError, is_complete, refuse_if_any
 from cytoloom.plans.records import normalize, parse_numbers, trim_labels
 from cytoloom.schema import SHEET_COLUMNS
-from cytoloom.sources.sheets import fingerprint, parse_sheets, read_sheets, spool_sheets
+from cytoloom.sources.sheets import Sheets, parse_sheets, spool_sheets
 from cytoloom.sources.store import Change, Store
 from cytoloom.sources.tables import read_table
-from cytoloom.workspace import checkpoint
+from cytoloom.workspace import checkpoint, small_table
 
 FILE = ("file_id", "file_name")
 
@@ -40,37 +40,50 @@ def accept_files(change: Change, raw_records: DataFrame, key: Sequence[str] = ("
     return trim_labels(records.where("record_no > 0").join(files.where("status = 'loaded'"), list(key), "left_semi"))
 
 
+def _accept_sheets(change: Change, sheets: Sheets) -> DataFrame:
+    """Start an empty store with :func:`accept_files`. Files that cannot be read get the status hidden_name."""
+    change.clear()
+    records = accept_files(change, sheets.records())
+    if sheets.hidden:
+        unread = [(None, name, None, "hidden_name") for name in sheets.hidden]
+        change.write({"files": small_table(change.store.spark, unread, change.read("files").schema.toDDL())}, "append")
+    return records
+
+
 def rejected_files(files: DataFrame) -> DataFrame:
     """The rows of the table ``files`` for sheets that were not loaded."""
     return files.where("status != 'loaded'")
 
 
-def load_files_separately(store: Store, path: str) -> None:
+def load_files_separately(store: Store, sheets: Sheets) -> None:
     """Replace the store with one independent load per sheet; every table names the row's file."""
     with store.change() as change:
         change.clear()
-        records = accept_files(change, read_sheets(store.spark, path))
+        records = _accept_sheets(change, sheets)
         change.write(normalize(records, order=["record_no"], scope=FILE), "replace")
 
 
-def load_files_together(store: Store, path: str, strict: bool = False) -> str:
+def load_files_together(store: Store, sheets: Sheets, strict: bool = False) -> str:
     """Replace the store with all sound sheets as one input. Returns loaded, or kept if it holds them already.
 
     Files count in order of their number or name. The first record of a sample is loaded, and the first
-    loaded record of a subject describes it. With ``strict``, a rejected file raises ``LoadError``.
+    loaded record of a subject describes it. With ``strict``, a rejected file raises ``LoadError``. So does a load
+    that would leave no samples where there were some.
     """
-    digest = fingerprint(store.spark, path)
+    digest = sheets.fingerprint()
     if is_complete(store) and store.snapshot().notes.get("sheets") == [digest, strict]:
         return "kept"
     order = [*FILE, "record_no"]
     with store.change() as change:
         change.clear()
-        records = accept_files(change, read_sheets(store.spark, path))
+        records = _accept_sheets(change, sheets)
         if strict:
             rejected = rejected_files(change.read("files")).groupBy("status")
             faults = rejected.agg(F.count("*").alias("n_files"), F.min("file_name").alias("example"))
             refuse_if_any(faults, "A strict load accepts no faulty sheet")
         loaded = checkpoint(first_per_key(records.drop("valid", "header_complete"), ["sample"], order))
+        if is_complete(store) and loaded.isEmpty() and not store.read("samples").isEmpty():
+            raise LoadError(f"No sheet has a record that can be loaded, so {store.path} is left as it was.")
         change.write(normalize(loaded, order), "replace")
         change.notes["sheets"] = [digest, strict]
     return "loaded"

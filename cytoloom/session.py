@@ -43,7 +43,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def changed_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply SQL settings to the session for the length of a block."""
     before = {name: spark.conf.get(name) for name in settings}
     try:

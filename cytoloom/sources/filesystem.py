@@ -1,12 +1,20 @@
 """Small-file operations on whichever file system Spark itself would use for a path."""
 
+import re
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """The path as a pattern that matches only itself, since Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class SharedPath:
     """A local, HDFS or object-store path, reached with the session's Hadoop settings."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession | SparkContext, path: str):
         self._spark = spark
         self._text = str(path).rstrip("/") or "/"
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
@@ -22,9 +30,24 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in the file, or in all files of the folder."""
-        return self._system.getContentSummary(self._path).getLength()
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
+    def files_like(self, pattern: str) -> list[str]:
+        """The URIs of the folder's files that match a glob pattern, those that Spark hides included."""
+        wanted = SharedPath(self._spark, f"{without_wildcards(self._text)}/{pattern}")._path
+        found = self._system.globStatus(wanted) or []
+        return [status.getPath().toUri().toString() for status in found if status.isFile()]
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def make_temporary_folder(self) -> None:
+        """Create the folder, which must not exist yet, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(f"{self._text} exists already.")
+        self.make_folder()
+        self._system.deleteOnExit(self._path)
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

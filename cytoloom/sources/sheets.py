@@ -7,107 +7,120 @@ records in sight.
 """
 
 import re
-from collections.abc import Iterator, Sequence
-from pathlib import Path
-from urllib.parse import unquote, urlsplit
-from uuid import uuid4
+from collections.abc import Sequence
+from functools import cached_property
+from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cytoloom.schema import SHEET_COLUMNS
-from cytoloom.sources.filesystem import SharedPath
-from cytoloom.workspace import checkpoint, lookup_table, new_folder, parallelism
+from cytoloom.session import changed_settings
+from cytoloom.sources.filesystem import SharedPath, without_wildcards
+from cytoloom.workspace import checkpoint, lookup_table, parallelism, scratch_folder, small_table
 
-# Larger files are split between tasks, at the price of a shuffle.
+# Larger files are split between tasks, at the price of a shuffle. It does not change their records.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 # Which files of a folder are sheets, and where their names give a number. The second form of each is the
 # layout that Spark's own writer produces.
-_SHEET_FILES = {"pathGlobFilter": "{*.csv,part-*.txt}", "recursiveFileLookup": True}
-_FILE_NUMBER = "^-?[0-9]+(?=[.]csv$)|(?<=^file_id=)-?[0-9]+(?=/)"
+_CSV = "*.[cC][sS][vV]"
+_SHEET_FILES = {"pathGlobFilter": f"{{{_CSV},part-*.txt}}", "recursiveFileLookup": True}
+_FILE_NUMBER = "(?i)^-?[0-9]+(?=[.]csv$)|(?<=^file_id=)-?[0-9]+(?=/)"
 
-# Possessive quantifiers keep the matching linear, and its stack flat, for fields of any length.
+# A quote is special only at the start of a field. One that is never closed swallows the rest of the file, which
+# becomes one record without fields. Possessive quantifiers keep the matching linear, and its stack flat.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n)++"
-_OPENS_A_FIELD = rf'^(?:(?:"{_QUOTED_TEXT}"|[^",]*+),)*+"{_QUOTED_TEXT}\z'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n)++|(?s:.++)"
+_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 
 
 def parse_sheets(files: DataFrame) -> DataFrame:
     """Split the CSV text in ``content`` into records. The other columns are repeated on each."""
     carried = [name for name in files.columns if name != "content"]
-    records = F.regexp_extract_all(F.concat("content", F.lit("\n")), F.lit(_RECORD))
-    headed = files.select(*carried, records.alias("records")).withColumn("header", _fields(F.get("records", 0)))
+    unmarked = F.expr(r"concat(if(startswith(content, '\uFEFF'), substr(content, 2), content), '\n') AS content")
+    split = files.select(*carried, unmarked).withColumn("records", F.regexp_extract_all("content", F.lit(_RECORD)))
+    # A header that swallows the whole file must not pass for a file without records.
+    records = F.expr("""if(records = array('') AND contains(content, '"'), array('', ''), records) AS records""")
+    headed = split.select(*carried, records).withColumn("header", _fields(F.get("records", 0)))
     bound = headed.select(*carried, "records", _positions())
     numbered = bound.selectExpr(*carried, "positions", "posexplode_outer(records) AS (record_no, record)")
     return _bind(numbered, carried)
 
 
-def read_sheets(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The records of one ``.csv`` file, or of all those under a folder, with ``file_name`` and ``file_id``.
+class Sheets:
+    """One file of any name, or all ``.csv`` files under a folder, in either case of letters. They are listed once.
 
-    ``file_name`` is relative to the folder. ``file_id`` is the number in a name like ``17.csv``, or else null.
+    Spark cannot read a file whose name starts with ``_`` or ``.``; those that lie beside sheets are ``hidden``.
+    Raises ``FileNotFoundError`` if there is nothing to read, unless that ``may_be_empty``.
     """
-    tasks = _reading_tasks(spark, path)
-    depth = len(re.findall("[^/]+", SharedPath(spark, path).uri()))
-    relative = f"regexp_extract(_metadata.file_path, '^(?:[^/]+/+){{{depth}}}(.+)')"
-    name = f"coalesce(nullif({relative}, ''), _metadata.file_name) AS file_name"
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
 
-    files = spark.read.load(path, format="binaryFile", **_SHEET_FILES)
-    records = parse_sheets(files.where(~is_large).selectExpr(name, "string(content) AS content").coalesce(tasks))
-    if not files.where(is_large).isEmpty():
-        large = spark.read.text(path, lineSep="\n", **_SHEET_FILES).where(is_large)
-        position = ["_metadata.file_block_start AS block", "monotonically_increasing_id() AS line_id"]
-        records = records.unionByName(_parse_lines(checkpoint(large.selectExpr(name, *position, "value AS line"))))
-    return records.withColumn("file_id", F.regexp_substr("file_name", F.lit(_FILE_NUMBER)).try_cast("long"))
-
-
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and dates of the sheets at ``path``. No file is opened."""
-    tasks = _reading_tasks(spark, path)
-    files = spark.read.load(path, format="binaryFile", **_SHEET_FILES).drop("content").coalesce(tasks)
-    return files.selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
-
-
-def spool_sheets(files: DataFrame, folder: str | None = None) -> str:
-    """Write each upload to a file of its own in a new folder, and return the folder.
-
-    On a mounted file system, tasks write ``<file_id>.csv`` directly. Elsewhere only Spark has the means of
-    access, and its writer makes a subfolder per file, which is about ten times slower to write and to list.
-    """
-    folder = folder or new_folder(files.sparkSession, "sheets")
-    path, uploads = SharedPath(files.sparkSession, folder), files.select("file_id", "content")
-    address = urlsplit(path.uri())
-    if address.scheme != "file":
-        uploads.write.partitionBy("file_id").text(folder)
-        return folder
-
-    root = Path(unquote(address.path))
-    root.mkdir(parents=True)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-                # A file gets its name only once it is whole, so a task can safely run twice. Spark does not
-                # list files of zero bytes, so an empty upload becomes an empty line.
-                draft = root / f".{uuid4().hex}"
-                draft.write_bytes(content.as_buffer() or b"\n")
-                draft.replace(root / f"{file_id}.csv")
-            yield batch.select(["file_id"])
-
-    uploads.mapInArrow(write, "file_id bigint").count()
-    return folder
-
-
-def _reading_tasks(spark: SparkSession, path: str) -> int:
-    """A task count that fits the sheets' true size. Left to itself, Spark takes every file for 4 MB or more."""
-    sheets = SharedPath(spark, path)
-    if not sheets.exists():
-        raise FileNotFoundError(f"There is no CSV sheet or folder of sheets at {path}.")
-    return max(parallelism(spark), sheets.size() // WHOLE_FILE_BYTES)
+    def __init__(self, spark: SparkSession, path: str, may_be_empty: bool = False):
+        self._spark, root = spark, SharedPath(spark, path)
+        if not root.exists():
+            raise FileNotFoundError(f"There is no CSV sheet or folder of sheets at {path}.")
+        is_folder = not root.is_file()
+        # Left to itself, Spark starts a task for every subfolder that it lists.
+        with changed_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark)}):
+            reader = spark.read.format("binaryFile").options(**_SHEET_FILES if is_folder else {})
+            self._files = reader.load(without_wildcards(str(path)))
+
+        self._above = rf"^(?:[^/]+/+){{{len(re.findall('[^/]+', root.uri())) - (not is_folder)}}}"
+        self._uris = {self._name(uri): uri for uri in self._files.inputFiles()}
+        depths = {0, *(name.count("/") for name in self._uris if not name.endswith(".txt"))} if is_folder else ()
+        self.hidden = [self._name(uri) for depth in depths for uri in root.files_like(f"{'*/' * depth}[_.]{_CSV}")]
+        if not self._uris and not may_be_empty:
+            raise FileNotFoundError(f"There is no CSV sheet at {path}. Names that start with _ or . cannot be read.")
+
+    def fingerprint(self) -> str:
+        """A digest of the files' names, sizes and dates. No file is opened."""
+        return f"{len(self._uris)}-{len(self.hidden)}-{self._totals.digest}"
+
+    def records(self, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+        """The records of all files, with ``file_name`` and ``file_id``. A byte-order mark is skipped.
+
+        ``file_name`` is relative to the folder. ``file_id`` is the number in a name like ``17.csv``, or else null.
+        """
+        spark, totals = self._spark, self._totals
+        name = F.regexp_replace("_metadata.file_path", self._above, "").alias("file_name")
+        is_large = F.col("length") > whole_file_bytes
+        # Left to itself, Spark takes every file for 4 MB or more, and passes over those of no bytes.
+        tasks = max(parallelism(spark), totals.n_bytes // WHOLE_FILE_BYTES)
+        whole = self._files.where(~is_large).select(name, F.col("content").cast("string")).coalesce(tasks)
+        if totals.n_files < len(self._uris):
+            listed = small_table(spark, [(each, "") for each in self._uris], "file_name string, content string")
+            whole = whole.union(listed.join(self._files.select(name).coalesce(tasks), "file_name", "left_anti"))
+        records = parse_sheets(whole)
+
+        if totals.largest > whole_file_bytes:
+            large = [self._uris[row.file_name] for row in self._files.where(is_large).select(name).collect()]
+            lines = spark.read.text([without_wildcards(unquote(uri)) for uri in large], lineSep="\n")
+            position = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+            lines = lines.select(name, *position, "value").toDF("file_name", "block", "line_id", "line")
+            records = records.unionByName(_parse_lines(checkpoint(lines)))
+        return records.withColumn("file_id", F.regexp_substr("file_name", F.lit(_FILE_NUMBER)).try_cast("long"))
+
+    @cached_property
+    def _totals(self) -> Row:
+        return self._files.drop("content").coalesce(parallelism(self._spark)).selectExpr(
+            "count(*) AS n_files",
+            "coalesce(sum(length), 0) AS n_bytes",
+            "coalesce(max(length), 0) AS largest",
+            "bit_xor(xxhash64(path, length, modificationTime)) AS digest",
+        ).first()
+
+    def _name(self, uri: str) -> str:
+        return re.sub(self._above, "", uri)
+
+
+def spool_sheets(files: DataFrame, folder: str | None = None) -> Sheets:
+    """Write each upload to a file of its own, ``file_id=<number>/part-*.txt``, in a new folder."""
+    spark = files.sparkSession
+    folder = folder or scratch_folder(spark, "sheets")
+    uploads = files.select("file_id", "content").repartition(parallelism(spark), "file_id")
+    uploads.write.partitionBy("file_id").text(folder)
+    return Sheets(spark, folder, may_be_empty=True)
 
 
 def _fields(record: Column) -> Column:
@@ -141,13 +154,15 @@ def _bind(records: DataFrame, carried: Sequence[str]) -> DataFrame:
 def _parse_lines(lines: DataFrame) -> DataFrame:
     """Records from the lines of files that were read in blocks. Only multi-line records are regrouped."""
     numbered = checkpoint(_number_lines(lines))
-    is_whole = F.expr("NOT continues AND quotes % 2 = 0")
+    is_whole = F.expr("NOT continues AND NOT stays_open")
     in_order = F.expr(r"array_join(sort_array(collect_list(struct(block, line_id, line))).line, '\n') AS line")
-    joined = numbered.where(~is_whole).groupBy("file_name", "record_no").agg(in_order)
+    joined = numbered.where(~is_whole & ~F.col("never_closed")).groupBy("file_name", "record_no").agg(in_order)
+    swallowed = numbered.where("never_closed AND NOT continues")
     records = (
         numbered.where(is_whole)
         .select(joined.columns)
-        .unionByName(joined)
+        .union(joined)
+        .union(swallowed.selectExpr("file_name", "explode(sequence(record_no, greatest(record_no, 1)))", "''"))
         .withColumn("record", F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"))
     )
     headers = records.where("record_no = 0").withColumn("header", _fields(F.col("record")))
@@ -155,39 +170,50 @@ def _parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its ``record_no``, and tell whether it ``continues`` a quoted field.
+    """Give each line its ``record_no``, and tell how it stands to quoted fields that span lines.
 
-    A line continues one if an odd number of quotes precede it in the file. Every block counts its
-    records for both cases, starting outside or inside quotes; the blocks' totals then settle which holds.
+    Every block follows its lines for both cases, starting outside quotes (0) or inside (1). Going through the
+    blocks' outcomes in the same way then settles which case holds for each.
     """
-    so_far = "OVER (PARTITION BY file_name, block ORDER BY line_id ROWS UNBOUNDED PRECEDING)"
-    counted = (
-        lines.selectExpr("*", """length(line) - length(replace(line, '"')) AS quotes""")
-        .selectExpr(
-            "*",
-            f"(sum(quotes) {so_far} - quotes) % 2 AS parity",
-            rf"line NOT IN ('', '\r') OR (block = 0 AND count(*) {so_far} = 1) AS filled",
-        )
-        .selectExpr(
-            "*",
-            f"array(count_if(filled AND parity = 0) {so_far}, count_if(filled AND parity = 1) {so_far}) AS started",
-        )
+    line = F.col("line")
+    is_open = [text.rlike(_ENDS_IN_QUOTES).cast("int") for text in (line, F.concat(F.lit('"'), line))]
+    in_block = Window.partitionBy("file_name", "block").orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
+    followed = _follow(lines.withColumn("leads_to", F.when(line.contains('"'), F.array(is_open))), in_block)
+    filled = ~line.isin("", "\r") | ((F.col("block") == 0) & (F.count("*").over(in_block) == 1))
+    started = [F.count_if(F.expr(f"filled AND before[{case}] = 0")).over(in_block) for case in (0, 1)]
+    counted = followed.withColumn("filled", filled).withColumn("started", F.array(started))
+
+    in_file = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = counted.groupBy("file_name", "block").agg(
+        F.max_by("after", "line_id").alias("leads_to"), F.max_by("started", "line_id").alias("started")
     )
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        counted.groupBy("file_name", "block")
-        .agg(F.sum("quotes").alias("quotes"), F.max_by("started", "line_id").alias("started"))
-        .withColumn("inside", (F.zeroifnull(F.sum("quotes").over(earlier)) % 2).cast("int"))
-        .withColumn("before", F.zeroifnull(F.sum(F.expr("started[inside]")).over(earlier)))
-        .select("file_name", "block", "inside", "before")
+    n_started = F.expr("started[before[0]]")
+    blocks = _follow(blocks, in_file).select(
+        "file_name",
+        "block",
+        F.expr("before[0] AS inside"),
+        (F.sum(n_started).over(in_file) - n_started).alias("n_before"),
+        F.when(F.last("after").over(whole_file)[0] == 1, F.sum(n_started).over(whole_file) - 1).alias("unclosed"),
     )
-    # One stray quote would turn the rest of the file inside out, so it stops the read.
-    stray = F.expr("NOT continues AND quotes % 2 = 1") & ~F.col("line").rlike(_OPENS_A_FIELD)
-    complaint = F.raise_error(F.format_string("%s has a stray quote in the line: %s", "file_name", "line"))
-    return (
-        counted.join(blocks, ["file_name", "block"])
-        .withColumn("continues", F.expr("parity != inside"))
-        .where("filled OR continues")
-        .withColumn("record_no", F.when(stray, complaint).otherwise(F.expr("before + started[inside] - 1")))
-        .select("file_name", "record_no", "block", "line_id", "line", "quotes", "continues")
+    return counted.join(blocks, ["file_name", "block"]).where("filled OR before[inside] = 1").selectExpr(
+        *lines.columns,
+        "n_before + started[inside] - 1 AS record_no",
+        "before[inside] = 1 AS continues",
+        "after[inside] = 1 AS stays_open",
+        "record_no <=> unclosed AS never_closed",
     )
+
+
+def _follow(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Add the states ``before`` and ``after`` each step, for a start in state 0 and in state 1.
+
+    ``leads_to`` says where a step takes either state; null leaves it. So a step keeps the state, flips it or sets
+    it, and the state is the one last set, flipped as often as it has been since.
+    """
+    flips = F.count_if(F.expr("leads_to[0] > leads_to[1]")).over(so_far)
+    last_set = F.last(F.expr("if(leads_to[0] = leads_to[1], leads_to[0] + flips, null)"), True).over(so_far)
+    after = F.array([F.expr(f"int((coalesce(last_set, {start}) + flips) % 2)") for start in (0, 1)])
+    before = F.coalesce(F.first("after").over(so_far.rowsBetween(-1, -1)), F.lit([0, 1]))
+    followed = steps.withColumn("flips", flips).withColumn("last_set", last_set).withColumn("after", after)
+    return followed.withColumn("before", before).drop("flips", "last_set")

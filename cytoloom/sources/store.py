@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 
 Mode = Literal["replace", "append", "upsert"]
 
+# An upserted row in which this column is true takes its key out of the table.
+WITHDRAWN = "_withdrawn"
+
 
 class Store:
     """Parquet tables under ``path``, for one writer at a time and any number of readers."""
@@ -32,7 +35,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None):
         """Without a path, the tables go to a new folder under ``spark.checkpoint.dir``."""
         self.spark = spark
-        self.path = str(path or new_folder(spark, type(self).__name__.lower())).rstrip("/")
+        self.path = str(path or new_folder(spark, "store")).rstrip("/")
 
     def snapshot(self) -> "Snapshot":
         """The latest committed state, which is empty if there is none."""
@@ -71,7 +74,7 @@ class Store:
             change.write({name: change.read(name) for name in names or change.tables}, "replace")
 
     def save(self, rows: DataFrame, folder: str) -> None:
-        """Write rows to a new folder. A store of another file format overrides this and :meth:`load`."""
+        """Write rows to a new folder."""
         rows.write.parquet(folder)
 
     def load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -117,11 +120,13 @@ class Snapshot:
         schema = StructType.fromJson({"fields": list(self.tables[name]["columns"].values())})
         rows = self.store.load(parts, schema)
         if not upserts:
-            return rows
+            return rows.drop(WITHDRAWN)
         changes = self.store.load(upserts, schema)
         # Folder names sort in the order of writing, so the greatest path holds a key's newest row.
         newest = last_per_key(changes, key, ["_metadata.file_path"]) if len(upserts) > 1 else changes
-        return rows.join(changes, key, "left_anti").unionByName(newest).select(*schema.names)
+        if WITHDRAWN in schema.names:
+            newest = newest.where(f"{WITHDRAWN} IS NOT TRUE")
+        return rows.join(changes, key, "left_anti").unionByName(newest).select(*schema.names).drop(WITHDRAWN)
 
 
 class Change(Snapshot):
@@ -137,13 +142,11 @@ class Change(Snapshot):
         """Write the tables side by side, and return just the new rows of each, as read back.
 
         An upsert takes rows that are unique and not null in ``key``. It writes only those rows;
-        readers let them override the earlier ones until the table is compacted. A column that is
-        new to a table is null in its earlier rows.
+        readers let them override the earlier ones until the table is compacted. Rows appended in the
+        meantime are laid over them in the same way. A column that is new to a table is null in its earlier rows.
         """
         if mode == "upsert" and not key:
             raise ValueError("An upsert needs a key.")
-        if mode == "append" and any(self.has(name) and self.tables[name]["upserts"] for name in tables):
-            raise ValueError("Compact a table that has been upserted before appending to it.")
         self._writes += 1
         store, folder = self.store, f"{self.version:09d}-{self._writes:04d}-{uuid4().hex[:8]}"
         targets = {name: f"{store.path}/{name}/{folder}" for name in tables}
@@ -153,7 +156,8 @@ class Change(Snapshot):
             if mode == "replace" or not self.has(name):
                 self.tables[name] = {"parts": [folder], "upserts": [], "key": [], "columns": {}}
             else:
-                self.tables[name]["upserts" if mode == "upsert" else "parts"].append(folder)
-            self.tables[name]["key"] = list(key)
+                overrides = mode == "upsert" or self.tables[name]["upserts"]
+                self.tables[name]["upserts" if overrides else "parts"].append(folder)
+            self.tables[name]["key"] = list(key or self.tables[name]["key"])
             self.tables[name]["columns"] |= {field.name: field.jsonValue() for field in rows.schema}
         return {name: store.load([targets[name]], rows.schema) for name, rows in tables.items()}

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytoloom.cohort import Cohort, in_an_arm
@@ -72,14 +72,15 @@ class Study:
         return unpivot_shares(self.arm_samples(cohort))
 
 
-def panels(cell_counts: DataFrame) -> DataFrame:
-    """One row per sample: ``total_count`` over all populations and a column per sheet population.
+def panels(cell_counts: DataFrame, *extras: Column) -> DataFrame:
+    """One row per sample: ``total_count`` over all populations, a column per sheet population, and any ``extras``.
 
-    A sample's rows are combined before the shuffle. A population that was not counted is null.
+    A sample's rows are combined before the shuffle. A population that was not counted is null, and so is
+    a total beyond 64 bits, here as everywhere.
     """
     counts = [F.expr(f"max(if(population = '{name}', count, null)) AS {name}") for name in POPULATIONS]
     by_sample = cell_counts.groupBy(F.col("sample_id").alias("sample"))
-    return by_sample.agg(F.sum("count").alias("total_count"), *counts)
+    return by_sample.agg(F.try_sum("count").alias("total_count"), *counts, *extras)
 
 
 def with_percentages(cell_counts: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def with_percentages(cell_counts: DataFrame) -> DataFrame:
     its shuffle and sort.
     """
     counts = cell_counts.withColumnRenamed("sample_id", "sample")
-    totalled = counts.withColumn("total_count", F.sum("count").over(Window.partitionBy("sample")))
+    totalled = counts.withColumn("total_count", F.try_sum("count").over(Window.partitionBy("sample")))
     return totalled.withColumn("percentage", percentage("count", "total_count"))
 
 
@@ -108,11 +109,11 @@ def unpivot_shares(measured: DataFrame) -> DataFrame:
 
 def pool_shares(shares: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One percentage per ``keys`` and population: the samples' summed count over their summed total."""
-    pooled = percentage(F.sum("count"), F.sum("total_count"))
+    pooled = percentage(F.try_sum("count"), F.try_sum("total_count"))
     return shares.groupBy(*keys, "population").agg(pooled.alias("percentage"))
 
 
 def pool_panels(measured: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`pool_shares` for rows with :func:`panels` columns: one row per ``keys``, a percentage per column."""
-    totals = {name: F.expr(f"sum(nvl2({name}, total_count, null))") for name in POPULATIONS}
-    return measured.groupBy(*keys).agg(*[percentage(F.sum(name), totals[name]).alias(name) for name in POPULATIONS])
+    totals = {name: F.expr(f"try_sum(nvl2({name}, total_count, null))") for name in POPULATIONS}
+    return measured.groupBy(*keys).agg(*[percentage(F.try_sum(name), totals[name]).alias(name) for name in POPULATIONS])

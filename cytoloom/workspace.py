@@ -5,14 +5,17 @@ import shutil
 import tempfile
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cytoloom.sources.filesystem import SharedPath
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -38,6 +41,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder for files that are removed when the application ends."""
+    return f"{_scratch_root(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+
+
+@cache
+def _scratch_root(context: SparkContext, shared: str) -> str:
+    root = f"{shared.rstrip('/')}/scratch-{uuid4().hex}"
+    SharedPath(context, root).make_temporary_folder()
+    return root
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage, for a result that is read more than once."""
     shared_folder(rows.sparkSession)
@@ -52,7 +67,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     the partitioning of the aggregation.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "lookup")
+    folder = scratch_folder(spark, "lookup")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from cytoloom.operators.constraints import repeated_keys
+from cytoloom.operators.constraints import tally_rows
 from cytoloom.plans import loading, recounts
 from cytoloom.plans.audits import sheet_field_faults
 from cytoloom.plans.frequencies import frequency_table
@@ -85,7 +85,7 @@ def test_an_append_survives_a_stop_and_a_repeat(spark):
     assert loading.append_delivery(store, delivery).count() == 2
     assert reasons(store) == {3: "already_stored", 4: "repeated_sample", 5: "invalid"}
     assert loading.append_delivery(store, delivery).count() == 0
-    assert [store.read(name).count() for name in STORE_TABLES] == [2, 3, 15]
+    assert [store.read(name).count() for name in (*STORE_TABLES, "quarantine")] == [2, 3, 15, 3]
     assert dict(store.read("subjects").select("subject_id", "age").collect()) == {"u1": None, "u2": 30}
     assert stored_files.items() <= files_under(store.path).items()
 
@@ -120,8 +120,25 @@ def test_constraint_violations_are_counted_per_table_and_rule(spark):
 
 def test_naming_the_usual_values_does_not_change_the_repeated_keys(spark, awkward_dir):
     readings = read_table(spark, awkward_dir, "count_readings")
-    plain = repeated_keys(readings, recounts.PAIR)
-    assert_same_rows(repeated_keys(readings, recounts.PAIR, usual=["b_cell", "nk_cell"]), plain)
+    plain = tally_rows(readings, recounts.PAIR, ["count"])
+    assert_same_rows(tally_rows(readings, recounts.PAIR, ["count"], usual=["b_cell", "nk_cell"]), plain)
+    repeated = readings.groupBy(recounts.PAIR).count().where("count > 1").groupBy().sum("count")
+    assert plain.first()["primary_key"] == repeated.first()[0]
+
+
+def test_a_row_with_several_nulls_breaks_the_rule_once(spark):
+    tables = {name: frame(spark, name, [{}]) for name in STORE_TABLES}
+    assert [row["n_rows"] for row in constraint_violations(tables).where("rule = 'not_null'").collect()] == [1, 1, 1]
+
+
+def test_a_delivery_can_follow_recounts(spark):
+    store = Store(spark)
+    loading.load_store(store, rows_of(spark, sheet_row(1)))
+    reading = {"reading_id": 1, "sample_id": "s1", "population": "b_cell", "count": 70}
+    with store.change() as change:
+        recounts.apply_recounts(change, frame(spark, "count_readings", [reading]), change.read("samples"))
+    loading.append_delivery(store, rows_of(spark, sheet_row(2), sheet_row(3, sample="s1")))
+    assert dict(store.read("cell_counts").groupBy("sample_id").sum("count").collect()) == {"s1": 84, "s2": 15}
 
 
 def test_recounts_are_atomic_repeatable_and_never_go_back_in_time(spark):

@@ -7,10 +7,12 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from cytoloom.plans import audits, baseline, frequencies, longitudinal, responders
-from cytoloom.plans.records import loadable_rows, rows_set_aside
+from cytoloom.operators import dedupe
+from cytoloom.plans import audits, baseline, frequencies, inventory, loading, longitudinal, recounts, responders
+from cytoloom.plans.records import as_quarantined, loadable_rows, parse_numbers, parse_once, rows_set_aside
 from cytoloom.session import changed_settings
 from cytoloom.sources.tables import read_table
+from cytoloom.streaming.admission import describe
 from cytoloom.study import Study
 
 # Nothing is small enough to broadcast, and a few kilobytes count as a large partition.
@@ -59,7 +61,8 @@ def test_each_table_is_shuffled_no_more_than_its_joins_need(spark, trial_dir):
 
 
 @pytest.mark.parametrize(
-    "analysis", [frequencies.master_table, longitudinal.change_from_baseline, audits.store_findings]
+    "analysis",
+    [frequencies.master_table, longitudinal.change_from_baseline, audits.store_findings, inventory.sample_inventory],
 )
 def test_joins_on_a_hot_subject_are_split(spark, hot_study, analysis):
     with changed_settings(spark, AS_IF_HUGE):
@@ -68,6 +71,32 @@ def test_joins_on_a_hot_subject_are_split(spark, hot_study, analysis):
         assert "skew=true" in plan_of(rows)
 
 
+@pytest.mark.parametrize("step", ["repeats", "already_stored", "readings", "describe"])
+def test_joins_of_a_delivery_on_a_hot_key_are_split(spark, trial_dir, hot_study, monkeypatch, step):
+    def hot(rows, key: str, value: str):
+        return rows.withColumn(key, F.expr(f"if(pmod(hash(*), 3) = 0, '{value}', {key})")).repartition(8)
+
+    monkeypatch.setattr(dedupe, "_BROADCAST_BYTES", 0)
+    sheet_rows, readings = (read_table(spark, trial_dir, name) for name in ("sheet_rows", "count_readings"))
+    parsed = hot(hot(parse_once(sheet_rows), "sample", "REF-01"), "subject", "CTRL-01")
+    steps = {
+        "repeats": lambda: rows_set_aside(parsed),
+        "already_stored": lambda: loading.mark_already_stored(as_quarantined(parsed), sheet_rows),
+        "readings": lambda: recounts.unusable_readings(hot(readings, "sample_id", "REF-01"), hot_study.samples),
+        "describe": lambda: describe(parsed, hot_study.subjects),
+    }
+    with changed_settings(spark, AS_IF_HUGE):
+        rows = steps[step]()
+        rows.toArrow()
+        assert "skew=true" in plan_of(rows)
+
+
+def test_the_quarantine_of_a_load_neither_parses_again_nor_joins_on_the_row_id(spark, trial_dir):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(rows_set_aside(parse_once(read_table(spark, trial_dir, "sheet_rows"))), "simple")
+    assert re.findall(r"Join \[(\w+)", plan) == ["sample"] and "try_cast" not in plan
+
+
 def test_observations_are_only_ever_sorted_within_a_lane(hot_study):
     plan = plan_of(responders.responder_stats(hot_study), "simple")
     sorts = [line for line in plan.splitlines() if re.search(r"(Sort|Window) \[", line) and "percentage" in line]
@@ -83,5 +112,5 @@ def test_repeated_samples_are_dropped_before_the_shuffle(spark, trial_dir):
 def test_field_parsing_stays_small_enough_for_the_jvm_to_compile(spark, trial_dir):
     with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         rows = read_table(spark, trial_dir, "sheet_rows")
-        code = plan_of(loadable_rows(rows), "codegen") + plan_of(rows_set_aside(rows, rows.limit(1)), "codegen")
+        code = plan_of(loadable_rows(rows), "codegen") + plan_of(parse_numbers(rows, True), "codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

@@ -2,15 +2,18 @@
 
 import csv
 import io
+import random
 from pathlib import Path
 
 import pytest
 
+from cytoloom.plans.records import parse_numbers
+from cytoloom.plans.uploads import file_statuses
 from cytoloom.schema import SHEET_COLUMNS
 from cytoloom.session import changed_settings
-from cytoloom.sources.sheets import fingerprint, parse_sheets, read_sheets, spool_sheets
+from cytoloom.sources.sheets import Sheets, parse_sheets, spool_sheets
 from tests.awkward import awkward_tables
-from tests.support import frame
+from tests.support import SOUND_RECORD, assert_same_rows, frame
 
 UPLOADS = awkward_tables()["sheet_files"] + [
     {"file_id": 1000 + number, "file_name": "extra.csv", "content": content}
@@ -23,6 +26,12 @@ UPLOADS = awkward_tables()["sheet_files"] + [
     )
 ]
 
+SMALL_BLOCKS = {
+    "spark.sql.files.maxPartitionBytes": "900",
+    "spark.sql.files.openCostInBytes": "0",
+    "spark.sql.sources.binaryFile.maxLength": "20",
+}
+
 
 def python_records(uploads: list[dict]) -> list[tuple]:
     return sorted(
@@ -52,27 +61,37 @@ def test_contents_parse_as_python_parses_them(spark):
 @pytest.mark.parametrize("root", ["{folder}", "file:{folder}", "viewfs://tests/shared"])
 def test_a_spooled_folder_holds_every_upload_and_reads_back_the_same(spark, tmp_path, root):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./shared", tmp_path.as_uri())
-    folder = spool_sheets(frame(spark, "sheet_files", UPLOADS), root.format(folder=tmp_path) + "/50% é")
-    sheets = read_sheets(spark, folder)
+    sheets = spool_sheets(frame(spark, "sheet_files", UPLOADS), root.format(folder=tmp_path) + "/50% é").records()
     assert records_of(sheets) == python_records(UPLOADS)
     assert sheets.where("record_no = 0").count() == len(UPLOADS)
 
 
 def test_large_files_are_split_between_tasks_without_changing_a_record(spark):
-    folder = spool_sheets(frame(spark, "sheet_files", UPLOADS))
-    small_blocks = {
-        "spark.sql.files.maxPartitionBytes": "900",
-        "spark.sql.files.openCostInBytes": "0",
-        "spark.sql.sources.binaryFile.maxLength": "20",
+    sheets = spool_sheets(frame(spark, "sheet_files", UPLOADS))
+    with changed_settings(spark, SMALL_BLOCKS):
+        assert records_of(sheets.records(whole_file_bytes=20)) == python_records(UPLOADS)
+
+
+def test_faulty_quoting_and_byte_order_marks_read_alike_at_any_size(spark, tmp_path):
+    header, record = f"{','.join(SOUND_RECORD)},notes", ",".join(SOUND_RECORD.values())
+    second = record.replace("s1", "s2")
+    expected = {
+        f'{header}\n{record},5" tube\n{second},"two\nlines"': (2, "loaded"),
+        f"\ufeff{header}\r\n{record}\r\n": (1, "loaded"),
+        f'{header}\n{record},"never closed\n{second}\n': (1, "bad_value"),
+        f'"{header}\n{record}\n': (1, "missing_column"),
     }
-    with changed_settings(spark, small_blocks):
-        assert records_of(read_sheets(spark, folder, whole_file_bytes=20)) == python_records(UPLOADS)
-
+    draw = random.Random(0)
+    noise = ["".join(draw.choices(['"', '"', ",", "\n", "\r\n", "a"], k=60)) for _ in range(40)]
+    for number, content in enumerate([*expected, *(f"sample,subject\n{text}" for text in noise)]):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
 
-def test_a_stray_quote_in_a_split_file_is_an_error(spark, tmp_path):
-    (tmp_path / "big.csv").write_text('sample,condition\ns1,5" tube\ns2,fine\n')
-    with pytest.raises(Exception, match="big.csv has a stray quote"):
-        read_sheets(spark, str(tmp_path), whole_file_bytes=1)
+    whole = Sheets(spark, str(tmp_path)).records().toArrow()
+    with changed_settings(spark, SMALL_BLOCKS | {"spark.sql.files.maxPartitionBytes": "40"}):
+        split = Sheets(spark, str(tmp_path)).records(whole_file_bytes=20)
+    assert_same_rows(split, whole)
+    statuses = file_statuses(parse_numbers(split)).orderBy("file_id").select("n_records", "status")
+    assert statuses.take(len(expected)) == list(expected.values())
 
 
 def test_files_are_named_relative_to_the_path_that_is_read(spark, tmp_path):
@@ -82,20 +101,21 @@ def test_files_are_named_relative_to_the_path_that_is_read(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not a sheet")
 
     def names(path: Path) -> list[tuple]:
-        return sorted(map(tuple, read_sheets(spark, str(path)).select("file_name", "file_id").distinct().collect()))
+        return sorted(map(tuple, Sheets(spark, path).records().select("file_name", "file_id").distinct().collect()))
 
     assert names(tmp_path) == [("7/counts.csv", None), ("north/counts.csv", None)]
     assert names(tmp_path / "north/counts.csv") == [("counts.csv", None)]
+    assert names(tmp_path / "notes.txt") == [("notes.txt", None)]
 
 
 def test_a_missing_path_is_a_clear_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no CSV sheet"):
-        read_sheets(spark, str(tmp_path / "nowhere"))
+        Sheets(spark, str(tmp_path / "nowhere"))
 
 
 def test_the_fingerprint_changes_with_the_files(spark, tmp_path):
     (tmp_path / "1.csv").write_text("sample\n")
-    before = fingerprint(spark, str(tmp_path))
-    assert fingerprint(spark, str(tmp_path)) == before
+    before = Sheets(spark, str(tmp_path)).fingerprint()
+    assert Sheets(spark, str(tmp_path)).fingerprint() == before
     (tmp_path / "1.csv").write_text("sample\ns1\n")
-    assert fingerprint(spark, str(tmp_path)) != before
+    assert Sheets(spark, str(tmp_path)).fingerprint() != before
