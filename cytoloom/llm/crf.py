@@ -7,11 +7,14 @@ a row. Many texts are laid end to end as one chain, in which ``joined`` is false
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from cytoloom.llm.optimize import minimize
 
 _BLOCK = 64
-_MAX_LOG_ODDS = 30.0
+_MAX_LOG_ODDS = 100.0
+# How many tokens on either side of one with features take part in the chain while it is fitted.
+_CONTEXT = 2
 
 
 class Posterior(NamedTuple):
@@ -47,12 +50,19 @@ class ChainField(NamedTuple):
 def fit_chain_field(
     tokens: np.ndarray, features: np.ndarray, joined: np.ndarray, tags: np.ndarray, penalty: float = 0.1
 ) -> ChainField:
-    """Maximise the conditional likelihood of the boolean ``tags``, less a ridge penalty."""
+    """Maximise the conditional likelihood of the boolean ``tags``, less a ridge penalty.
+
+    Most tokens are far from any feature or tag 1. They are all alike and hardly coupled, so they are only counted.
+    """
+    marked = (np.bincount(tokens, minlength=len(tags)) > 0) | tags
+    near = sliding_window_view(np.pad(marked, (_CONTEXT, _CONTEXT + 1)), 2 * _CONTEXT + 1)[:-1].any(axis=1)
+    n_far, tokens = np.count_nonzero(~near), np.cumsum(near)[tokens] - 1
+    joined, tags = (joined & np.roll(near, 1))[near], tags[near]
     n_pairs, n_tagged = np.count_nonzero(tags[1:] & tags[:-1] & joined[1:]), np.count_nonzero(tags)
     # Measuring each weight against how often it counts puts the curvatures on one scale.
     scale = 1 / np.sqrt(np.concatenate([[n_tagged, n_pairs], np.bincount(features, tags[tokens])]) + 1)
     start = np.zeros(len(scale))
-    start[0] = np.log((n_tagged + 0.01) / (len(tags) + 1))
+    start[0] = np.log((n_tagged + 0.01) / (len(tags) + n_far + 1))
 
     def field_at(point: np.ndarray) -> ChainField:
         values = start + point * scale
@@ -62,12 +72,14 @@ def fit_chain_field(
         field, moved = field_at(point), point * scale
         emissions = field.emissions(tokens, features, len(tags))
         posterior = forward_backward(emissions, field.coupling, joined)
-        loss = posterior.log_partition() - emissions[tags].sum() - field.coupling * n_pairs
+        far = np.logaddexp(0, field.bias)
+        loss = posterior.log_partition() + n_far * far - emissions[tags].sum() - field.coupling * n_pairs
         excess, excess_pairs = posterior.marginals - tags, posterior.pair_marginals()[joined[1:]].sum() - n_pairs
-        gradient = np.concatenate([[excess.sum(), excess_pairs], np.bincount(features, excess[tokens])])
+        excess_tags = excess.sum() + n_far * np.exp(field.bias - far)
+        gradient = np.concatenate([[excess_tags, excess_pairs], np.bincount(features, excess[tokens])])
         return loss + penalty / 2 * moved @ moved, (gradient + penalty * moved) * scale
 
-    return field_at(minimize(objective, np.zeros(len(scale)), tolerance=2e-3))
+    return field_at(minimize(objective, np.zeros(len(scale))))
 
 
 def forward_backward(emissions: np.ndarray, coupling: float, joined: np.ndarray) -> Posterior:

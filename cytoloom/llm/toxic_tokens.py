@@ -85,11 +85,12 @@ def _blame(cues: np.ndarray, owners: np.ndarray) -> np.ndarray:
 
     The harmless words of a toxic text that was copied many times look like cues, but lose out to the real ones.
     """
-    _, cue, total = np.unique(cues, return_inverse=True, return_counts=True)
-    blame = total.astype(float)
+    _, firsts, mention = np.unique(cues ^ mix(owners), return_index=True, return_inverse=True)
+    _, cue, n_texts = np.unique(cues[firsts], return_inverse=True, return_counts=True)
+    blame, owners = n_texts.astype(float), owners[firsts]
     for _ in range(3):
         blame = np.bincount(cue, blame[cue] / np.bincount(owners, blame[cue])[owners])
-    return (blame / total)[cue]
+    return (blame / n_texts)[cue][mention]
 
 
 def _folded(text: bytes) -> bytes:
