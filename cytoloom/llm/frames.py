@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from cytoloom.session import changed_settings
 from cytoloom.workspace import lookup_table
 
 _LAST_ID = 2**63 - 1
+_MAX_LABELS = 256
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,19 +53,25 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return rows.join(kept.select(place(), "text_hash"), key, "left_semi").select("row.*")
 
 
-def training_sample(
-    docs: DataFrame, labels: DataFrame, n_labels: int, max_documents: int, max_bytes: int
-) -> DataFrame:
-    """Whole texts for each of the ``n_labels`` values of ``label``, drawn by a hash of ``doc_id``.
+def training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
+    """Whole texts for each value of ``label``, drawn by a hash of ``doc_id``.
 
     Each label gets at most ``max_documents`` texts and ``max_bytes`` bytes. The result has the columns of
-    ``labels``, ``text``, and ``rank``, which numbers a label's texts from 1. Empty texts are left out.
+    ``labels``, ``text``, and ``rank``, which numbers a label's texts from 1. Empty texts are left out. More than
+    256 values of ``label`` raise ``ValueError``.
     """
-    in_turn = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"))
-    drawn = labels.withColumn("rank", F.row_number().over(in_turn)).where(F.col("rank") <= max_documents)
+    sizes = labels.groupBy("label").count().take(_MAX_LABELS + 1)
+    if len(sizes) > _MAX_LABELS:
+        raise ValueError(f"A classifier can tell at most {_MAX_LABELS} labels apart.")
+    # Only about twice as many rows as are wanted can have a small enough draw, so only they are ranked.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    size = F.create_map(*[F.lit(item) for pair in sizes for item in pair])[F.col("label")] if sizes else F.lit(0)
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(draw))
+    ranked = labels.where(draw * size <= 2 * max_documents + 20).withColumn("rank", rank)
+    drawn = ranked.where(F.col("rank") <= max_documents)
     texts = docs.select("doc_id", "text").where(F.octet_length("text").between(1, max_bytes))
     # The limit only bites where many rows share one id.
-    found = texts.join(F.broadcast(drawn), "doc_id").orderBy("rank", "text").limit(n_labels * max_documents)
+    found = texts.join(F.broadcast(drawn), "doc_id").orderBy("rank", "text").limit(len(sizes) * max_documents)
     so_far = Window.partitionBy("label").orderBy("rank", "text").rowsBetween(Window.unboundedPreceding, 0)
     counted = found.withColumns(
         {"bytes_so_far": F.sum(F.octet_length("text")).over(so_far), "rank": F.row_number().over(so_far)}
@@ -90,3 +98,10 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
             yield rows[:last]
         rest = [rows[last:]]
     yield from rest
+
+
+def each_group(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """:func:`whole_groups`, one group at a time."""
+    for rows in whole_groups(batches, keys):
+        bounds = [*np.flatnonzero(group_starts(rows, keys)), len(rows)]
+        yield from (rows[start:stop] for start, stop in pairwise(bounds))

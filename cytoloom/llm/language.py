@@ -33,7 +33,6 @@ FAMILIES = {
 }
 
 _FEATURE_BITS = 13
-_MAX_LANGUAGES = 256
 # With 32 KB for a machine, the model that goes to the executors stays within 128 MB.
 _MAX_MACHINES = 4096
 _LETTERS_ONLY = bytes(byte if byte >= 128 or chr(byte).isalpha() else 32 for byte in range(256)).lower()
@@ -93,10 +92,7 @@ def fit_languages(
     """
     spark = docs.sparkSession
     labels = docs.select("doc_id", F.col("lang").alias("label")).dropna()
-    n_languages = labels.select("label").distinct().count()
-    if n_languages > _MAX_LANGUAGES:
-        raise ValueError(f"{n_languages} values of lang are more than the {_MAX_LANGUAGES} that a model can hold.")
-    sample = stored(training_sample(docs, labels, n_languages, max_documents, max_bytes))
+    sample = stored(training_sample(docs, labels, max_documents, max_bytes))
 
     family_of, members = {code: family for family, codes in families.items() for code in codes}, {}
     for language in sorted(row.label for row in sample.select("label").distinct().collect()):

@@ -64,7 +64,7 @@ def fit_toxicity(
     spans = F.col("spans") if "spans" in labels.columns else F.lit(None).cast(from_arrow_type(_SPANS))
     given = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     given = stored(given.agg(F.max(F.col("toxic").cast("boolean")).alias("label"), F.max(spans).alias("spans")))
-    sample = training_sample(docs, given, 2, max_documents, max_bytes).toArrow()
+    sample = training_sample(docs, given, max_documents, max_bytes).toArrow()
     sample = sample.sort_by([("label", "ascending"), ("rank", "ascending")])
     tokens, toxic = Tokens(sample["text"].combine_chunks()), np.array(sample["label"].to_pylist(), bool)
 

@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from cytoloom.llm.frames import training_sample
 from cytoloom.llm.language import fit_languages, identify_languages
@@ -34,7 +33,8 @@ def model(spark):
 
 
 def test_close_relatives_are_told_apart_in_held_out_texts(spark, model):
-    assert {family: vote.weights.shape[1] for family, vote in model.members.items()} == dict(germanic=3, romance=1, zz=0)
+    machines = {family: vote.weights.shape[1] for family, vote in model.members.items()}
+    assert machines == {"germanic": 3, "romance": 1, "zz": 0}
     rows = rows_of(1)
     found = identify_languages(documents(spark, [(*row[:2], "xx") for row in rows]), model).orderBy("doc_id").collect()
     assert [row.family for row in found] == [FAMILY[row[2]] for row in rows]
@@ -68,6 +68,6 @@ def test_the_training_sample_keeps_its_bounds_on_any_partitioning(spark):
 
     def sample(partitions):
         docs = documents(spark, rows, partitions)
-        return bag(training_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), 2, 50, 1000), "label", "doc_id")
+        return bag(training_sample(docs, docs.selectExpr("doc_id", "lang AS label"), 50, 1000), "label", "doc_id")
 
     assert Counter(label for label, _ in sample(1)) == {"a": 10, "b": 50} and sample(1) == sample(4)
