@@ -6,18 +6,19 @@ which vectors hang together, so the pairs themselves never become rows.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytoloom.llm.frames import group_starts, stored, whole_groups
+from cytoloom.llm.frames import each_group, stored
 from cytoloom.llm.product_code import ProductCode
 from cytoloom.operators.components import connected_components, smallest_reachable
 
 _DECODED_AT_ONCE = 128
+_TILES_PER_BATCH = 256
 _TILE = ["bucket", "row_block", "column_block"]
 
 
@@ -113,9 +114,9 @@ def _tiles(vectors: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _verify_tiles(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for tiles in whole_groups(batches, _TILE):
-        bounds = [*np.flatnonzero(group_starts(tiles, _TILE)), len(tiles)]
-        yield pa.concat_batches([_verify(tiles[start:stop], threshold) for start, stop in pairwise(bounds)])
+    found = (_verify(tile, threshold) for tile in each_group(batches, _TILE))
+    while several := list(islice(found, _TILES_PER_BATCH)):
+        yield pa.concat_batches(several)
 
 
 def _verify(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:

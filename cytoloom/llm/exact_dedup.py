@@ -19,7 +19,7 @@ from cytoloom.llm.cuckoo import CuckooFilter
 from cytoloom.llm.frames import keep_rows, place, releasing_shuffles, stored, text_hash
 from cytoloom.llm.words import WHITE_SPACE, small_batches, utf8
 from cytoloom.sources.store import Change, Snapshot, Store
-from cytoloom.workspace import parallelism
+from cytoloom.workspace import parallelism, scratch_folder
 
 # ``known`` marks a text that the index held before its latest write. A deleted text has a group size of 0.
 _ENTRY = pa.schema({
@@ -39,7 +39,7 @@ _KEYS_PER_SHARD = 1_000_000
 
 
 class DigestIndex:
-    """The distinct texts seen so far, in ``path`` or else in a new folder under ``spark.checkpoint.dir``.
+    """The distinct texts seen so far, in ``path``, or else in a scratch folder that lasts as long as the application.
 
     Texts of any length are equal if they are identical without their ASCII white space; null counts as empty.
     Columns other than ``doc_id`` and ``text`` are ignored. An empty table changes nothing and gives no rows.
@@ -47,7 +47,7 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        self.store = Store(spark, path)
+        self.store = Store(spark, path or scratch_folder(spark, "digests"))
 
     def insert(self, docs: DataFrame) -> DataFrame:
         """Add the texts, and return ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``text_hash``.

@@ -1,12 +1,14 @@
 """Shuffling billions of small numbers as a few arrays for each destination, instead of as a row each."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cytoloom.llm.frames import each_group
 from cytoloom.llm.words import running_total
+from cytoloom.workspace import parallelism
 
 
 def parcels(destinations: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
@@ -22,11 +24,9 @@ def deliver(
     rows: DataFrame, n_destinations: int, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Run ``work`` on all parcels of each destination. The caller makes so many that each fits a task's memory."""
-    def receive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            yield work(pa.concat_batches(received))
-
-    return rows.repartitionById(n_destinations, "destination").mapInArrow(receive, schema)
+    tasks = min(n_destinations, parallelism(rows.sparkSession))
+    arrived = rows.repartitionById(tasks, "destination").sortWithinPartitions("destination")
+    return arrived.mapInArrow(lambda batches: map(work, each_group(batches, ["destination"])), schema)
 
 
 def unpacked(lists: pa.ListArray) -> np.ndarray:

@@ -71,8 +71,8 @@ def _choose(texts: DataFrame, sparse: SparseSuffixes) -> DataFrame:
             words = Words(utf8(rows["text"]))
             kept, heads, masks = sparse.choose(words)
             owners = np.searchsorted(words.bounds, kept, "right") - 1
-            documents = {name: rows[name].take(owners) for name in _DOCUMENT}
-            yield pa.record_batch({**documents, "position": kept - words.bounds[owners], "head": heads, "windows": masks})
+            keys = {name: rows[name].take(owners) for name in _DOCUMENT}
+            yield pa.record_batch({**keys, "position": kept - words.bounds[owners], "head": heads, "windows": masks})
 
     return texts.mapInArrow(choose, _SUFFIX)
 

@@ -1,7 +1,6 @@
 """Ordering shingle sets from their rarest shingle, and choosing how long a prefix each of them indexes."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cytoloom.llm.frames import group_starts, whole_groups
+from cytoloom.llm.frames import each_group
 from cytoloom.llm.parcels import deliver, parcels, unpacked
 from cytoloom.llm.words import running_total
 from cytoloom.workspace import parallelism
@@ -82,11 +81,10 @@ def _repeated_shingles(chunks: DataFrame) -> DataFrame:
     n_buckets = max(parallelism(chunks.sparkSession), n_shingles // _SHINGLES_PER_BUCKET)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, ["chunk"]):
-            for start, stop in pairwise([*np.flatnonzero(group_starts(rows, ["chunk"])), len(rows)]):
-                shingles, counts = np.unique(unpacked(rows["shingles"][start:stop]), return_counts=True)
-                questions = parcels(shingles % n_buckets, shingles=shingles, n_sets=counts)
-                yield questions.append_column("chunk", pa.repeat(rows["chunk"][start], len(questions)))
+        for rows in each_group(batches, ["chunk"]):
+            shingles, counts = np.unique(unpacked(rows["shingles"]), return_counts=True)
+            questions = parcels(shingles % n_buckets, shingles=shingles, n_sets=counts)
+            yield questions.append_column("chunk", pa.repeat(rows["chunk"][0], len(questions)))
 
     def answer(questions: pa.RecordBatch) -> pa.RecordBatch:
         shingles = unpacked(questions["shingles"])

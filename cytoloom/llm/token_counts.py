@@ -10,6 +10,7 @@ from cytoloom.llm.frames import releasing_shuffles
 from cytoloom.llm.tokenizing import SharedTokenizer
 from cytoloom.llm.words import small_batches
 from cytoloom.sources.store import Store
+from cytoloom.workspace import scratch_folder
 
 _TABLE = "token_counts"
 
@@ -38,7 +39,8 @@ def count_tokens(
     spark, text = docs.sparkSession, F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", (normalise(text) if normalise else text).alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    with releasing_shuffles(spark), (cache or Store(spark)).change() as change:
+    cache = cache or Store(spark, scratch_folder(spark, "token-counts"))
+    with releasing_shuffles(spark), cache.change() as change:
         known = texts.limit(0).selectExpr("digest", "0L AS n_tokens")
         if change.has(_TABLE):
             known = change.read(_TABLE).where(F.col("tokenizer") == tokenizer.version).drop("tokenizer")

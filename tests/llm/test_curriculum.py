@@ -50,12 +50,14 @@ def test_each_source_keeps_pace_with_the_integral_of_its_schedule(spark):
 def test_odd_rows_count_whole_and_partitioning_changes_nothing(spark):
     draw = random.Random(0)
     texts = [*ODD_TEXTS, "long " * 200_000, *("w " * draw.randint(1, 4000) for _ in range(200))]
-    rows = [(draw.choice([number, 3, None]), text, None, draw.choice(["a", "b", "", None])) for number, text in enumerate(texts)]
+    ids = [draw.choice([number, 3, None]) for number in range(len(texts))]
+    rows = [(doc_id, text, None, draw.choice(["a", "b", "", None])) for doc_id, text in zip(ids, texts)]
     rows += rows[-5:]
 
     def planned(partitions):
         docs = documents(spark, rows, partitions)
-        return plan_mix(measure(docs), rotating_schedules(docs)).selectExpr("row.doc_id", "size", "taken", "string(uses)")
+        plan = plan_mix(measure(docs), rotating_schedules(docs))
+        return plan.selectExpr("row.doc_id", "size", "taken", "string(uses)")
 
     found = bag(planned(1))
     assert sorted(size for _, size, _, _ in found.elements()) == sorted(len(words_of(row[1])) for row in rows)
@@ -80,7 +82,8 @@ def test_the_mixed_stream_repeats_whole_rows(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_nothing_is_taken_without_words(spark, rows):
     docs = documents(spark, rows)
-    assert list(bag(plan_mix(measure(docs), rotating_schedules(docs)), "target", "taken").elements()) == [(0, 0)] * len(rows)
+    plan = plan_mix(measure(docs), rotating_schedules(docs))
+    assert plan.select("target", "taken").collect() == [(0, 0)] * len(rows)
 
 
 def test_a_negative_weight_is_refused(spark):

@@ -83,7 +83,7 @@ def test_conversations_keep_their_turns_and_loss_masks(spark, tokenizer, ids_of)
         for conv_id in range(200)
         for turn in range(draw.randint(1, 6))
     ]
-    turns += [(200, 0, None, "hello"), (200, 1, "assistant", None), (201, None, "user", "stray"), (None, 0, "user", "x")]
+    turns += [(200, 0, None, "hello"), (200, 1, "assistant", None), (201, None, "user", "y"), (None, 0, "user", "x")]
     table = spark.createDataFrame(turns[::-1] + turns[:3], "conv_id long, turn int, role string, text string")
     pieces = pack_conversations(with_clashing_columns(table), tokenizer, limits).collect()
     sequences_within(pieces, limits)
