@@ -1,6 +1,7 @@
 """Small-file operations on whichever file system Spark itself would use for a path."""
 
 import re
+from collections.abc import Callable
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -42,13 +43,19 @@ class SharedPath:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create the folder, which must not exist yet, and have it removed when the application ends."""
+    def make_temporary_folder(self) -> Callable[[], None]:
+        """Create the folder, which must not exist yet. It goes when the application ends, or the result is called."""
         if self.exists():
             raise FileExistsError(f"{self._text} exists already.")
         self.make_folder()
         self._system.deleteOnExit(self._path)
 
+        def remove() -> None:
+            self._system.delete(self._path, True)
+            self._system.cancelDeleteOnExit(self._path)
+
+        return remove
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

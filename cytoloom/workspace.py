@@ -3,8 +3,10 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -16,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from cytoloom.sources.filesystem import SharedPath
 
+_scope: ContextVar[str] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -42,8 +46,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder for files that are removed when the application ends."""
-    return f"{_scratch_root(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    """An unused path in the shared folder for files that go at the end of the application or :func:`scratch_scope`."""
+    root = _scope.get(None) or _scratch_root(spark.sparkContext, shared_folder(spark))
+    return f"{root}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch files that this thread writes within it."""
+    folder = scratch_folder(spark, "scope")
+    remove, outer = SharedPath(spark, folder).make_temporary_folder(), _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        remove()
 
 
 @cache

@@ -85,13 +85,15 @@ def test_faulty_quoting_and_byte_order_marks_read_alike_at_any_size(spark, tmp_p
     noise = ["".join(draw.choices(['"', '"', ",", "\n", "\r\n", "a"], k=60)) for _ in range(40)]
     for number, content in enumerate([*expected, *(f"sample,subject\n{text}" for text in noise)]):
         (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    (tmp_path / "50% é [1].csv").write_text(f"{header}\n{record}")
+    (tmp_path / "50% é [2].csv").touch()
 
     whole = Sheets(spark, str(tmp_path)).records().toArrow()
     with changed_settings(spark, SMALL_BLOCKS | {"spark.sql.files.maxPartitionBytes": "40"}):
         split = Sheets(spark, str(tmp_path)).records(whole_file_bytes=20)
     assert_same_rows(split, whole)
-    statuses = file_statuses(parse_numbers(split)).orderBy("file_id").select("n_records", "status")
-    assert statuses.take(len(expected)) == list(expected.values())
+    statuses = file_statuses(parse_numbers(split)).orderBy("file_id", "file_name").select("n_records", "status")
+    assert statuses.take(6) == [(1, "loaded"), (0, "loaded"), *expected.values()]
 
 
 def test_files_are_named_relative_to_the_path_that_is_read(spark, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cytoloom.sources.exports import Exports
 from cytoloom.sources.store import Store
 from cytoloom.study import Study
-from cytoloom.workspace import checkpoint, shared_folder
+from cytoloom.workspace import checkpoint, lookup_table, scratch_scope, shared_folder
 from tests.awkward import ODD_IDS
 from tests.support import assert_same_rows
 
@@ -90,6 +90,14 @@ def test_checkpoints_go_to_the_shared_folder(spark, table):
     assert in_use.is_relative_to(folder) and set(in_use.iterdir()) - before and rows.count() == 1
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark, table):
+    before = lookup_table(table(a=1))
+    with scratch_scope(spark):
+        within = Path(lookup_table(table(a=2)).inputFiles()[0].removeprefix("file:"))
+        assert within.exists()
+    assert not within.exists() and before.union(lookup_table(table(a=3))).count() == 2
+
+
 def test_a_cluster_uses_its_configured_folder_and_never_a_local_one():
     chosen = []
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
