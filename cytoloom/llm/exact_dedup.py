@@ -147,15 +147,13 @@ def _merge(arrivals: DataFrame, n_buckets: int) -> DataFrame:
 
 
 def _verdicts(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    claims = F.expr("NOT known AND chars = keep_chars AND doc_id <=> keep_id")
-    judged = rows.join(entries, "digest")
-    first = judged.where(claims).groupBy("digest").agg(F.expr("min_by(row, (text_hash, row)) AS first"), F.count("*"))
-    ties = stored(first.toDF("digest", "first", "n_claims").where("n_claims > 1"))
-    return judged.join(ties, "digest", "left").select(
+    claims = rows.join(entries, "digest").where("NOT known AND chars = keep_chars AND doc_id <=> keep_id")
+    keepers = claims.groupBy("digest").agg(F.expr("min_by(row, text_hash) AS keep_row"))
+    return rows.join(stored(entries.join(keepers, "digest", "left")), "digest").select(
         "doc_id",
         "keep_id",
         "group_size",
-        (claims & F.expr("first IS NULL OR row = first")).alias("kept"),
+        F.expr("row <=> keep_row AS kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
         "text_hash",
     )

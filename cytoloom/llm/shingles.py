@@ -109,7 +109,9 @@ def _shared_counts(texts: DataFrame, length: int) -> DataFrame:
         totals = np.bincount(document, unpacked(received["counts"]))
         return pa.record_batch({"doc_id": ids, "n_shared": totals.astype(np.int64)})
 
-    posted = named.mapInArrow(post, "destination int, ids array<long>, keys array<int>")
+    # Which postings are surplus depends on the order of the rows, and a task that runs again must choose the same.
+    in_order = named.sortWithinPartitions("doc_id", "text")
+    posted = in_order.mapInArrow(post, "destination int, ids array<long>, keys array<int>")
     counted = deliver(posted, n_buckets, count_shared, "destination int, ids array<long>, counts array<long>")
     return deliver(counted, n_buckets, add_up, "doc_id long, n_shared long")
 
