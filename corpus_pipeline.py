@@ -5,7 +5,9 @@ costs part of one stage at most. All stages but the last return the columns that
 names, and each returns no rows for no rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cytoloom.llm.curriculum import mix_documents, rotating_schedules
 from cytoloom.llm.exact_dedup import drop_exact_duplicates
@@ -39,8 +41,21 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, repeats too, in sequences of 2,048 tokens. A null or empty text is one end token."""
-    return packing_manifest(docs)
+    """Place every row, repeats too, in sequences of 2,048 tokens. A null or empty text is one end token.
+
+    The mixing stage's files are consecutive stretches of the curriculum. A sequence stays within one of them, and
+    its ``phase`` is that file's number, so training in order of phase follows the curriculum.
+    """
+    return packing_manifest(docs, _file_number(docs))
+
+
+def _file_number(docs: DataFrame) -> Column:
+    """The number of the part file that each row is read from, or 0 if it comes from none."""
+    try:
+        name = docs.metadataColumn("_metadata")["file_name"]
+    except AnalysisException:
+        return F.lit(0)
+    return F.zeroifnull(F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long"))
 
 
 STAGES = [

@@ -7,21 +7,20 @@ so tokens are never shuffled.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cytoloom.llm.tokenizing import SharedTokenizer
 from cytoloom.llm.words import small_batches
 
-# An example is its id, its token ids, and for each token whether it bears loss.
-Example = tuple[int | None, np.ndarray, np.ndarray]
-
 _POOL_PIECES = 2048
 _PIECES = pa.schema({
     "example_id": pa.int64(),
@@ -31,11 +30,21 @@ _PIECES = pa.schema({
     "loss_tokens": pa.int64(),
     "ids": pa.binary(),
     "loss_mask": pa.binary(),
+    "phase": pa.int64(),
     "sequence_id": pa.int64(),
     "offset": pa.int64(),
 })
 
 
+class Example(NamedTuple):
+    """Token ``ids``, and for each whether it ``bears_loss``. Only examples of one ``phase`` share a sequence."""
+
+    example_id: int | None
+    ids: np.ndarray
+    bears_loss: np.ndarray
+    phase: int | None = 0
+
+
 class Limits(NamedTuple):
     """The most that one sequence may hold."""
 
@@ -49,16 +58,17 @@ def pack(rows: DataFrame, read: Callable[[Iterable[pa.RecordBatch]], Iterable[Ex
 
     An example is cut only where it would exceed a limit by itself, and one without tokens has no pieces. A piece
     has its ``example_id``, ``example_tokens``, ``start`` in the example, ``length``, ``loss_tokens``, ``ids``
-    (little-endian, 32 bits each), ``loss_mask`` (a bit for each token, highest first), ``sequence_id`` and
-    ``offset``. A task that runs again on the same rows gives the same sequences.
+    (little-endian, 32 bits each), ``loss_mask`` (a bit for each token, highest first), ``phase``, ``sequence_id``
+    and ``offset``. A task that runs again on the same rows gives the same sequences.
     """
     if min(limits) < 1:
         raise ValueError("Every limit must be at least 1.")
 
     def pack_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for example in read(batches) for piece in _cut(*example, limits))
+        pieces = (piece for example in read(batches) for piece in _cut(example, limits))
+        sequences = (each for _, run in groupby(pieces, itemgetter("phase")) for each in _sequences(run, limits))
         placed = []
-        for sequence_id, sequence in enumerate(_sequences(pieces, limits), TaskContext.get().partitionId() << 33):
+        for sequence_id, sequence in enumerate(sequences, TaskContext.get().partitionId() << 33):
             offset = 0
             for piece in sequence:
                 placed.append(piece | {"sequence_id": sequence_id, "offset": offset})
@@ -72,10 +82,12 @@ def pack(rows: DataFrame, read: Callable[[Iterable[pa.RecordBatch]], Iterable[Ex
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: SharedTokenizer, limits: Limits = Limits(), end_id: int = 1
+    docs: DataFrame, tokenizer: SharedTokenizer, limits: Limits = Limits(), end_id: int = 1, phase: Column | int = 0
 ) -> DataFrame:
     """:func:`pack` each ``text``, followed by ``end_id``, as the example ``doc_id``. All tokens bear loss.
 
+    ``phase`` may number long runs of rows, such as the stretches of a curriculum, that packing must keep apart.
+
     A null or empty text is just ``end_id``, and a very long one is cut into full sequences and a rest. Every row
     is packed, whether its id is null or repeated; of equally good pieces, the earlier goes first. Other columns
     are ignored, and an empty table gives no pieces.
@@ -83,11 +95,11 @@ def pack_documents(
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[Example]:
         for rows in small_batches(batches):
             encode = tokenizer.encoder()
-            for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()):
-                ids = np.append(encode(text or ""), np.uint32(end_id))
-                yield doc_id, ids, np.ones(len(ids), bool)
+            for row in rows.to_pylist():
+                ids = np.append(encode(row["text"] or ""), np.uint32(end_id))
+                yield Example(row["doc_id"], ids, np.ones(len(ids), bool), row["phase"])
 
-    return pack(docs.select(F.col("doc_id").cast("long"), "text"), read, limits)
+    return pack(docs.select(F.col("doc_id").cast("long"), "text", F.lit(phase).alias("phase")), read, limits)
 
 
 def pack_conversations(
@@ -110,7 +122,7 @@ def pack_conversations(
             encode = tokenizer.encoder()
             ids = [np.append(encode(turn["text"] or ""), np.uint32(end_id)) for turn in row["turns"]]
             bears_loss = [turn["role"] == loss_role for turn in row["turns"]]
-            yield row["conv_id"], np.concatenate(ids), np.repeat(bears_loss, list(map(len, ids)))
+            yield Example(row["conv_id"], np.concatenate(ids), np.repeat(bears_loss, list(map(len, ids))))
 
     distinct = turns.select(F.col("conv_id").cast("long"), "turn", "role", "text").distinct()
     stretch = F.when(F.col("conv_id").isNotNull(), F.floor(F.col("turn") / max_turns))
@@ -135,7 +147,8 @@ def dot_product_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list
         yield items
 
 
-def _cut(example_id: int | None, ids: np.ndarray, bears_loss: np.ndarray, limits: Limits) -> Iterator[dict]:
+def _cut(example: Example, limits: Limits) -> Iterator[dict]:
+    example_id, ids, bears_loss, phase = example
     start = 0
     while start < len(ids):
         stop = min(start + limits.tokens, len(ids))
@@ -149,6 +162,7 @@ def _cut(example_id: int | None, ids: np.ndarray, bears_loss: np.ndarray, limits
             "loss_tokens": np.count_nonzero(bears_loss[start:stop]),
             "ids": ids[start:stop].astype("<u4", copy=False).tobytes(),
             "loss_mask": np.packbits(bears_loss[start:stop]).tobytes(),
+            "phase": phase,
         }
         start = stop
 

@@ -52,12 +52,12 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_manifest(read_corpus_table(spark, data_dir, "documents"))
+    return packing_manifest(read_corpus_table(spark, data_dir, "documents")).drop("phase")
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
+def packing_manifest(docs: DataFrame, phase: Column | int = 0) -> DataFrame:
     """The pieces of the packed documents, with a checksum in place of their ids."""
-    return pack_documents(docs, SharedTokenizer(docs.sparkSession, PACKING_TOKENIZER)).selectExpr(
+    return pack_documents(docs, SharedTokenizer(docs.sparkSession, PACKING_TOKENIZER), phase=phase).selectExpr(
         "example_id AS doc_id",
         "start",
         "length",
@@ -66,6 +66,7 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
         "sequence_id",
         "offset",
         "loss_tokens",
+        "phase",
     )
 
 

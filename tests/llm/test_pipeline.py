@@ -33,6 +33,15 @@ def test_each_stage_removes_just_its_planted_rows(spark, tmp_path):
     assert bag(results["packing"].where("start = 0"), "doc_id") == Counter(row[:1] for row in mixed.elements())
 
 
+def test_packing_keeps_the_stretches_of_the_curriculum_apart(spark):
+    docs = documents(spark, [(number, "a few words") for number in range(90)])
+    pieces = corpus_pipeline.pack_sequences(spark, stored(docs.repartitionByRange(3, "doc_id")).coalesce(1), "")
+    in_order = pieces.orderBy("doc_id").collect()
+    assert [piece.phase for piece in in_order] == [0] * 30 + [1] * 30 + [2] * 30
+    assert len({piece.sequence_id for piece in in_order}) == 3
+    assert bag(corpus_pipeline.pack_sequences(spark, docs, ""), "phase") == {(0,): 90}
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, [], {}))
     assert pieces.isEmpty() and "sequence_id" in pieces.columns

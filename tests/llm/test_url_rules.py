@@ -11,7 +11,7 @@ from cytoloom.llm.url_rules import index_rules, judge_urls, site_rules, wildcard
 from tests.llm.corpora import bag, with_clashing_columns
 
 ODD_URLS = [
-    None, "", "example.net/en/", "://", "http://net", "http://net/", "http://EXAMPLE.Net/en/x", "http://example.net/EN/",
+    None, "", "example.net/en/", "://", "http://net", "http://net/", "http://EXAMPLE.Net/en/x", "ftp://example.net/EN/",
     "http://notexample.net/en/", "http://example.net?x=/en/", "http://example.net:80/en/", "http://É.org/fr/#a?b",
     "a://b.com/?u=http://c.net/", "http://a.com/x.net/", "http://a\n.net/\n", "http://a.net/" + "long/" * 20_000,
 ]
