@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cytoloom.llm.cuckoo import CuckooFilter
-from cytoloom.llm.frames import keep_rows, place, releasing_shuffles, stored, text_hash
+from cytoloom.llm.frames import keep_rows, place, releasing_shuffles, stored, stored_alone, text_hash
 from cytoloom.llm.words import WHITE_SPACE, small_batches, utf8
 from cytoloom.sources.store import Change, Snapshot, Store
 from cytoloom.workspace import parallelism, scratch_folder
@@ -82,7 +82,10 @@ class DigestIndex:
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     """The rows that stay when ``docs`` are inserted into the index, or into a new one, with all their columns."""
-    return keep_rows(docs, (index or DigestIndex(docs.sparkSession)).insert(docs).where("kept"))
+    def kept() -> DataFrame:
+        return (index or DigestIndex(docs.sparkSession)).insert(docs).where("kept").select("doc_id", "text_hash")
+
+    return keep_rows(docs, stored_alone(docs.sparkSession, kept))
 
 
 def _texts(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from itertools import pairwise
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytoloom.session import changed_settings
-from cytoloom.workspace import lookup_table
+from cytoloom.workspace import lookup_table, scratch_folder, scratch_scope
 
 _LAST_ID = 2**63 - 1
 _MAX_LABELS = 256
@@ -36,6 +36,16 @@ def stored(rows: DataFrame) -> DataFrame:
         return lookup_table(rows)
 
 
+def stored_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`stored` for the result of ``compute``. The scratch tables that it needed on the way are removed."""
+    folder = scratch_folder(spark, "result")
+    with scratch_scope(spark):
+        rows = compute()
+        with releasing_shuffles(spark):
+            rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def place() -> Column:
     """``doc_id`` as a key that is never null. Rows without an id come last."""
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("place")

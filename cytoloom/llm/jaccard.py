@@ -8,7 +8,7 @@ and leaves fewer candidates to verify, so every document picks the length with t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytoloom.llm.frames import keep_rows, stored
+from cytoloom.llm.frames import keep_rows, stored, stored_alone
 from cytoloom.llm.prefixes import adaptive_prefixes
 from cytoloom.llm.shingles import shingle_sets
 from cytoloom.operators.components import connected_components
@@ -111,8 +111,10 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
 
     A row that is repeated, id and text, stays once. Rows without an id link with nothing, and so stay.
     """
-    components = JaccardJoin(docs, words, percent).components()
-    return keep_rows(docs, components.where("doc_id <=> component_id"))
+    def kept() -> DataFrame:
+        return JaccardJoin(docs, words, percent).components().where("doc_id <=> component_id")
+
+    return keep_rows(docs, stored_alone(docs.sparkSession, kept))
 
 
 def _postings(prefixes: DataFrame) -> DataFrame:
