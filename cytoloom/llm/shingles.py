@@ -47,7 +47,9 @@ def shingle_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
             })
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    counted = texts.join(stored(_shared_counts(texts, length)), "doc_id", "left").fillna({"n_shared": 0})
+    # The counts grow with the corpus, so they are not broadcast. Hashing them spares sorting the texts.
+    counts = stored(_shared_counts(texts, length)).hint("shuffle_hash")
+    counted = texts.join(counts, "doc_id", "left").fillna({"n_shared": 0})
     schema = "doc_id long, text_hash long, n_shingles long, digest binary, shingles array<long>"
     return stored(counted.select("*", text_hash()).mapInArrow(keep_promising, schema))
 
