@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Counts compress very well, so a Parquet file of under 4 MB is still worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     # The JVM never compiles methods above 8000 bytes; beyond that, per-operator code is faster.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Most jobs start with the same stages, whose generated code is worth keeping.

@@ -28,6 +28,9 @@ _CSV = "*.[cC][sS][vV]"
 _SHEET_FILES = {"pathGlobFilter": f"{{{_CSV},part-*.txt}}", "recursiveFileLookup": True}
 _FILE_NUMBER = "(?i)^-?[0-9]+(?=[.]csv$)|(?<=^file_id=)-?[0-9]+(?=/)"
 
+# On a mounted file system, Hadoop would otherwise write a checksum file beside every sheet.
+_SPOOL_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 # A quote is special only at the start of a field. One that is never closed swallows the rest of the file, which
 # becomes one record without fields. Possessive quantifiers keep the matching linear, and its stack flat.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -119,7 +122,7 @@ def spool_sheets(files: DataFrame, folder: str | None = None) -> Sheets:
     spark = files.sparkSession
     folder = folder or scratch_folder(spark, "sheets")
     uploads = files.select("file_id", "content").repartition(parallelism(spark), "file_id")
-    uploads.write.partitionBy("file_id").text(folder)
+    uploads.write.options(**_SPOOL_OPTIONS).partitionBy("file_id").text(folder)
     return Sheets(spark, folder, may_be_empty=True)
 
 
