@@ -19,8 +19,9 @@ Encode = Callable[[str], np.ndarray]
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _MAX_FILE_BYTES = 64 << 20
 
-# How the ByteLevel pre-tokenizer splits a text, and the bytes that it writes as the character of the same number.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the ByteLevel pre-tokenizer splits a text. The alternatives in the group are matched without backtracking.
+_BYTE_LEVEL_SPLIT = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
+# The bytes that it writes as the character of the same number.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
