@@ -49,15 +49,15 @@ def plan_mix(
     (0 to 1) and the ``words`` of each reading of a document, and ``taken`` is their sum.
 
     Null is a source like any other, and a source without a schedule gets nothing. A null or blank text has size 0
-    and no uses; a very long one counts whole. Repeated rows count one by one. The result does not depend on how
-    the input is partitioned, and is empty for an empty table. Negative weights or two schedules for one source
-    raise ``ValueError``.
+    and no uses; a very long one counts whole. Repeated rows count one by one, each with a draw of its own. The
+    result does not depend on how the input is partitioned, and is empty for an empty table. Negative weights or two
+    schedules for one source raise ``ValueError``.
     """
     if budget < 0 or max_epochs < 1:
         raise ValueError("The budget must not be negative, and max_epochs must be at least 1.")
     # Lanes are ranges of the draw, so that a large source is summed up by many tasks.
     lane = F.shiftright("draw", 62 - parallelism(measured.sparkSession).bit_length())
-    rows = measured.withColumns({"origin": F.struct("source"), "lane": lane})
+    rows = _drawn_apart(measured).withColumns({"origin": F.struct("source"), "lane": lane})
     lanes = stored(rows.groupBy("origin", "lane").agg(F.sum("size").alias("lane_size")))
     lane_start = _sum_before("lane_size", ["origin"], ["lane"]).alias("lane_start")
     sources = _targets(lanes, schedules, budget, max_epochs)
@@ -88,6 +88,23 @@ def mix_documents(docs: DataFrame, schedules: DataFrame, budget: float = 1.5, ma
     return training_order(planned).select("row.*")
 
 
+def _drawn_apart(measured: DataFrame) -> DataFrame:
+    """Draw anew for each copy of a repeated row, so that copies crowd neither one lane nor one stretch of training.
+
+    Copies are numbered within the part of the input that holds them; only the parts' counts meet in one task.
+    """
+    rows = measured.withColumn("identity", F.xxhash64("draw", "source"))
+    repeated = stored(rows.groupBy("identity").count().where("count > 1").select("identity"))
+    if repeated.isEmpty():
+        return measured
+    run = ["identity", "part"]
+    copies = stored(rows.join(repeated, "identity", "left_semi").withColumn("part", F.spark_partition_id()))
+    runs = stored(copies.groupBy(*run).count().select(*run, _sum_before("count", run[:1], run[1:]).alias("before")))
+    number = F.col("before") + F.row_number().over(Window.partitionBy(*run).orderBy("size"))
+    redrawn = copies.join(runs, run).withColumn("draw", F.xxhash64("identity", number)).select(measured.columns)
+    return rows.join(repeated, "identity", "left_anti").select(measured.columns).union(stored(redrawn))
+
+
 def _targets(lanes: DataFrame, schedules: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Each source's size and target, its ``weights``, and the ``areas`` under them up to each point."""
     sizes = lanes.groupBy("origin").agg(F.sum("lane_size").alias("source_size"))

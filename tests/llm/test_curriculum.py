@@ -66,6 +66,14 @@ def test_odd_rows_count_whole_and_partitioning_changes_nothing(spark):
         assert bag(planned(5)) == found
 
 
+def test_a_row_that_is_a_third_of_the_corpus_is_spread_over_all_of_training(spark):
+    docs = documents(spark, [(number * (number % 3 > 0), "w " * 10, None, "a") for number in range(3000)], 5)
+    planned = plan_mix(measure(docs, ["doc_id"]), schedules(spark, a=[1.0]), budget=1.0).collect()
+    assert len({row.draw for row in planned}) == len(planned) == 3000
+    tenths, _ = np.histogram([row.uses[0].position for row in planned if row.row.doc_id == 0], 10, (0, 1))
+    assert tenths.sum() == 1000 and 60 < tenths.min() <= tenths.max() < 140
+
+
 def test_schedules_rotate_over_many_sources_in_many_partitions(spark):
     names = [f"s{number}" for number in range(300)]
     with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
