@@ -49,7 +49,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, lane_size: in
     heads = stored(heads.select("head", F.ceil(F.col("count") / lane_size).alias("n_lanes")))
     wanted = _by_document(suffixes.join(heads, "head"), "position", "head", "windows", "n_lanes")
 
-    laned = _surround(texts.join(wanted, _DOCUMENT), sparse)
+    # The copies of a repeated row would all fall into the same lanes, so only one of them goes on.
+    laned = _surround(texts.select(*_DOCUMENT, "text").dropDuplicates(_DOCUMENT).join(wanted, _DOCUMENT), sparse)
     laned = laned.withColumn("lane", F.pmod(F.xxhash64(*_DOCUMENT, "position"), F.col("n_lanes")))
     # A window that is the first in its lane may still occur earlier in another.
     undecided = F.when(F.col("n_lanes") > 1, F.expr("windows & ~later")).otherwise(0)
@@ -78,9 +79,8 @@ def _choose(texts: DataFrame, sparse: SparseSuffixes) -> DataFrame:
 
 
 def _by_document(suffixes: DataFrame, *columns: str) -> DataFrame:
-    """The ``suffixes`` of each document as one list, which the length of its text bounds."""
-    distinct = suffixes.select(*_DOCUMENT, *columns).repartition(*_DOCUMENT).distinct()
-    return stored(distinct.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct(*columns)).alias("suffixes")))
+    """The distinct ``suffixes`` of each document as one list, which the length of its text bounds."""
+    return stored(suffixes.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct(*columns)).alias("suffixes")))
 
 
 def _unlist(rows: pa.RecordBatch, words: Words) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:

@@ -6,11 +6,12 @@ from collections import defaultdict
 
 import pytest
 
+from cytoloom.llm import passage_dedup
 from cytoloom.llm.passage_dedup import remove_repeated_passages
 from cytoloom.llm.sparse_suffixes import SparseSuffixes
 from cytoloom.llm.words import Words
 from cytoloom.session import changed_settings
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, bag, documents, edited, prose, words_of
 
 
 def cut_plainly(texts, min_words):
@@ -67,6 +68,18 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     assert [(row.doc_id, row.text) for row in found] == [(None, ""), (5, text), (5, text), (6, ""), (6, "other text")]
 
 
+def test_a_row_that_is_repeated_very_often_crowds_no_lane(spark, monkeypatch):
+    def watched(suffixes, sparse):
+        lanes.extend(bag(suffixes, "head", "lane").values())
+        return compare(suffixes, sparse)
+
+    compare, lanes, text = passage_dedup._compare, [], prose(random.Random(3), 80)
+    monkeypatch.setattr(passage_dedup, "_compare", watched)
+    found = remove_repeated_passages(documents(spark, [(1, text)] * 2000 + [(2, f"{text} more")]), lane_size=16)
+    assert bag(found, "doc_id", "repeated_words", "removed_words") == {(1, 80, 0): 2000, (2, 80, 80): 1}
+    assert max(lanes) <= 2
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["short"]])
 def test_tables_without_passages_stay_as_they_are(spark, texts):
     assert [row.text for row in remove_repeated_passages(documents(spark, enumerate(texts))).collect()] == texts
