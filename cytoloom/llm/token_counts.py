@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytoloom.llm.frames import releasing_shuffles
+from cytoloom.llm.frames import releasing_shuffles, stored
 from cytoloom.llm.tokenizing import SharedTokenizer
 from cytoloom.llm.words import small_batches
 from cytoloom.sources.store import Store
@@ -42,12 +42,24 @@ def count_tokens(
     cache = cache or Store(spark, scratch_folder(spark, "token-counts"))
     with releasing_shuffles(spark), cache.change() as change:
         known = texts.limit(0).selectExpr("digest", "0L AS n_tokens")
+        misses = texts.select("digest", "text").dropDuplicates(["digest"])
         if change.has(_TABLE):
-            known = change.read(_TABLE).where(F.col("tokenizer") == tokenizer.version).drop("tokenizer")
-        misses = texts.select("digest", "text").dropDuplicates(["digest"]).join(known, "digest", "left_anti")
+            held = change.read(_TABLE).where(F.col("tokenizer") == tokenizer.version).drop("tokenizer")
+            known, misses = hits_and_misses(misses, held)
         counted = misses.mapInArrow(count, "digest binary, n_tokens long")
         added = change.write({_TABLE: counted.withColumn("tokenizer", F.lit(tokenizer.version))}, "append")[_TABLE]
 
     counts = known.selectExpr("*", "true AS cached").union(added.selectExpr("digest", "n_tokens", "false"))
     sizes = texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes"))
     return sizes.join(counts, "digest", "left").drop("digest")
+
+
+def hits_and_misses(texts: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cached ``counts`` of the distinct ``texts``, and the texts that have none. Both are keyed by ``digest``.
+
+    Digests alone settle this, and they are stored, so that Spark knows when they are few enough to broadcast. A
+    small delivery then filters a large cache in its scan, and a few misses filter a large corpus in the same way.
+    """
+    wanted = stored(texts.select("digest"))
+    hits = stored(counts.join(wanted, "digest", "left_semi"))
+    return hits, texts.join(stored(wanted.join(hits, "digest", "left_anti")), "digest", "left_semi")

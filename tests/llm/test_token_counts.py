@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cytoloom.llm.queries import COUNTING_TOKENIZER
-from cytoloom.llm.token_counts import count_tokens
+from cytoloom.llm.token_counts import count_tokens, hits_and_misses
 from cytoloom.llm.tokenizing import SharedTokenizer
 from cytoloom.sources.store import Store
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose
@@ -44,3 +44,12 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     assert run(["a", " a ", "b", None, ""]) == ([False] * 5, 3)
     assert run(["b ", "c", "c"]) == ([True, False, False], 4)
     assert run(["a"], SharedTokenizer(spark, "byte_bpe_50k.json")) == ([False], 5)
+
+
+def test_cached_texts_are_left_behind_before_the_shuffle(spark):
+    texts = spark.range(5000).selectExpr("id DIV 2 AS digest", "string(id DIV 2) AS text").dropDuplicates(["digest"])
+    large_cache = spark.range(3, 5_000_000).selectExpr("id AS digest", "1L AS n_tokens")
+    hits, misses = hits_and_misses(texts, large_cache)
+    assert hits.count() == 2497 and sorted(row.text for row in misses.collect()) == ["0", "1", "2"]
+    plan = misses._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join LeftSemi")
