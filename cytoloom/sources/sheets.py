@@ -26,7 +26,10 @@ WHOLE_FILE_BYTES = 64 * 1024 * 1024
 # layout that Spark's own writer produces.
 _CSV = "*.[cC][sS][vV]"
 _SHEET_FILES = {"pathGlobFilter": f"{{{_CSV},part-*.txt}}", "recursiveFileLookup": True}
-_FILE_NUMBER = "(?i)^-?[0-9]+(?=[.]csv$)|(?<=^file_id=)-?[0-9]+(?=/)"
+_FILE_NUMBER = "(?i)^-?[0-9]+(?=[.]csv$)|(?<=^file_id=|^first_id=)-?[0-9]+(?=/)"
+# A folder of the spool holds up to 2 ** 6 uploads with consecutive numbers, and Spark counts its files from 0.
+_RUN_BITS = 6
+_PLACE_IN_RUN = "^first_id=.*[.]c([0-9]+)[.]txt$"
 
 # On a mounted file system, Hadoop would otherwise write a checksum file beside every sheet.
 _SPOOL_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
@@ -94,15 +97,15 @@ class Sheets:
         if totals.n_files < len(self._uris):
             listed = small_table(spark, [(each, "") for each in self._uris], "file_name string, content string")
             whole = whole.union(listed.join(self._files.select(name).coalesce(tasks), "file_name", "left_anti"))
-        records = parse_sheets(whole)
+        records = parse_sheets(_with_number(whole))
 
         if totals.largest > whole_file_bytes:
             large = [self._uris[row.file_name] for row in self._files.where(is_large).select(name).collect()]
             lines = spark.read.text([without_wildcards(unquote(uri)) for uri in large], lineSep="\n")
             position = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
             lines = lines.select(name, *position, "value").toDF("file_name", "block", "line_id", "line")
-            records = records.unionByName(_parse_lines(checkpoint(lines)))
-        return records.withColumn("file_id", F.regexp_substr("file_name", F.lit(_FILE_NUMBER)).try_cast("long"))
+            records = records.unionByName(_with_number(_parse_lines(checkpoint(lines))))
+        return records
 
     @cached_property
     def _totals(self) -> Row:
@@ -118,14 +121,31 @@ class Sheets:
 
 
 def spool_sheets(files: DataFrame, folder: str | None = None) -> Sheets:
-    """Write each upload to a file of its own, ``file_id=<number>/part-*.txt``, in a new folder."""
+    """Write each upload to a file of its own in a new folder. No ``file_id`` may occur twice.
+
+    Consecutive uploads share a subfolder, so there are few to make and list: ``first_id=64/part-*.c003.txt`` is 67.
+    """
     spark = files.sparkSession
-    folder = folder or scratch_folder(spark, "sheets")
-    uploads = files.select("file_id", "content").repartition(parallelism(spark), "file_id")
-    uploads.write.options(**_SPOOL_OPTIONS).partitionBy("file_id").text(folder)
+    folder, tasks = folder or scratch_folder(spark, "sheets"), parallelism(spark)
+    uploads = files.select("file_id", "content", F.shiftright("file_id", _RUN_BITS).alias("block"))
+    dealt = uploads.withColumn("task", F.pmod("block", tasks).cast("int")).repartitionById(tasks, "task")
+    in_block = Window.partitionBy("task", "block").orderBy("file_id")
+    opens_run = F.expr("""CASE file_id - previous WHEN 0 THEN raise_error(concat('Two uploads have the id ', file_id))
+                                                  WHEN 1 THEN null ELSE file_id END""")
+    followed = dealt.withColumn("previous", F.lag("file_id").over(in_block))
+    runs = followed.withColumn("first_id", F.max(opens_run).over(in_block)).sortWithinPartitions("first_id", "file_id")
+    writer = runs.select("first_id", "content").write.options(**_SPOOL_OPTIONS, maxRecordsPerFile=1)
+    writer.partitionBy("first_id").text(folder)
     return Sheets(spark, folder, may_be_empty=True)
 
 
+def _with_number(files: DataFrame) -> DataFrame:
+    """Add the ``file_id`` that ``file_name`` gives, if any."""
+    number = F.regexp_substr("file_name", F.lit(_FILE_NUMBER)).try_cast("long")
+    place = F.regexp_extract("file_name", _PLACE_IN_RUN, 1).try_cast("long")
+    return files.withColumn("file_id", F.try_add(number, F.zeroifnull(place)))
+
+
 def _fields(record: Column) -> Column:
     """A record's fields without their quoting. Only a record with quotes needs the pattern."""
 

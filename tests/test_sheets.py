@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from cytoloom.plans.records import parse_numbers
 from cytoloom.plans.uploads import file_statuses
@@ -66,6 +67,21 @@ def test_a_spooled_folder_holds_every_upload_and_reads_back_the_same(spark, tmp_
     assert sheets.where("record_no = 0").count() == len(UPLOADS)
 
 
+def test_consecutive_uploads_share_a_folder_and_keep_their_numbers(spark, tmp_path):
+    numbers = [*range(-3, 70), 72, 73, 75, 10**12, 2**63 - 1, -(2**63)]
+    uploads = [{"file_id": number, "file_name": "a.csv", "content": f"sample\n{number}"} for number in numbers]
+    sheets = spool_sheets(frame(spark, "sheet_files", uploads[::-1]).repartition(5), f"{tmp_path}/spool")
+    found = sheets.records().where("record_no = 1").select("file_id", "sample").collect()
+    assert sorted(found) == [(number, str(number)) for number in sorted(numbers)]
+    assert len(list(tmp_path.glob("spool/first_id=*"))) == 8
+
+
+def test_two_uploads_with_one_number_are_refused(spark):
+    uploads = [{"file_id": 7, "file_name": name, "content": "sample"} for name in ("a.csv", "b.csv")]
+    with pytest.raises(PySparkException, match="Two uploads have the id 7"):
+        spool_sheets(frame(spark, "sheet_files", uploads))
+
+
 def test_large_files_are_split_between_tasks_without_changing_a_record(spark):
     sheets = spool_sheets(frame(spark, "sheet_files", UPLOADS))
     with changed_settings(spark, SMALL_BLOCKS):
