@@ -41,16 +41,17 @@ def wildcard_rules(wildcards: DataFrame) -> DataFrame:
     """Rules from ``rule`` and ``verdict`` that match anywhere in host and path, in any case of A-Z.
 
     ``*`` stands for any text, and ``^`` for either end or one character that is no letter or digit. These rules
-    yield to site rules.
+    yield to site rules. However many stars a rule has, matching takes time in proportion to the URL's length.
     """
     quoted = F.regexp_replace("rule", r"[\p{Punct}&&[^*^]]", r"\\$0")
-    pattern = F.replace(F.replace(quoted, F.lit("*"), F.lit(".*")), F.lit("^"), F.lit(r"(?:[^a-z0-9]|\A|\z)"))
+    # The earliest match of the text between two stars leaves the most for the rest, so no other is ever tried.
+    parts = F.replace(F.replace(quoted, F.lit("*"), F.lit(")(?>.*?")), F.lit("^"), F.lit(r"(?:\A|\z|[^a-z0-9])"))
     return wildcards.select(
         F.lit("wildcard").alias("kind"),
         "rule",
         "verdict",
         F.lit(0).alias("priority"),
-        F.concat(F.lit("(?is)"), pattern).alias("pattern"),
+        F.concat(F.lit(r"(?is)\A(?>.*?"), parts, F.lit(")")).alias("pattern"),
         _tokens(F.col("rule"), "(?<=[^a-z0-9*])[a-z0-9]++(?=[^a-z0-9*])").alias("tokens"),
     )
 
