@@ -14,10 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cytoloom.llm.frames import stored
 from cytoloom.llm.tokenizing import SharedTokenizer
 from cytoloom.llm.words import small_batches
 
@@ -113,9 +114,9 @@ def pack_conversations(
     """:func:`pack` instruction data with the columns ``conv_id``, ``turn``, ``role`` and ``text``.
 
     An example is a conversation's turns in order, each followed by ``end_id``; those of ``loss_role`` bear loss.
-    A conversation makes a further example for every ``max_turns`` turn numbers. Turns of one number are ordered
-    by role and text, and a repeated row counts once. A turn without ``conv_id`` or ``turn`` is an example by
-    itself. A null text is empty, and a null role bears no loss.
+    A conversation makes a further example for every ``max_turns`` turn numbers, and where numbers repeat, for about
+    every ``max_turns`` rows. Turns of one number are ordered by role and text, and a repeated row counts once. A
+    turn without ``conv_id`` or ``turn`` is an example by itself. A null text is empty, and a null role bears no loss.
     """
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[Example]:
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -124,11 +125,10 @@ def pack_conversations(
             bears_loss = [turn["role"] == loss_role for turn in row["turns"]]
             yield Example(row["conv_id"], np.concatenate(ids), np.repeat(bears_loss, list(map(len, ids))))
 
-    distinct = turns.select(F.col("conv_id").cast("long"), "turn", "role", "text").distinct()
-    stretch = F.when(F.col("conv_id").isNotNull(), F.floor(F.col("turn") / max_turns))
-    examples = distinct.groupBy("conv_id", F.coalesce(stretch, F.xxhash64("turn", "role", "text")).alias("stretch"))
+    example = ["conv_id", "stretch", "part"]
+    examples = _in_bounded_parts(turns, max_turns).groupBy(*example)
     ordered = examples.agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    return pack(ordered.sortWithinPartitions("conv_id", "stretch"), read, limits)
+    return pack(ordered.sortWithinPartitions(*example), read, limits)
 
 
 def dot_product_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:
@@ -147,6 +147,22 @@ def dot_product_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list
         yield items
 
 
+def _in_bounded_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+    """The distinct turns, each with its ``stretch`` of turn numbers and its ``part`` of that stretch's rows.
+
+    Only counts meet in one task. The rows of a turn number draw their places from the range that its count gives it.
+    """
+    rows, number = turns.select(F.col("conv_id").cast("long"), "turn", "role", "text"), ["conv_id", "turn"]
+    draw = F.xxhash64("turn", "role", "text")
+    stretch = F.coalesce(F.when(F.col("conv_id").isNotNull(), F.floor(F.col("turn") / max_turns)), draw)
+    numbered = rows.dropna(subset=number).groupBy(*number, stretch.alias("stretch"))
+    counts = numbered.agg(F.count_distinct(draw).alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy("conv_id", "stretch").orderBy("turn"))
+    overflowing = stored(counts.select(*number, "n", so_far.alias("so_far")).where(F.col("so_far") > max_turns))
+    part = F.zeroifnull(F.floor((F.col("so_far") - 1 - F.pmod(draw, F.col("n"))) / max_turns))
+    return rows.distinct().join(overflowing, number, "left").withColumns({"stretch": stretch, "part": part})
+
+
 def _cut(example: Example, limits: Limits) -> Iterator[dict]:
     example_id, ids, bears_loss, phase = example
     start = 0

@@ -96,3 +96,16 @@ def test_conversations_keep_their_turns_and_loss_masks(spark, tokenizer, ids_of)
         assert mask.sum() == piece.loss_tokens
         found[piece.example_id] += zip(np.frombuffer(piece.ids, "<u4").tolist(), mask.astype(bool).tolist())
     assert found == expected
+
+
+def test_a_conversation_whose_turn_numbers_repeat_is_split_into_bounded_examples(spark, tokenizer, ids_of):
+    # The chat turns are made up for the test.
+    turns = [(7, row % 3, "user", f"line {row}") for row in range(3000)]
+    table = spark.createDataFrame(turns + turns[:500], "conv_id long, turn int, role string, text string")
+    pieces = pack_conversations(table, tokenizer, max_turns=50).collect()
+    examples = [np.frombuffer(piece.ids, "<u4") for piece in pieces]
+    assert all(piece.length == piece.example_tokens for piece in pieces)
+    assert max(np.count_nonzero(ids == 1) for ids in examples) <= 100
+    found = Counter(tuple(turn) for ids in examples for turn in np.split(ids, np.flatnonzero(ids == 1)[:-1] + 1))
+    assert found == Counter(tuple(ids_of(text)) for *_, text in turns)
+    assert pack_conversations(table.limit(0), tokenizer).isEmpty()
