@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable
+from fnmatch import fnmatchcase
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -34,10 +35,15 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def files_like(self, pattern: str) -> list[str]:
-        """The URIs of the folder's files that match a glob pattern, those that Spark hides included."""
-        wanted = SharedPath(self._spark, f"{without_wildcards(self._text)}/{pattern}")._path
-        found = self._system.globStatus(wanted) or []
+    def files_named(self, pattern: str) -> list[str]:
+        """The URIs of the files at any depth whose names match a glob pattern, those that Spark hides included."""
+        jvm, below, found = self._spark._jvm, f"{without_wildcards(self._text)}/*", []
+        hadoop = jvm.org.apache.hadoop.fs
+        while level := self._system.globStatus(hadoop.Path(below)):
+            # The paths of a whole level come from the JVM in one call.
+            paths = jvm.scala.Predef.genericWrapArray(hadoop.FileUtil.stat2Paths(level)).mkString("\0").split("\0")
+            found += [level[i] for i, path in enumerate(paths) if fnmatchcase(path.rpartition("/")[2], pattern)]
+            below += "/*"
         return [status.getPath().toUri().toString() for status in found if status.isFile()]
 
     def make_folder(self) -> None:

@@ -58,11 +58,11 @@ def parse_sheets(files: DataFrame) -> DataFrame:
 class Sheets:
     """One file of any name, or all ``.csv`` files under a folder, in either case of letters. They are listed once.
 
-    Spark cannot read a file whose name starts with ``_`` or ``.``; those that lie beside sheets are ``hidden``.
-    Raises ``FileNotFoundError`` if there is nothing to read, unless that ``may_be_empty``.
+    Spark cannot read a file whose name starts with ``_`` or ``.``; such sheets, at any depth, are ``hidden``.
+    Raises ``FileNotFoundError`` if there is nothing to read. A ``spooled`` folder may be empty, and hides no sheets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, may_be_empty: bool = False):
+    def __init__(self, spark: SparkSession, path: str, spooled: bool = False):
         self._spark, root = spark, SharedPath(spark, path)
         if not root.exists():
             raise FileNotFoundError(f"There is no CSV sheet or folder of sheets at {path}.")
@@ -74,9 +74,8 @@ class Sheets:
 
         self._above = rf"^(?:[^/]+/+){{{len(re.findall('[^/]+', root.uri())) - (not is_folder)}}}"
         self._uris = {self._name(uri): uri for uri in self._files.inputFiles()}
-        depths = {0, *(name.count("/") for name in self._uris if not name.endswith(".txt"))} if is_folder else ()
-        self.hidden = [self._name(uri) for depth in depths for uri in root.files_like(f"{'*/' * depth}[_.]{_CSV}")]
-        if not self._uris and not may_be_empty:
+        self.hidden = list(map(self._name, root.files_named(f"[_.]{_CSV}"))) if is_folder and not spooled else []
+        if not self._uris and not spooled:
             raise FileNotFoundError(f"There is no CSV sheet at {path}. Names that start with _ or . cannot be read.")
 
     def fingerprint(self) -> str:
@@ -136,7 +135,7 @@ def spool_sheets(files: DataFrame, folder: str | None = None) -> Sheets:
     runs = followed.withColumn("first_id", F.max(opens_run).over(in_block)).sortWithinPartitions("first_id", "file_id")
     writer = runs.select("first_id", "content").write.options(**_SPOOL_OPTIONS, maxRecordsPerFile=1)
     writer.partitionBy("first_id").text(folder)
-    return Sheets(spark, folder, may_be_empty=True)
+    return Sheets(spark, folder, spooled=True)
 
 
 def _with_number(files: DataFrame) -> DataFrame:

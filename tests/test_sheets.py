@@ -137,3 +137,11 @@ def test_the_fingerprint_changes_with_the_files(spark, tmp_path):
     assert Sheets(spark, str(tmp_path)).fingerprint() == before
     (tmp_path / "1.csv").write_text("sample\ns1\n")
     assert Sheets(spark, str(tmp_path)).fingerprint() != before
+
+
+def test_hidden_sheets_are_found_at_depths_without_other_sheets(spark, tmp_path):
+    folder, hidden = tmp_path / "uploads [1]", ["site/_b.csv", "site/week/day/.c.CSV"]
+    for name in ["a.csv", "site/_notes.md", "site/_folder.csv/notes.md", *hidden]:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("subject,sample\n")
+    assert sorted(Sheets(spark, str(folder)).hidden) == hidden
