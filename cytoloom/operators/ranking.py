@@ -26,19 +26,25 @@ _SLICES_PER_TASK = 4
 _MIN_SLICE_ROWS = 256
 _SAMPLED_PER_SLICE = 32
 
+# More rows get more tasks, so that what one task sorts does not grow with the input.
+_ROWS_PER_TASK = 250_000
+
 
 def slice_values(rows: DataFrame, value: str) -> DataFrame:
     """Checkpoint the rows and add ``SLICE``, which never falls as ``value`` rises, and ``LANE``.
 
     ``value`` is a numeric column without NaN. Nulls get slice -1. Rows that are sliced already are
-    returned as they are, so that several operators on the same value can share the work.
+    returned as they are, so that several operators on the same value can share the work. The metadata of
+    ``SLICE`` tells how many ``tasks`` it takes to sort the rows.
     """
     if SLICE in rows.columns:
         return rows
     rows = checkpoint(rows)
     # Adding zero turns -0.0 into 0.0, so that the two share a slice.
     numbered = rows.withColumn("_number", F.expr(f"double({value}) + 0D"))
-    cuts = _even_cuts(numbered.select("_number"))
+    n_rows = max(rows.count(), _MIN_SLICE_ROWS)
+    tasks = math.ceil(n_rows / _ROWS_PER_TASK)
+    cuts = _even_cuts(numbered.select("_number"), n_rows, max(tasks, parallelism(rows.sparkSession)))
     frequent = {cut: repeats for cut, repeats in Counter(cuts).items() if repeats > 1}
     splits = sorted({-math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in frequent), math.inf})
     lanes = {-1: len(cuts)} | {number: frequent[split] for number, split in enumerate(splits) if split in frequent}
@@ -47,13 +53,13 @@ def slice_values(rows: DataFrame, value: str) -> DataFrame:
     sliced = Bucketizer(splits=splits, inputCol="_number", outputCol=SLICE).transform(numbered).drop("_number")
     # Row ids repeat when a task is retried, because the checkpoint fixes the order of the rows.
     lane = f"int(pmod(xxhash64(monotonically_increasing_id()), coalesce(map({lane_counts})[{SLICE}], 1)))"
-    return sliced.withColumn(SLICE, F.expr(f"coalesce(int({SLICE}), -1)")).withColumn(LANE, F.expr(lane))
+    sliced = sliced.withColumn(SLICE, F.expr(f"coalesce(int({SLICE}), -1)")).withMetadata(SLICE, {"tasks": tasks})
+    return sliced.withColumn(LANE, F.expr(lane))
 
 
-def _even_cuts(numbers: DataFrame) -> list[float]:
+def _even_cuts(numbers: DataFrame, n_rows: int, tasks: int) -> list[float]:
     """The values at which about equally large slices of the one column begin. A frequent value repeats."""
-    n_rows = max(numbers.count(), _MIN_SLICE_ROWS)
-    n_slices = min(_SLICES_PER_TASK * parallelism(numbers.sparkSession), n_rows // _MIN_SLICE_ROWS)
+    n_slices = min(_SLICES_PER_TASK * tasks, n_rows // _MIN_SLICE_ROWS)
     sampled = numbers.sample(n_slices * _SAMPLED_PER_SLICE / n_rows, seed=0).toArrow()[0].drop_null().to_pylist()
     return np.quantile(sampled or [0.0], np.arange(n_slices) / n_slices, method="lower").tolist()
 
@@ -86,9 +92,12 @@ def rank_counts(
             f"_{name}_peers + _{name}_beside AS {name}_tied",
             f"_{name}_total AS {name}_total",
         ]
+    headed = rows.unionByName(_lane_headers(rows, keys, list(weights)), allowMissingColumns=True)
+    tasks = rows.schema[SLICE].metadata.get("tasks", 1)
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        headed = headed.repartition(tasks, *lane)
     return (
-        rows.unionByName(_lane_headers(rows, keys, list(weights)), allowMissingColumns=True)
-        .withColumns(running)
+        headed.withColumns(running)
         .withColumns({f"{name}_peers": F.sum(name).over(peers) for name in weights})
         .where("_is_row")
         .selectExpr(*kept, *counts)

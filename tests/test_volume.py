@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from cytoloom.operators import ranking
 from cytoloom.plans import frequencies, releases
 from cytoloom.session import changed_settings
 from cytoloom.study import Study
@@ -45,3 +46,11 @@ def test_folding_keeps_repeated_null_and_further_counts(spark):
     counts = F.expr("sort_array(collect_list(struct(population, count)))")
     expected = study.cell_counts.groupBy(F.col("sample_id").alias("sample")).agg(F.to_json(counts).alias("counts"))
     assert_same_rows(frequencies.fold_samples(study).selectExpr("sample", "to_json(counts) AS counts"), expected)
+
+
+def test_ranking_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "_ROWS_PER_TASK", 1024, raising=False)
+    tasks = spark.sparkContext.defaultParallelism + 9
+    ranked = ranking.rank_counts(spark.range(0, tasks * 1024, 1, 2).withColumn("kind", F.lit(1)), ["kind"], "id")
+    assert [partitions for _, partitions in shuffles(ranked, "id")] == [tasks]
+    assert ranked.where("all_below = id AND all_tied = 1").count() == tasks * 1024
