@@ -3,10 +3,11 @@
 from pyspark.sql import functions as F
 
 from cytoloom.operators import ranking
-from cytoloom.plans import frequencies, releases
+from cytoloom.plans import frequencies, loading, releases
 from cytoloom.session import changed_settings
+from cytoloom.sources.store import Store
 from cytoloom.study import Study
-from tests.support import assert_same_rows, frame, store_rows
+from tests.support import assert_same_rows, frame, sheet_row, store_rows
 
 UNADAPTED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -54,3 +55,27 @@ def test_ranking_takes_more_tasks_for_more_rows(spark, monkeypatch):
     ranked = ranking.rank_counts(spark.range(0, tasks * 1024, 1, 2).withColumn("kind", F.lit(1)), ["kind"], "id")
     assert [partitions for _, partitions in shuffles(ranked, "id")] == [tasks]
     assert ranked.where("all_below = id AND all_tied = 1").count() == tasks * 1024
+
+
+class WatchedStore(Store):
+    """A store that notes the largest shuffle of a column on the way to each write of one table."""
+
+    def __init__(self, spark, table: str, column: str):
+        super().__init__(spark)
+        self.table, self.column, self.shuffled = table, column, []
+
+    def save(self, rows, folder: str) -> None:
+        if folder.startswith(f"{self.path}/{self.table}/"):
+            self.shuffled.append(most_shuffled(rows, self.column))
+        super().save(rows, folder)
+
+
+def mostly_sound_rows() -> list[dict]:
+    """200 samples, one of them sent twice, and an invalid row."""
+    return [*map(sheet_row, range(200)), sheet_row(200, sample="s7"), sheet_row(201, age="old")]
+
+
+def test_a_load_shuffles_whole_rows_only_for_repeated_samples(spark):
+    store = WatchedStore(spark, "loaded_rows", "b_cell")
+    assert loading.load_store(store, frame(spark, "sheet_rows", mostly_sound_rows()))["samples"] == 200
+    assert max(store.shuffled) <= 3
