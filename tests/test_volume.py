@@ -7,7 +7,7 @@ from cytoloom.plans import frequencies, loading, releases
 from cytoloom.session import changed_settings
 from cytoloom.sources.store import Store
 from cytoloom.study import Study
-from tests.support import assert_same_rows, frame, sheet_row, store_rows
+from tests.support import assert_same_rows, frame, sheet_row, store_rows, write_tables
 
 UNADAPTED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -79,3 +79,8 @@ def test_a_load_shuffles_whole_rows_only_for_repeated_samples(spark):
     store = WatchedStore(spark, "loaded_rows", "b_cell")
     assert loading.load_store(store, frame(spark, "sheet_rows", mostly_sound_rows()))["samples"] == 200
     assert max(store.shuffled) <= 3
+
+
+def test_the_loaded_tables_are_joined_with_one_row_per_sample(spark, tmp_path):
+    joined = loading.load_store_job(spark, write_tables(tmp_path, sheet_rows=mostly_sound_rows()))
+    assert joined.count() == 1000 and most_shuffled(joined, "sample_id") == 200
