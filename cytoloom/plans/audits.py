@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytoloom.functions.fields import is_blank, parse_integer
+from cytoloom.operators.key_filter import KeyFilter
 from cytoloom.plans.records import loadable_rows, with_validity
 from cytoloom.schema import POPULATIONS, SHEET_COLUMNS, SHEET_KEYS, SHEET_OPTIONAL_INTEGERS, SUBJECT_ATTRIBUTES, TIME
 from cytoloom.sources.store import Store
@@ -51,12 +52,12 @@ def delivery_report(sheet_rows: DataFrame) -> DataFrame:
 def repeated_samples(sheet_rows: DataFrame) -> DataFrame:
     """Samples that stand on several rows. ``n_versions`` is 1 for a plain resend and more for a conflict.
 
-    The repeats are found on the key alone, so only their rows go through the wide distinct counts.
+    The repeats are found on the key alone, and filtered for in the scan, so few other rows are shuffled.
     """
     named = sheet_rows.dropna(subset="sample")
-    repeats = lookup_table(named.groupBy("sample").count().where("count > 1").select("sample"))
+    repeats = KeyFilter(named.groupBy("sample").count().where("count > 1"), "sample")
     return (
-        named.join(repeats, "sample", "left_semi")
+        repeats.candidates(named)
         .groupBy("sample")
         .agg(
             F.count("*").alias("n_rows"),
@@ -66,6 +67,7 @@ def repeated_samples(sheet_rows: DataFrame) -> DataFrame:
             F.min("row_id").alias("first_row_id"),
             F.max("row_id").alias("last_row_id"),
         )
+        .where("n_rows > 1")
     )
 
 

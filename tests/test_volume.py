@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from cytoloom.operators import ranking
-from cytoloom.plans import frequencies, loading, releases
+from cytoloom.operators import key_filter, ranking
+from cytoloom.plans import audits, frequencies, loading, releases
 from cytoloom.session import changed_settings
 from cytoloom.sources.store import Store
 from cytoloom.study import Study
@@ -84,3 +84,12 @@ def test_a_load_shuffles_whole_rows_only_for_repeated_samples(spark):
 def test_the_loaded_tables_are_joined_with_one_row_per_sample(spark, tmp_path):
     joined = loading.load_store_job(spark, write_tables(tmp_path, sheet_rows=mostly_sound_rows()))
     assert joined.count() == 1000 and most_shuffled(joined, "sample_id") == 200
+
+
+def test_the_audit_of_repeats_shuffles_only_their_rows_and_survives_a_full_filter(spark, monkeypatch):
+    resent = [sheet_row(1000 + number, sample=f"s{number}") for number in range(30)]
+    rows = frame(spark, "sheet_rows", [*map(sheet_row, range(1000)), *resent])
+    repeats = audits.repeated_samples(rows)
+    assert repeats.count() == 30 and most_shuffled(repeats, "b_cell") <= 60
+    monkeypatch.setattr(key_filter, "_WORDS", 1)
+    assert_same_rows(audits.repeated_samples(rows), repeats)
