@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoloom.operators.dedupe import narrowed, rows_of_keys
-from cytoloom.plans.records import additions, first_subject_rows, first_valid_rows, parse_once
+from cytoloom.plans.records import Delivery, additions, first_subject_rows, first_valid_rows, parse_once
 from cytoloom.schema import POPULATIONS, SUBJECT_ATTRIBUTES, TIME
 from cytoloom.sources.store import WITHDRAWN, Change, Mode
 from cytoloom.workspace import lookup_table
@@ -36,9 +36,11 @@ class Admission:
         change.notes["last_row_id"] = max({seen_up_to, last_id} - {None}, default=None)
         is_late = None not in (first_id, seen_up_to) and first_id <= seen_up_to
 
-        rivals = rows_of_keys(self._old_rows, self.parsed, "sample") if seen_up_to is not None else self._old_rows
-        contest = offered.join(rivals.selectExpr("sample", "row_id AS rival_id"), "sample", "left")
-        winners = contest.where("rival_id IS NULL OR row_id < rival_id").select(offered.columns)
+        delivery = Delivery(self.parsed, self._old_rows if change.has("loaded_rows") else None)
+        rivals = delivery.contested.candidates(self._old_rows)
+        challengers = first_valid_rows(delivery.doubtful)
+        contest = challengers.join(rivals.selectExpr("sample", "row_id AS rival_id"), "sample", "left")
+        winners = delivery.clear.unionByName(contest.where("rival_id IS NULL OR row_id < rival_id").drop("rival_id"))
         self.mode: Mode = "upsert" if is_late else "append"
         self.rows = change.write({"loaded_rows": winners}, self.mode, ["sample"])["loaded_rows"]
         self.displaced = lookup_table(rivals.join(self.rows, "sample", "left_semi")) if is_late else self.rows.limit(0)

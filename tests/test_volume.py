@@ -6,6 +6,7 @@ from cytoloom.operators import key_filter, ranking
 from cytoloom.plans import audits, frequencies, loading, releases
 from cytoloom.session import changed_settings
 from cytoloom.sources.store import Store
+from cytoloom.streaming.admission import Admission
 from cytoloom.study import Study
 from tests.support import assert_same_rows, frame, sheet_row, store_rows, write_tables
 
@@ -93,3 +94,11 @@ def test_the_audit_of_repeats_shuffles_only_their_rows_and_survives_a_full_filte
     assert repeats.count() == 30 and most_shuffled(repeats, "b_cell") <= 60
     monkeypatch.setattr(key_filter, "_WORDS", 1)
     assert_same_rows(audits.repeated_samples(rows), repeats)
+
+
+def test_a_batch_shuffles_whole_rows_only_for_samples_with_a_rival(spark):
+    store, rows = WatchedStore(spark, "loaded_rows", "b_cell"), mostly_sound_rows()
+    for batch in (rows[:100], rows[100:]):
+        with store.change() as change:
+            assert Admission(change, frame(spark, "sheet_rows", batch), "store").rows.count() == 100
+    assert max(store.shuffled) <= 2
