@@ -18,7 +18,8 @@ class Admission:
     ``row_id``, and the subjects of the two rows are then described afresh.
 
     ``parsed`` is the whole batch, ``rows`` are its cleaned rows that got in, and ``displaced`` the stored rows that
-    had to go. ``mode`` says how to write tables that derive from ``rows``.
+    had to go. ``doubtful`` is a part of the batch with all rows that did not get in. ``mode`` says how to write tables
+    that derive from ``rows``.
     """
 
     def __init__(self, change: Change, batch: DataFrame, stream: str):
@@ -37,6 +38,7 @@ class Admission:
         is_late = None not in (first_id, seen_up_to) and first_id <= seen_up_to
 
         delivery = Delivery(self.parsed, self._old_rows if change.has("loaded_rows") else None)
+        self.doubtful = delivery.doubtful
         rivals = delivery.contested.candidates(self._old_rows)
         challengers = first_valid_rows(delivery.doubtful)
         contest = challengers.join(rivals.selectExpr("sample", "row_id AS rival_id"), "sample", "left")

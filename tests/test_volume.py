@@ -7,6 +7,8 @@ from cytoloom.plans import audits, frequencies, loading, releases
 from cytoloom.session import changed_settings
 from cytoloom.sources.store import Store
 from cytoloom.streaming.admission import Admission
+from cytoloom.streaming.runner import backfill
+from cytoloom.streaming.sheets import load_store_writer
 from cytoloom.study import Study
 from tests.support import assert_same_rows, frame, sheet_row, store_rows, write_tables
 
@@ -102,3 +104,10 @@ def test_a_batch_shuffles_whole_rows_only_for_samples_with_a_rival(spark):
         with store.change() as change:
             assert Admission(change, frame(spark, "sheet_rows", batch), "store").rows.count() == 100
     assert max(store.shuffled) <= 2
+
+
+def test_a_stream_finds_its_quarantine_without_shuffling_the_admitted_rows(spark, tmp_path):
+    store = WatchedStore(spark, "quarantine", "identity")
+    backfill(store, write_tables(tmp_path, sheet_rows=mostly_sound_rows()), "sheet_rows", load_store_writer, 1)
+    assert sorted(row["row_id"] for row in store.read("quarantine").collect()) == [200, 201]
+    assert max(store.shuffled) <= 3
