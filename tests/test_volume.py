@@ -111,3 +111,11 @@ def test_a_stream_finds_its_quarantine_without_shuffling_the_admitted_rows(spark
     backfill(store, write_tables(tmp_path, sheet_rows=mostly_sound_rows()), "sheet_rows", load_store_writer, 1)
     assert sorted(row["row_id"] for row in store.read("quarantine").collect()) == [200, 201]
     assert max(store.shuffled) <= 3
+
+
+def test_an_append_shuffles_whole_rows_only_for_repeated_and_stored_samples(spark):
+    store = WatchedStore(spark, "loaded_rows", "b_cell")
+    tables = store_rows([{"subject": "u1", "sample": "s3", "counts": [1, 2, 3, 4, 5]}])
+    store.publish(**{name: frame(spark, name, rows) for name, rows in tables.items()})
+    assert loading.append_delivery(store, frame(spark, "sheet_rows", mostly_sound_rows())).count() == 199
+    assert max(store.shuffled) <= 4
