@@ -6,11 +6,14 @@ sheet columns, and ``header_complete``. Record 0 is the header itself, which kee
 records in sight.
 """
 
+import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import groupby
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -31,7 +34,7 @@ _FILE_NUMBER = "(?i)^-?[0-9]+(?=[.]csv$)|(?<=^file_id=|^first_id=)-?[0-9]+(?=/)"
 _RUN_BITS = 6
 _PLACE_IN_RUN = "^first_id=.*[.]c([0-9]+)[.]txt$"
 
-# On a mounted file system, Hadoop would otherwise write a checksum file beside every sheet.
+# Behind a view of a mounted file system, Hadoop would otherwise write a checksum file beside every sheet.
 _SPOOL_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 # A quote is special only at the start of a field. One that is never closed swallows the rest of the file, which
@@ -73,14 +76,15 @@ class Sheets:
             self._files = reader.load(without_wildcards(str(path)))
 
         self._above = rf"^(?:[^/]+/+){{{len(re.findall('[^/]+', root.uri())) - (not is_folder)}}}"
-        self._uris = {self._name(uri): uri for uri in self._files.inputFiles()}
+        # The list stays in the JVM: `DataFrame.inputFiles` would fetch it with two calls for every file.
+        self._listed = self._files._jdf.inputFiles()
         self.hidden = list(map(self._name, root.files_named(f"[_.]{_CSV}"))) if is_folder and not spooled else []
-        if not self._uris and not spooled:
+        if not len(self._listed) and not spooled:
             raise FileNotFoundError(f"There is no CSV sheet at {path}. Names that start with _ or . cannot be read.")
 
     def fingerprint(self) -> str:
         """A digest of the files' names, sizes and dates. No file is opened."""
-        return f"{len(self._uris)}-{len(self.hidden)}-{self._totals.digest}"
+        return f"{len(self._listed)}-{len(self.hidden)}-{self._totals.digest}"
 
     def records(self, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
         """The records of all files, with ``file_name`` and ``file_id``. A byte-order mark is skipped.
@@ -93,7 +97,7 @@ class Sheets:
         # Left to itself, Spark takes every file for 4 MB or more, and passes over those of no bytes.
         tasks = max(parallelism(spark), totals.n_bytes // WHOLE_FILE_BYTES)
         whole = self._files.where(~is_large).select(name, F.col("content").cast("string")).coalesce(tasks)
-        if totals.n_files < len(self._uris):
+        if totals.n_files < len(self._listed):
             listed = small_table(spark, [(each, "") for each in self._uris], "file_name string, content string")
             whole = whole.union(listed.join(self._files.select(name).coalesce(tasks), "file_name", "left_anti"))
         records = parse_sheets(_with_number(whole))
@@ -115,6 +119,11 @@ class Sheets:
             "bit_xor(xxhash64(path, length, modificationTime)) AS digest",
         ).first()
 
+    @cached_property
+    def _uris(self) -> dict[str, str]:
+        uris = self._spark._jvm.scala.Predef.genericWrapArray(self._listed).mkString("\0")
+        return {self._name(uri): uri for uri in uris.split("\0") if uri}
+
     def _name(self, uri: str) -> str:
         return re.sub(self._above, "", uri)
 
@@ -133,11 +142,37 @@ def spool_sheets(files: DataFrame, folder: str | None = None) -> Sheets:
                                                   WHEN 1 THEN null ELSE file_id END""")
     followed = dealt.withColumn("previous", F.lag("file_id").over(in_block))
     runs = followed.withColumn("first_id", F.max(opens_run).over(in_block)).sortWithinPartitions("first_id", "file_id")
-    writer = runs.select("first_id", "content").write.options(**_SPOOL_OPTIONS, maxRecordsPerFile=1)
-    writer.partitionBy("first_id").text(folder)
+    if mounted := SharedPath(spark, folder).mounted_path():
+        _write_mounted(runs, mounted)
+    else:
+        writer = runs.select("first_id", "content").write.options(**_SPOOL_OPTIONS, maxRecordsPerFile=1)
+        writer.partitionBy("first_id").text(folder)
     return Sheets(spark, folder, spooled=True)
 
 
+def _write_mounted(runs: DataFrame, folder: str) -> None:
+    """Lay out the files as Spark's text writer does, in a new folder that all executors have mounted.
+
+    Without its native library, Hadoop starts a ``chmod`` process for every file that it creates there, which takes
+    far longer than writing a sheet.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uploads = (upload for batch in batches for upload in batch.to_pylist())
+        for first_id, run in groupby(uploads, lambda upload: upload["first_id"]):
+            os.makedirs(subfolder := f"{folder}/first_id={first_id}", exist_ok=True)
+            for place, upload in enumerate(run):
+                # Files are not truncated, so a second attempt at a task does no harm wherever it is stopped.
+                descriptor = os.open(f"{subfolder}/part-0.c{place:03d}.txt", os.O_WRONLY | os.O_CREAT, 0o666)
+                with open(descriptor, "wb") as file:
+                    file.write((upload["content"] or b"") + b"\n")
+        return iter(())
+
+    os.makedirs(folder)
+    contents = runs.select("first_id", F.col("content").cast("binary"))
+    contents.mapInArrow(write, contents.schema).write.save(format="noop", mode="append")
+
+
 def _with_number(files: DataFrame) -> DataFrame:
     """Add the ``file_id`` that ``file_name`` gives, if any."""
     number = F.regexp_substr("file_name", F.lit(_FILE_NUMBER)).try_cast("long")

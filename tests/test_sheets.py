@@ -6,7 +6,9 @@ import random
 from pathlib import Path
 
 import pytest
+from py4j.java_collections import JavaArray
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from cytoloom.plans.records import parse_numbers
 from cytoloom.plans.uploads import file_statuses
@@ -76,6 +78,30 @@ def test_consecutive_uploads_share_a_folder_and_keep_their_numbers(spark, tmp_pa
     assert len(list(tmp_path.glob("spool/first_id=*"))) == 8
 
 
+def test_a_mounted_spool_gets_the_same_files_without_hadoops_writer(spark, tmp_path, monkeypatch):
+    def files(folder: str) -> dict[tuple, bytes]:
+        parts = tmp_path.glob(f"{folder}/*/part-*")
+        return {(part.parent.name, *part.suffixes): part.read_bytes() for part in parts}
+
+    uploads = frame(spark, "sheet_files", [*UPLOADS, {"file_id": 2000, "file_name": "none.csv"}])
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.spools.link./shared", tmp_path.as_uri())
+    spool_sheets(uploads, "viewfs://spools/shared/viewed")
+    monkeypatch.delattr(DataFrameWriter, "text")
+    spool_sheets(uploads, f"{tmp_path}/mounted")
+    with pytest.raises(FileExistsError):
+        spool_sheets(uploads.limit(1), f"{tmp_path}/mounted")
+    assert files("mounted") == files("viewed") and len(files("mounted")) == len(UPLOADS) + 1
+
+
+def test_file_names_are_not_fetched_one_by_one(spark, tmp_path, monkeypatch):
+    for number in range(30):
+        (tmp_path / f"{number}.csv").write_text("sample\n" * (number % 2))
+    fetched, fetch = [], JavaArray.__getitem__
+    monkeypatch.setattr(JavaArray, "__getitem__", lambda array, index: fetched.append(index) or fetch(array, index))
+    assert Sheets(spark, str(tmp_path)).records().count() == 30
+    assert len(fetched) < 30
+
+
 def test_two_uploads_with_one_number_are_refused(spark):
     uploads = [{"file_id": 7, "file_name": name, "content": "sample"} for name in ("a.csv", "b.csv")]
     with pytest.raises(PySparkException, match="Two uploads have the id 7"):
