@@ -1,10 +1,12 @@
 """Letting a batch of sheet rows into a streamed store, where the first write wins whenever it arrives."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoloom.operators.dedupe import narrowed, rows_of_keys
-from cytoloom.plans.records import Delivery, additions, first_subject_rows, first_valid_rows, parse_once
+from cytoloom.plans.records import Delivery, first_subject_rows, first_valid_rows, new_subjects, parse_once
 from cytoloom.schema import POPULATIONS, SUBJECT_ATTRIBUTES, TIME
 from cytoloom.sources.store import WITHDRAWN, Change, Mode
 from cytoloom.workspace import lookup_table
@@ -22,13 +24,16 @@ class Admission:
     that derive from ``rows``.
     """
 
-    def __init__(self, change: Change, batch: DataFrame, stream: str):
-        """``stream`` says what the store is kept for, so that a restart with another purpose or cohort is refused."""
+    def __init__(self, change: Change, batch: DataFrame, stream: str, unused: Sequence[str] = ()):
+        """``stream`` says what the store is kept for, so that a restart with another purpose or cohort is refused.
+
+        ``unused`` names the counts and the columns of origin that the stream never reads once a row is validated.
+        """
         if change.has("subjects") and change.notes.get("stream") != stream:
             raise ValueError(f"{change.store.path} was not built by this stream. Give the stream a store of its own.")
         change.notes["stream"] = stream
 
-        self._change, self.parsed = change, parse_once(batch)
+        self._change, self.parsed = change, parse_once(batch, unused)
         offered = first_valid_rows(self.parsed)
         self._old_rows = self._stored("loaded_rows", like=offered)
         self._old_subjects = self._stored("subjects", like=first_subject_rows(offered).drop("row_id"))
@@ -46,7 +51,7 @@ class Admission:
         self.mode: Mode = "upsert" if is_late else "append"
         self.rows = change.write({"loaded_rows": winners}, self.mode, ["sample"])["loaded_rows"]
         self.displaced = lookup_table(rivals.join(self.rows, "sample", "left_semi")) if is_late else self.rows.limit(0)
-        subjects = self._subjects_afresh() if is_late else additions(self.rows, self._old_subjects)["subjects"]
+        subjects = self._subjects_afresh() if is_late else new_subjects(self.rows, self._old_subjects)
         self._subjects = change.write({"subjects": subjects}, self.mode, ["subject_id"])["subjects"]
 
     def changed_samples(self) -> DataFrame:
@@ -71,10 +76,11 @@ class Admission:
         return changed.select("subject_id", *SUBJECT_ATTRIBUTES, F.isnull("row_id").alias(WITHDRAWN))
 
     def _stored(self, name: str, like: DataFrame) -> DataFrame:
-        return self._change.read(name) if self._change.has(name) else like.limit(0)
+        return self._change.read(name).select(like.columns) if self._change.has(name) else like.limit(0)
 
 
 def describe(rows: DataFrame, subjects: DataFrame) -> DataFrame:
     """The samples of loaded rows, with the attributes that their subjects are stored with."""
     subjects = narrowed(subjects.withColumnRenamed("subject_id", "subject"), rows, ["subject"])
-    return rows.select("sample", "subject", "sample_type", TIME, *POPULATIONS).join(subjects, "subject")
+    counts = [name for name in POPULATIONS if name in rows.columns]
+    return rows.select("sample", "subject", "sample_type", TIME, *counts).join(subjects, "subject")
